@@ -215,3 +215,277 @@ SELECT CAST(CAST(tile_lat AS DOUBLE) / 10000 AS VARCHAR) || ',' || CAST(CAST(til
     AS tile_key,
   list({{'qualifier': qualifier, 'value': value}} ORDER BY qualifier COLLATE "C") AS cells
 FROM e GROUP BY tile_lat, tile_lng"""
+
+# Stored cells of the raw tile store, read as the tile server reads keys,
+# qualifiers ('A,B' with A, B in 0..249) and values (leading integer).
+_STORED = r"""
+keyed AS (
+  SELECT tile_key, cells,
+    CASE WHEN regexp_full_match(tile_key, '-?[0-9]+(\.[0-9]+)?,-?[0-9]+(\.[0-9]+)?')
+      THEN CAST(split_part(tile_key, ',', 1) AS DOUBLE) * 10000.0 END AS vlat,
+    CASE WHEN regexp_full_match(tile_key, '-?[0-9]+(\.[0-9]+)?,-?[0-9]+(\.[0-9]+)?')
+      THEN CAST(split_part(tile_key, ',', 2) AS DOUBLE) * 10000.0 END AS vlng
+  FROM tile_store
+), origins AS (
+  SELECT tile_key, cells,
+    CAST(floor(vlat) + CASE WHEN vlat - floor(vlat) >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS klat,
+    CAST(floor(vlng) + CASE WHEN vlng - floor(vlng) >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS klng
+  FROM keyed
+), valid_keys AS (
+  SELECT tile_key, cells, klat AS tile_lat, klng AS tile_lng FROM origins
+  WHERE klat IS NOT NULL AND klat % 250 = 0 AND klng % 250 = 0
+), entries AS (
+  SELECT tile_key, tile_lat, tile_lng, e.qualifier AS qualifier, e.value AS value
+  FROM (SELECT tile_key, tile_lat, tile_lng, unnest(cells) AS e FROM valid_keys)
+), read_entries AS (
+  SELECT *,
+    coalesce(regexp_full_match(qualifier, '(0|[1-9][0-9]{0,2}),(0|[1-9][0-9]{0,2})')
+      AND CAST(split_part(qualifier, ',', 1) AS INTEGER) < 250
+      AND CAST(split_part(qualifier, ',', 2) AS INTEGER) < 250, false) AS qualifier_valid,
+    TRY_CAST(nullif(regexp_extract(value, '^[ \t\n\r\f\v]*([+-]?[0-9]+)', 1), '') AS INTEGER) AS elev
+  FROM entries
+), stored AS (
+  SELECT tile_key, tile_lat, tile_lng,
+    CAST(split_part(qualifier, ',', 1) AS INTEGER) AS off_lat,
+    CAST(split_part(qualifier, ',', 2) AS INTEGER) AS off_lng, elev
+  FROM read_entries WHERE qualifier_valid
+), stored_keys AS (
+  SELECT DISTINCT tile_lat, tile_lng FROM stored
+)"""
+
+PARSE_TILE_STORE = f"""WITH {_STORED}
+SELECT tile_key, tile_lat, tile_lng, off_lat, off_lng, elev FROM stored"""
+
+VALIDATE_TILE_STORE = f"""WITH {_STORED}
+SELECT tile_key, NULL::VARCHAR AS qualifier, NULL::VARCHAR AS value, 'key_invalid' AS problem
+FROM origins WHERE NOT coalesce(klat % 250 = 0 AND klng % 250 = 0, false)
+UNION ALL
+SELECT tile_key, qualifier, value,
+  CASE WHEN NOT qualifier_valid THEN 'qualifier_invalid'
+       WHEN elev IS NULL THEN 'value_unreadable'
+       ELSE 'value_out_of_range' END AS problem
+FROM read_entries
+WHERE NOT qualifier_valid OR elev IS NULL OR elev < -500 OR elev > 9000"""
+
+GET_TILE = f"""WITH {_STORED}
+SELECT t.tile_key, t.written_at, t.cells FROM tile_store t JOIN origins o USING (tile_key)
+WHERE o.klat = 432750 AND o.klng = -12000"""
+
+GET_TILES_IN_BOX = f"""WITH {_STORED}
+SELECT tile_key, tile_lat, tile_lng, count(*) AS n_cells FROM stored
+WHERE tile_lat / 10000.0 BETWEEN 43.0 AND 45.5 AND tile_lng / 10000.0 BETWEEN -1.5 AND 1.5
+GROUP BY ALL"""
+
+TILE_STORE_DIFF = f"""WITH {_PARSED}, {_STORED}, both_sides AS (
+  SELECT coalesce(f.tile_lat, s.tile_lat) AS tile_lat, coalesce(f.tile_lng, s.tile_lng) AS tile_lng,
+    f.tile_lat IS NOT NULL AS in_fresh, s.tile_lat IS NOT NULL AS in_stored,
+    f.elev AS fresh_elev, s.elev AS stored_elev
+  FROM cells f FULL OUTER JOIN stored s
+    ON f.tile_lat = s.tile_lat AND f.tile_lng = s.tile_lng AND f.off_lat = s.off_lat AND f.off_lng = s.off_lng
+), per_tile AS (
+  SELECT tile_lat, tile_lng, CAST(count(*) FILTER (WHERE in_fresh) AS BIGINT) AS n_fresh,
+    CAST(count(*) FILTER (WHERE in_stored) AS BIGINT) AS n_stored,
+    CAST(count(*) FILTER (WHERE NOT in_fresh OR NOT in_stored OR fresh_elev IS DISTINCT FROM stored_elev)
+      AS BIGINT) AS n_differ
+  FROM both_sides GROUP BY ALL
+)
+SELECT tile_lat, tile_lng,
+  CASE WHEN n_stored = 0 THEN 'added' WHEN n_fresh = 0 THEN 'removed'
+       WHEN n_differ = 0 THEN 'same' ELSE 'changed' END AS status, n_fresh, n_stored, n_differ
+FROM per_tile"""
+
+COLORIZE = f"""WITH {_STORED}, c AS (
+  SELECT tile_key, off_lat, off_lng, elev, CAST(coalesce(elev, -160) AS DOUBLE) AS e FROM stored
+)
+SELECT tile_key, off_lat, off_lng, elev,
+  CAST(least(255, greatest(0, round_even(4 + CAST(251 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS r,
+  CAST(least(255, greatest(0, round_even(139 + CAST(116 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS g,
+  CAST(least(255, greatest(0, round_even(154 + CAST(101 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS b,
+  255 AS a
+FROM c"""
+
+COLOUR_LEGEND = f"""WITH {_STORED}, v AS (
+  SELECT elev, count(*) AS n_cells FROM stored GROUP BY elev
+  UNION ALL SELECT NULL, 0 WHERE NOT EXISTS (SELECT 1 FROM stored WHERE elev IS NULL)
+), c AS (SELECT elev, n_cells, CAST(coalesce(elev, -160) AS DOUBLE) AS e FROM v)
+SELECT elev,
+  CAST(least(255, greatest(0, round_even(4 + CAST(251 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS r,
+  CAST(least(255, greatest(0, round_even(139 + CAST(116 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS g,
+  CAST(least(255, greatest(0, round_even(154 + CAST(101 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS b,
+  n_cells
+FROM c"""
+
+# Tile requests, one per request_id, read and located as the tile server does.
+_LOOKUPS = _STORED + r""", requests AS (
+  SELECT DISTINCT request_id, viewport_id, requested_at, latitude, longitude FROM map_requests
+), trimmed AS (
+  SELECT *, regexp_replace(latitude, '^\s+|\s+$', '', 'g') AS tlat,
+    regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS tlng
+  FROM requests
+), read_requests AS (
+  SELECT request_id, viewport_id, requested_at, latitude, longitude,
+    CASE WHEN regexp_full_match(tlat, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      THEN CAST(tlat AS DOUBLE) END AS lat,
+    CASE WHEN regexp_full_match(tlng, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      THEN CAST(tlng AS DOUBLE) END AS lng
+  FROM trimmed
+), located AS (
+  SELECT *,
+    CASE WHEN lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 THEN
+      CAST(floor(lat * 10000.0) + CASE WHEN lat * 10000.0 - floor(lat * 10000.0) >= 0.5 THEN 1 ELSE 0 END
+        AS INTEGER) END AS lat_px,
+    CASE WHEN lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 THEN
+      CAST(floor(lng * 10000.0) + CASE WHEN lng * 10000.0 - floor(lng * 10000.0) >= 0.5 THEN 1 ELSE 0 END
+        AS INTEGER) END AS lng_px
+  FROM read_requests
+), lookups AS (
+  SELECT l.request_id, l.viewport_id, l.lat, l.lng, l.lat_px, l.lng_px,
+    l.lat_px - l.lat_px % 250 AS tile_lat, l.lng_px - l.lng_px % 250 AS tile_lng,
+    k.tile_lat IS NOT NULL AS found, l.requested_at, l.latitude, l.longitude
+  FROM located l LEFT JOIN stored_keys k
+    ON k.tile_lat = l.lat_px - l.lat_px % 250 AND k.tile_lng = l.lng_px - l.lng_px % 250
+), per_tile AS (
+  SELECT tile_lat, tile_lng, count(*) AS n_requests, count(DISTINCT viewport_id) AS n_viewports,
+    bool_or(found) AS found
+  FROM lookups WHERE tile_lat IS NOT NULL GROUP BY ALL
+)"""
+
+LOOKUP_TILES = f"""WITH {_LOOKUPS}
+SELECT request_id, viewport_id, lat, lng, lat_px, lng_px, tile_lat, tile_lng, found FROM lookups"""
+
+REQUESTS_PER_TILE = f"""WITH {_LOOKUPS}
+SELECT tile_lat, tile_lng, n_requests, n_viewports, found FROM per_tile"""
+
+TOP_REQUESTED_TILES = f"""WITH {_LOOKUPS}
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, tile_lat, tile_lng) AS INTEGER) AS rank,
+  tile_lat, tile_lng, n_requests, found
+FROM per_tile ORDER BY n_requests DESC, tile_lat, tile_lng LIMIT 100"""
+
+MISSING_REQUESTED_TILES = f"""WITH {_LOOKUPS}
+SELECT tile_lat, tile_lng,
+  CAST(CAST(tile_lat AS DOUBLE) / 10000 AS VARCHAR) || ',' || CAST(CAST(tile_lng AS DOUBLE) / 10000 AS VARCHAR)
+    AS tile_key, n_requests, n_viewports
+FROM per_tile WHERE NOT found"""
+
+TILE_HIT_RATE_BY_DAY = f"""WITH {_LOOKUPS}, d AS (
+  SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) AS n_requests,
+    CAST(count(*) FILTER (WHERE tile_lat IS NOT NULL) AS BIGINT) AS n_valid,
+    CAST(count(*) FILTER (WHERE found) AS BIGINT) AS n_found
+  FROM lookups GROUP BY 1
+)
+SELECT day, n_requests, n_valid, n_found,
+  CASE WHEN n_valid > 0 THEN CAST(n_found AS DOUBLE) / n_valid END AS hit_rate FROM d"""
+
+INVALID_REQUESTS = f"""WITH {_LOOKUPS}
+SELECT request_id, viewport_id, requested_at, latitude, longitude,
+  CASE WHEN lat IS NULL OR lng IS NULL THEN 'unreadable' ELSE 'out_of_range' END AS reason
+FROM lookups WHERE tile_lat IS NULL"""
+
+# Sessions, one per viewport_id, and moves with cleaned directions.
+_SESSIONS = r"""
+views AS (
+  SELECT viewport_id, any_value(opened_at) AS opened_at, any_value(lat0) AS lat0, any_value(lng0) AS lng0
+  FROM (SELECT DISTINCT * FROM viewports) GROUP BY viewport_id
+), all_moves AS (
+  SELECT DISTINCT move_id, viewport_id, seq, moved_at, received_at,
+    lower(regexp_replace(direction, '^\s+|\s+$', '', 'g')) AS direction
+  FROM pan_moves
+), moves AS (
+  SELECT * FROM all_moves WHERE direction IN ('left', 'right', 'up', 'down')
+), stepped AS (
+  SELECT m.*,
+    sum(CASE direction WHEN 'down' THEN 1 WHEN 'up' THEN -1 ELSE 0 END)
+      OVER (PARTITION BY viewport_id ORDER BY seq, move_id ROWS UNBOUNDED PRECEDING) AS d_lat,
+    sum(CASE direction WHEN 'right' THEN 1 WHEN 'left' THEN -1 ELSE 0 END)
+      OVER (PARTITION BY viewport_id ORDER BY seq, move_id ROWS UNBOUNDED PRECEDING) AS d_lng
+  FROM moves m
+), edges AS (
+  SELECT s.*, r AS slot_row, 0 AS slot_col FROM stepped s, range(8) t(r) WHERE direction = 'left'
+  UNION ALL SELECT s.*, r, 9 FROM stepped s, range(8) t(r) WHERE direction = 'right'
+  UNION ALL SELECT s.*, 0, c FROM stepped s, range(10) t(c) WHERE direction = 'up'
+  UNION ALL SELECT s.*, 7, c FROM stepped s, range(10) t(c) WHERE direction = 'down'
+), pans AS (
+  SELECT e.viewport_id, e.move_id, e.seq, CAST(e.slot_row AS INTEGER) AS slot_row,
+    CAST(e.slot_col AS INTEGER) AS slot_col,
+    v.lat0 + CAST(e.slot_row + e.d_lat AS DOUBLE) * 0.25 AS lat,
+    v.lng0 + CAST(e.slot_col + e.d_lng AS DOUBLE) * 0.25 AS lng
+  FROM edges e LEFT JOIN views v USING (viewport_id)
+), slots AS (
+  SELECT viewport_id, CAST(r AS INTEGER) AS slot_row, CAST(c AS INTEGER) AS slot_col,
+    lat0 + CAST(r AS DOUBLE) * 0.25 AS lat, lng0 + CAST(c AS DOUBLE) * 0.25 AS lng
+  FROM views, range(8) t1(r), range(10) t2(c)
+)"""
+
+CLEAN_MOVES = f"""WITH {_SESSIONS}
+SELECT move_id, viewport_id, seq, moved_at, received_at, direction FROM moves"""
+
+VIEWPORT_REQUESTS = f"""WITH {_SESSIONS}
+SELECT viewport_id, slot_row, slot_col, lat, lng FROM slots"""
+
+PAN_REQUESTS = f"""WITH {_SESSIONS}
+SELECT viewport_id, move_id, seq, slot_row, slot_col, lat, lng FROM pans"""
+
+FINAL_VIEWPORT_ORIGIN = f"""WITH {_SESSIONS}, net AS (
+  SELECT viewport_id, count(*) AS n_moves,
+    CAST(sum(CASE direction WHEN 'down' THEN 1 WHEN 'up' THEN -1 ELSE 0 END) AS BIGINT) AS d_lat,
+    CAST(sum(CASE direction WHEN 'right' THEN 1 WHEN 'left' THEN -1 ELSE 0 END) AS BIGINT) AS d_lng
+  FROM moves GROUP BY viewport_id
+)
+SELECT v.viewport_id, coalesce(n_moves, 0) AS n_moves, coalesce(d_lat, 0) AS d_lat, coalesce(d_lng, 0) AS d_lng,
+  lat0 + CAST(coalesce(d_lat, 0) AS DOUBLE) * 0.25 AS lat, lng0 + CAST(coalesce(d_lng, 0) AS DOUBLE) * 0.25 AS lng
+FROM views v LEFT JOIN net USING (viewport_id)"""
+
+SESSION_SUMMARY = f"""WITH {_SESSIONS}, mv AS (
+  SELECT viewport_id,
+    CAST(count(*) FILTER (WHERE direction IN ('left', 'right', 'up', 'down')) AS BIGINT) AS n_moves,
+    CAST(count(*) FILTER (WHERE direction IS NULL OR direction NOT IN ('left', 'right', 'up', 'down'))
+      AS BIGINT) AS n_dropped_moves
+  FROM all_moves GROUP BY viewport_id
+), rq AS (
+  SELECT viewport_id, count(*) AS n_requests, min(requested_at) AS first_request_at,
+    max(requested_at) AS last_request_at
+  FROM (SELECT DISTINCT request_id, viewport_id, requested_at FROM map_requests WHERE viewport_id IS NOT NULL)
+  GROUP BY viewport_id
+)
+SELECT v.viewport_id, v.opened_at, coalesce(n_moves, 0) AS n_moves, coalesce(n_dropped_moves, 0) AS n_dropped_moves,
+  coalesce(n_requests, 0) AS n_requests, first_request_at, last_request_at
+FROM views v LEFT JOIN mv USING (viewport_id) LEFT JOIN rq USING (viewport_id)"""
+
+_LOCATED_SLOTS = _STORED + ", " + _SESSIONS.strip() + r""", slot_keys AS (
+  SELECT s.*,
+    CASE WHEN lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 THEN
+      CAST(floor(lat * 10000.0) + CASE WHEN lat * 10000.0 - floor(lat * 10000.0) >= 0.5 THEN 1 ELSE 0 END
+        AS INTEGER) END AS lat_px,
+    CASE WHEN lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 THEN
+      CAST(floor(lng * 10000.0) + CASE WHEN lng * 10000.0 - floor(lng * 10000.0) >= 0.5 THEN 1 ELSE 0 END
+        AS INTEGER) END AS lng_px
+  FROM slots s
+), located_slots AS (
+  SELECT s.viewport_id, s.slot_row, s.slot_col, s.lat_px - s.lat_px % 250 AS tile_lat,
+    s.lng_px - s.lng_px % 250 AS tile_lng, k.tile_lat IS NOT NULL AS found
+  FROM slot_keys s LEFT JOIN stored_keys k
+    ON k.tile_lat = s.lat_px - s.lat_px % 250 AND k.tile_lng = s.lng_px - s.lng_px % 250
+), pan_keys AS (
+  SELECT p.*,
+    CASE WHEN lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 THEN
+      CAST(floor(lat * 10000.0) + CASE WHEN lat * 10000.0 - floor(lat * 10000.0) >= 0.5 THEN 1 ELSE 0 END
+        AS INTEGER) END AS lat_px,
+    CASE WHEN lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 THEN
+      CAST(floor(lng * 10000.0) + CASE WHEN lng * 10000.0 - floor(lng * 10000.0) >= 0.5 THEN 1 ELSE 0 END
+        AS INTEGER) END AS lng_px
+  FROM pans p
+), located_pans AS (
+  SELECT p.viewport_id, k.tile_lat IS NOT NULL AS found
+  FROM pan_keys p LEFT JOIN stored_keys k
+    ON k.tile_lat = p.lat_px - p.lat_px % 250 AND k.tile_lng = p.lng_px - p.lng_px % 250
+)"""
+
+VIEWPORT_SLOT_COVERAGE = f"""WITH {_LOCATED_SLOTS}
+SELECT viewport_id, CAST(count(*) AS INTEGER) AS n_slots, CAST(count(*) FILTER (WHERE found) AS INTEGER) AS n_found,
+  CAST(count(DISTINCT CASE WHEN found THEN (tile_lat, tile_lng) END) AS INTEGER) AS n_tiles
+FROM located_slots GROUP BY viewport_id"""
+
+PAN_EDGE_HIT_RATE = f"""WITH {_LOCATED_SLOTS}
+SELECT viewport_id, count(*) AS n_exposed, CAST(count(*) FILTER (WHERE found) AS BIGINT) AS n_found,
+  CAST(count(*) FILTER (WHERE found) AS DOUBLE) / count(*) AS hit_rate
+FROM located_pans GROUP BY viewport_id"""
