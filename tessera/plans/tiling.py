@@ -91,7 +91,3 @@ def built_tiles(lines: DataFrame) -> DataFrame:
 def tiles_of(spark: SparkSession, tables: str) -> DataFrame:
     """Packed tiles of the given tables' lines."""
     return built_tiles(dem_lines(spark, tables))
-
-
-def tile_key_column() -> F.Column:
-    return F.col("tile_key")
