@@ -489,3 +489,33 @@ PAN_EDGE_HIT_RATE = f"""WITH {_LOCATED_SLOTS}
 SELECT viewport_id, count(*) AS n_exposed, CAST(count(*) FILTER (WHERE found) AS BIGINT) AS n_found,
   CAST(count(*) FILTER (WHERE found) AS DOUBLE) / count(*) AS hit_rate
 FROM located_pans GROUP BY viewport_id"""
+
+INGEST_DEM_LINES = """SELECT DISTINCT line_id, source, line_no, arrived_at, value FROM dem_lines"""
+
+# Every valid stored tile at all 62,500 positions, NULL where no readable cell exists.
+_DENSE = _STORED + """, readable AS (
+  SELECT tile_lat, tile_lng, off_lat, off_lng, max(elev) AS elev FROM stored WHERE elev IS NOT NULL GROUP BY ALL
+), grid AS (
+  SELECT tile_lat, tile_lng, CAST(a AS INTEGER) AS off_lat, CAST(b AS INTEGER) AS off_lng
+  FROM stored_keys, range(250) t1(a), range(250) t2(b)
+), dense AS (
+  SELECT g.tile_lat, g.tile_lng, g.off_lat, g.off_lng, r.elev
+  FROM grid g LEFT JOIN readable r USING (tile_lat, tile_lng, off_lat, off_lng)
+)"""
+
+DENSIFY_TILES = f"""WITH {_DENSE}
+SELECT tile_lat, tile_lng, off_lat, off_lng, elev FROM dense"""
+
+RASTER_LAYOUT = f"""WITH {_DENSE}, c AS (
+  SELECT *, CAST(coalesce(elev, -160) AS DOUBLE) AS e FROM dense
+)
+SELECT tile_lat, tile_lng, off_lat AS x, off_lng AS y, (off_lng * 250 + off_lat) * 4 AS byte_pos,
+  CAST(least(255, greatest(0, round_even(4 + CAST(251 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS r,
+  CAST(least(255, greatest(0, round_even(139 + CAST(116 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS g,
+  CAST(least(255, greatest(0, round_even(154 + CAST(101 * (e + 160) AS DOUBLE) / 7590, 0))) AS INTEGER) AS b,
+  255 AS a
+FROM c"""
+
+REQUESTS_PER_TILE_HOURLY = f"""WITH {_LOOKUPS}
+SELECT tile_lat, tile_lng, date_trunc('hour', timezone('UTC', requested_at)) AS hour, count(*) AS n_requests
+FROM lookups WHERE tile_lat IS NOT NULL GROUP BY ALL"""

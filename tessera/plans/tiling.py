@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import cleaning, samples, tiles
+from tessera.operators import cleaning, regions, samples, tiles, voids
 from tessera.plans.profiling import placed_lines
 from tessera.sources.tables import dem_lines
 
@@ -91,3 +91,13 @@ def built_tiles(lines: DataFrame) -> DataFrame:
 def tiles_of(spark: SparkSession, tables: str) -> DataFrame:
     """Packed tiles of the given tables' lines."""
     return built_tiles(dem_lines(spark, tables))
+
+
+def coverage_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """Built tiles grouped into connected areas of coverage."""
+    return regions.coverage_regions(cells(spark, tables).select("tile_lat", "tile_lng"))
+
+
+def void_fill_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Elevation estimates for empty pixels of covered tiles, from nearby samples."""
+    return voids.fill_voids(placed_lines(spark, tables, keep=[]))

@@ -107,7 +107,7 @@ def update_tiles(spark: SparkSession, path: str, new_cells: DataFrame, staging:
     merged = merge_cells(old_tiles.join(touched, ["tile_lat", "tile_lng"], "left_semi"),
                          cells.drop(*BLOCK_COLUMNS))
     rebuilt = untouched.unionByName(merged)
-    write_tiles(rebuilt, staging)
+    write_tiles(rebuilt, staging, mode="overwrite")
     staged = read_tiles(spark, staging)
     _layout(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*BLOCK_COLUMNS).parquet(path)
