@@ -42,8 +42,14 @@ def strip_non_numeric(text: Column) -> Column:
 
 
 def read_plain_decimal(text: Column) -> Column:
-    """Read an already cleaned field as a double, or NULL when it is not a plain decimal."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.cast("double"))
+    """Read an already cleaned field as a double, or NULL when it is not a plain decimal.
+
+    Once every character but digits, '.' and '-' is gone, the JVM's double
+    parser accepts exactly the plain decimals of ``PLAIN_DECIMAL`` (and
+    rejects '', '-', '.', '1.2.3' and '1-2'), so a ``try_cast`` reads the
+    field without a second regular expression.
+    """
+    return text.try_cast("double")
 
 
 def read_cleaned_decimal(field: Column) -> Column:

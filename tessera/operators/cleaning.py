@@ -55,14 +55,15 @@ def with_point_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFr
     cleaned exactly once per line.
     """
     keep = list(keep) if keep is not None else [c for c in lines.columns if c not in POINT_COLUMNS]
-    fields = _fields(F.col("value"))
+    split = lines.select(*keep, _fields(F.col("value")).alias("_fields"))
+    fields = F.col("_fields")
     parsed = F.struct(
         read_cleaned_decimal(F.get(fields, 0)).alias("lat"),
         read_cleaned_decimal(F.get(fields, 1)).alias("lng"),
         read_cleaned_decimal(F.get(fields, 2)).alias("elevation"),
         F.size(fields).alias("n_fields"),
     )
-    return lines.select(*keep, F.inline(F.array(parsed)))
+    return split.select(*keep, F.inline(F.array(parsed)))
 
 
 def clean_points(lines: DataFrame) -> DataFrame:
