@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import on_globe, snap_pixel, tile_key, tile_origin
 from tessera.functions.numbers import read_request_number
+from tessera.functions.time import utc_day
 from tessera.operators.tiles import rank_top
 
 LOOKUP_COLUMNS = ["request_id", "viewport_id", "lat", "lng", "lat_px", "lng_px", "tile_lat", "tile_lng", "found"]
@@ -91,7 +92,7 @@ def missing_requested_tiles(per_tile: DataFrame) -> DataFrame:
 def tile_hit_rate_by_day(lookups: DataFrame) -> DataFrame:
     """Per UTC day: requests, requests with valid keys, requests found, and the hit rate."""
     valid = F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull()
-    daily = lookups.groupBy(F.to_date("requested_at").alias("day")).agg(
+    daily = lookups.groupBy(utc_day(F.col("requested_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.sum(valid.cast("int")).cast("bigint").alias("n_valid"),
         F.sum(F.col("found").cast("int")).cast("bigint").alias("n_found"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import in_valid_range
+from tessera.functions.time import utc_day
 
 
 def lines_by_arrival_day(tagged_lines: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def lines_by_arrival_day(tagged_lines: DataFrame) -> DataFrame:
     then day) rather than a distinct aggregate, so a dominant source is
     combined on the map side like any other.
     """
-    per_line = tagged_lines.select("line_id", F.to_date("arrived_at").alias("day"), "source", "valid") \
+    per_line = tagged_lines.select("line_id", utc_day(F.col("arrived_at")).alias("day"), "source", "valid") \
         .dropDuplicates(["line_id"])
     per_source = per_line.groupBy("day", "source").agg(
         F.count(F.lit(1)).alias("n_lines"),

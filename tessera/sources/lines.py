@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_day
 from tessera.session import shared_folder
 from tessera.sources.paths import path_exists
 
@@ -74,7 +75,7 @@ def ingest_lines(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     follows the batch, not the table.
     """
     batch = incoming.select(*LINE_COLUMNS).dropDuplicates(["line_id"]) \
-        .withColumn("arrival_day", F.to_date("arrived_at"))
+        .withColumn("arrival_day", utc_day(F.col("arrived_at")))
     if path_exists(spark, path):
         days = batch.select("arrival_day").distinct()
         existing = _lines_table(spark, path).join(days, "arrival_day", "left_semi").select("line_id")

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.grid import whole_degrees
 from tessera.functions.numbers import read_request_number
+from tessera.functions.time import utc_day, utc_hour
 from tessera.operators import cleaning, lookup, samples, tiles, viewport
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table
@@ -130,11 +131,11 @@ def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, sta
         read_request_number(F.col("longitude")).alias("lng")).dropDuplicates(["request_id"])
     located = parsed.withColumns(lookup.locate(F.col("lat"), F.col("lng"))) \
         .where(F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull())
-    counts = located.groupBy("tile_lat", "tile_lng", F.date_trunc("hour", "requested_at").alias("hour")) \
+    counts = located.groupBy("tile_lat", "tile_lng", utc_hour(F.col("requested_at")).alias("hour")) \
         .agg(F.count(F.lit(1)).alias("n_requests"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("day", F.to_date("hour"))
+        updates = batch.withColumn("day", utc_day(F.col("hour")))
         upsert_partitions(batch.sparkSession, out, updates, ["tile_lat", "tile_lng", "hour"], ["day"],
                           staging=f"{staging_root}/batch-{batch_id}")
     return _start(counts, handle, checkpoint, mode="update")
