@@ -39,8 +39,13 @@ REJECT_REASONS = (
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_id; rows sharing a line_id are loader copies."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per line_id; rows sharing a line_id are loader copies.
+
+    Copies are exact, so a distinct over all (derived) columns keeps one row
+    per line_id; unlike a de-duplication on line_id alone it runs as a hash
+    aggregation with map-side combining even when text columns are carried.
+    """
+    return lines.distinct()
 
 
 def _fields(value: Column) -> Column:

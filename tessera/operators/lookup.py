@@ -45,7 +45,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         read_request_number(F.col("latitude")).alias("lat"),
         read_request_number(F.col("longitude")).alias("lng"))
     located = parsed.withColumns(locate(F.col("lat"), F.col("lng")))
-    return located.dropDuplicates(["request_id"])
+    # Repeated log rows are exact copies: a distinct keeps one row per request_id.
+    return located.distinct()
 
 
 def mark_found(df: DataFrame, stored_keys: DataFrame) -> DataFrame:

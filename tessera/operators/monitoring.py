@@ -18,7 +18,7 @@ def lines_by_arrival_day(tagged_lines: DataFrame) -> DataFrame:
     combined on the map side like any other.
     """
     per_line = tagged_lines.select("line_id", utc_day(F.col("arrived_at")).alias("day"), "source", "valid") \
-        .dropDuplicates(["line_id"])
+        .distinct()
     per_source = per_line.groupBy("day", "source").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("valid").cast("int")).alias("n_valid"))
@@ -34,7 +34,7 @@ def redelivered_lines(lines: DataFrame) -> DataFrame:
     Only keys travel in the first shuffle; the (possibly long) line texts are
     read again only for the redelivered positions, through a semi-join.
     """
-    keys = lines.select("line_id", "source", "line_no", "arrived_at").dropDuplicates(["line_id"])
+    keys = lines.select("line_id", "source", "line_no", "arrived_at").distinct()
     groups = keys.groupBy("source", "line_no").agg(
         F.count(F.lit(1)).alias("n_line_ids"),
         F.min("arrived_at").alias("first_arrived_at"),
@@ -84,7 +84,7 @@ def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 0) -> Dat
     unit = F.pmod(F.xxhash64(F.col("line_id"), F.lit(int(seed))), F.lit(_UNIT_BITS)).cast("double") \
         / F.lit(float(_UNIT_BITS))
     kept = lines.where(unit < F.lit(float(fraction)))
-    return kept.dropDuplicates(["line_id"]).select("line_id", "source", "line_no", "arrived_at", "value")
+    return kept.select("line_id", "source", "line_no", "arrived_at", "value").distinct()
 
 
 def valid_flag(df: DataFrame) -> DataFrame:

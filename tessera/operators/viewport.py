@@ -41,12 +41,12 @@ def clean_moves(moves: DataFrame) -> DataFrame:
     direction = F.lower(F.regexp_replace(F.col("direction"), EDGE_SPACE, ""))
     cleaned = moves.select("move_id", "viewport_id", "seq", "moved_at", "received_at",
                            direction.alias("direction"))
-    return cleaned.where(F.col("direction").isin(*DIRECTIONS)).dropDuplicates(["move_id"])
+    return cleaned.where(F.col("direction").isin(*DIRECTIONS)).distinct()
 
 
-def distinct_viewports(viewports: DataFrame) -> DataFrame:
-    """One row per viewport_id; repeated session rows are copies."""
-    return viewports.dropDuplicates(["viewport_id"])
+def distinct_viewports(viewports: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per viewport_id with the given columns; repeated session rows are exact copies."""
+    return viewports.select(*columns).distinct()
 
 
 def slot_coordinate(origin: Column, slot: Column, step: float) -> Column:
@@ -56,7 +56,7 @@ def slot_coordinate(origin: Column, slot: Column, step: float) -> Column:
 
 def viewport_requests(viewports: DataFrame, rows: int = ROWS, cols: int = COLS, step: float = STEP) -> DataFrame:
     """Each session's slot coordinates on load: rows x cols per viewport."""
-    views = distinct_viewports(viewports).select("viewport_id", "lat0", "lng0")
+    views = distinct_viewports(viewports, ["viewport_id", "lat0", "lng0"])
     slots = views.select(
         "viewport_id", "lat0", "lng0",
         F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("slot_row")) \
@@ -128,7 +128,7 @@ def pan_requests(viewports: DataFrame, moves: DataFrame, step: float = STEP,
                  rows: int = ROWS, cols: int = COLS) -> DataFrame:
     """The slot coordinates each pan newly exposes, measured from the origin after the move."""
     stepped = cumulative_steps(moves.select("move_id", "viewport_id", "seq", "direction"))
-    origins = distinct_viewports(viewports).select("viewport_id", "lat0", "lng0")
+    origins = distinct_viewports(viewports, ["viewport_id", "lat0", "lng0"])
     placed = stepped.join(origins, "viewport_id", "left")
     edges = placed.select("*", F.inline(exposed_slots(F.col("direction"), rows, cols)))
     return edges.select(
@@ -144,7 +144,7 @@ def final_viewport_origin(viewports: DataFrame, moves: DataFrame, step: float =
         F.count(F.lit(1)).alias("n_moves"),
         F.sum(d_lat).cast("bigint").alias("d_lat"),
         F.sum(d_lng).cast("bigint").alias("d_lng"))
-    views = distinct_viewports(viewports).select("viewport_id", "lat0", "lng0")
+    views = distinct_viewports(viewports, ["viewport_id", "lat0", "lng0"])
     joined = views.join(net, "viewport_id", "left")
     zero = F.lit(0).cast("bigint")
     n_moves = F.coalesce(F.col("n_moves"), zero)
@@ -160,18 +160,18 @@ def session_summary(viewports: DataFrame, moves: DataFrame, requests: DataFrame)
     """One row per session: moves kept and dropped, requests logged and their time span."""
     direction = F.lower(F.regexp_replace(F.col("direction"), EDGE_SPACE, ""))
     per_move = moves.select("move_id", "viewport_id", direction.isin(*DIRECTIONS).alias("kept")) \
-        .dropDuplicates(["move_id"])
+        .distinct()
     kept = F.coalesce(F.col("kept"), F.lit(False))
     move_counts = per_move.groupBy("viewport_id").agg(
         F.sum(kept.cast("int")).cast("bigint").alias("n_moves"),
         F.sum((~kept).cast("int")).cast("bigint").alias("n_dropped_moves"))
     per_request = requests.where(F.col("viewport_id").isNotNull()) \
-        .select("request_id", "viewport_id", "requested_at").dropDuplicates(["request_id"])
+        .select("request_id", "viewport_id", "requested_at").distinct()
     request_counts = per_request.groupBy("viewport_id").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.min("requested_at").alias("first_request_at"),
         F.max("requested_at").alias("last_request_at"))
-    views = distinct_viewports(viewports).select("viewport_id", "opened_at")
+    views = distinct_viewports(viewports, ["viewport_id", "opened_at"])
     joined = views.join(move_counts, "viewport_id", "left").join(request_counts, "viewport_id", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(

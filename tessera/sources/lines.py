@@ -74,7 +74,7 @@ def ingest_lines(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     arrival days present in ``incoming`` (partition pruning), so its cost
     follows the batch, not the table.
     """
-    batch = incoming.select(*LINE_COLUMNS).dropDuplicates(["line_id"]) \
+    batch = incoming.select(*LINE_COLUMNS).distinct() \
         .withColumn("arrival_day", utc_day(F.col("arrived_at")))
     if path_exists(spark, path):
         days = batch.select("arrival_day").distinct()
