@@ -70,3 +70,26 @@ def test_void_fill_beats_a_flat_guess(spark):
     assert sample and all(r["elev_est"] is not None and 0 <= r["off_lat"] < 250 for r in sample)
     # Estimates never land on known pixels.
     assert filled.join(known, ["lat_px", "lng_px"], "left_semi").count() == 0
+
+
+def test_window_sums_match_brute_force():
+    import numpy as np
+    rng = np.random.default_rng(3)
+    # Made-up known pixels in and around tile (500, -750), whose cells run away from zero.
+    lat = rng.integers(500 - 12, 500 + 262, 400)
+    lng = rng.integers(-999 - 12, -750 + 12, 400)
+    keep = np.unique(np.stack([lat, lng]), axis=1)
+    lat, lng = keep
+    elev = rng.integers(-100, 3000, len(lat)).astype(float)
+    base_lat, base_lng = 500, -999
+    weights, sums, count = voids._weighted_sums(lat, lng, elev, base_lat, base_lng, 9, [2.0])
+    for (i, j) in [(0, 0), (17, 200), (249, 249), (120, 3), (5, 248)]:
+        d = np.hypot(lat - (base_lat + i), lng - (base_lng + j))
+        near = (d > 0) & (d <= 9)
+        assert count[i, j] == near.sum()
+        if near.any():
+            w = d[near] ** -2.0
+            assert abs(weights[0][i, j] - w.sum()) < 1e-9
+            assert abs(sums[0][i, j] / weights[0][i, j] - (w * elev[near]).sum() / w.sum()) < 1e-6
+        else:
+            assert weights[0][i, j] == 0
