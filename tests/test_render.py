@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
@@ -82,3 +83,28 @@ def test_viewport_images_match_found(spark):
             assert (decode_png(r["png"]) == decode_png(tiles[(r["tile_lat"], r["tile_lng"])])).all()
         else:
             assert (decode_png(r["png"]).reshape(-1, 4) == np.array([4, 139, 154, 255])).all()
+
+
+def _dense_sums(rows):
+    return sorted(tuple(r) for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_densify_and_raster_match_sql_by_tile(spark, scale):
+    from conftest import duck
+    from tessera.plans import sql
+    folder = tables_dir(scale)
+    dense = serving.densify_tiles(spark, folder)
+    got = dense.groupBy("tile_lat", "tile_lng").agg(
+        F.count(F.lit(1)), F.count("elev"), F.sum("elev"),
+        F.sum(F.col("elev").cast("long") * (F.col("off_lat") * 250 + F.col("off_lng") + 1))).collect()
+    con = duck(folder)
+    expected = con.execute(f"""SELECT tile_lat, tile_lng, count(*), count(elev), sum(elev),
+        sum(CAST(elev AS BIGINT) * (off_lat * 250 + off_lng + 1)) FROM ({sql.DENSIFY_TILES}) GROUP BY ALL""").fetchall()
+    assert _dense_sums(got) == _dense_sums(expected)
+    raster = serving.raster_layout(spark, folder)
+    got = raster.groupBy("tile_lat", "tile_lng").agg(
+        *[F.sum(F.col(c).cast("long") * (F.col("byte_pos") + 1)) for c in "rgba"]).collect()
+    expected = con.execute(f"""SELECT tile_lat, tile_lng, sum(r * (byte_pos + 1)), sum(g * (byte_pos + 1)),
+        sum(b * (byte_pos + 1)), sum(a * (byte_pos + 1)) FROM ({sql.RASTER_LAYOUT}) GROUP BY ALL""").fetchall()
+    assert _dense_sums(got) == _dense_sums(expected)
