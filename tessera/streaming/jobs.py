@@ -74,17 +74,21 @@ def profile(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
 
 
 def build_tiles(lines: DataFrame, table: str, checkpoint: str, staging_root: str) -> StreamingQuery:
-    """Maintain the tile table: each batch folds the cells whose maximum rose into their blocks."""
-    placed = tiles.placed_samples(cleaning.valid_points(lines.select("value"), keep=[]))
-    cells = tiles.resolve_cells(placed)
+    """Maintain the tile table: each batch's cells are folded into the blocks they reach.
 
+    A cell keeps the maximum of everything seen, and a maximum can be taken
+    batch by batch, so the job keeps no streaming state at all: each
+    micro-batch resolves its own lines to cells and merges them into the
+    table. Replaying a batch merges the same cells again and changes nothing.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        cells = tiles.resolve_cells(tiles.placed_samples(cleaning.valid_points(batch.select("value"), keep=[])))
         if not path_exists(spark, table):
-            tile_table.write_tiles(tiles.pack_tiles(batch), table)
+            tile_table.write_tiles(tiles.pack_tiles(cells), table)
         else:
-            tile_table.update_tiles(spark, table, batch, staging=f"{staging_root}/batch-{batch_id}")
-    return _start(cells, handle, checkpoint, mode="update")
+            tile_table.update_tiles(spark, table, cells, staging=f"{staging_root}/batch-{batch_id}")
+    return _start(lines, handle, checkpoint)
 
 
 def reject_monitor(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
