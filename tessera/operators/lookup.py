@@ -38,10 +38,14 @@ def locate(lat: Column, lng: Column) -> dict[str, Column]:
     }
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """One row per distinct request_id with its coordinate read and located."""
+def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct request_id with its coordinate read and located.
+
+    ``keep`` names extra request columns to carry (requested_at, the raw
+    texts); only those travel through the de-duplicating shuffle.
+    """
     parsed = requests.select(
-        "request_id", "viewport_id", "requested_at", "latitude", "longitude",
+        "request_id", "viewport_id", *keep,
         read_request_number(F.col("latitude")).alias("lat"),
         read_request_number(F.col("longitude")).alias("lng"))
     located = parsed.withColumns(locate(F.col("lat"), F.col("lng")))
@@ -56,10 +60,10 @@ def mark_found(df: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return joined.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))
 
 
-def lookup_tiles(requests: DataFrame, stored_keys: DataFrame) -> DataFrame:
+def lookup_tiles(requests: DataFrame, stored_keys: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct request with its pixel, tile keys and whether the store holds the tile."""
-    located = mark_found(parse_requests(requests), stored_keys)
-    return located.select(*LOOKUP_COLUMNS, "requested_at", "latitude", "longitude")
+    located = mark_found(parse_requests(requests, keep), stored_keys)
+    return located.select(*LOOKUP_COLUMNS, *keep)
 
 
 def requests_per_tile(lookups: DataFrame) -> DataFrame:

@@ -52,14 +52,14 @@ def tile_store_diff(spark: SparkSession, tables: str) -> DataFrame:
     return store.tile_store_diff(fresh_cells(spark, tables), stored_cells(spark, tables))
 
 
-def lookups(spark: SparkSession, tables: str) -> DataFrame:
-    """Every distinct request resolved against the store (with its time and raw text)."""
-    return lookup.lookup_tiles(map_requests(spark, tables), stored_keys(spark, tables))
+def lookups(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every distinct request resolved against the store, with extra request columns ``keep``."""
+    return lookup.lookup_tiles(map_requests(spark, tables), stored_keys(spark, tables), keep)
 
 
 def lookup_tiles(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct request's tile keys and whether the store holds the tile."""
-    return lookups(spark, tables).select(*lookup.LOOKUP_COLUMNS)
+    return lookups(spark, tables)
 
 
 def requests_per_tile(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,12 +79,13 @@ def missing_requested_tiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def tile_hit_rate_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """Daily share of requests the store could answer."""
-    return lookup.tile_hit_rate_by_day(lookups(spark, tables))
+    return lookup.tile_hit_rate_by_day(lookups(spark, tables, keep=("requested_at",)))
 
 
 def invalid_request_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Requests with unreadable or off-globe coordinates, with the reason."""
-    return lookup.invalid_requests(lookup.parse_requests(map_requests(spark, tables)))
+    return lookup.invalid_requests(lookup.parse_requests(
+        map_requests(spark, tables), keep=("requested_at", "latitude", "longitude")))
 
 
 def approx_distinct_viewers_per_tile(spark: SparkSession, tables: str) -> DataFrame:
