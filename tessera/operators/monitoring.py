@@ -56,17 +56,34 @@ def source_overlap(source_samples: DataFrame) -> DataFrame:
 
     ``source_samples`` holds source, lat_px, lng_px and truncated ``elev``.
     Samples are first reduced to one row per source and pixel (its highest
-    elevation, combined on the map side); the pair count per pixel is then
-    the number of files covering it, not the number of lines.
+    elevation, combined on the map side), then to one row per shared pixel
+    holding its sorted (source, elevation class) list. Pixels with the same
+    list — overlapping files share whole areas — are counted together, and
+    source pairs are expanded once per distinct list rather than once per
+    pixel, so no pixel ever emits pairs.
     """
-    per_pixel = source_samples.groupBy("source", "lat_px", "lng_px").agg(F.max("elev").alias("elev"))
-    a = per_pixel.alias("a")
-    b = per_pixel.alias("b")
-    pairs = a.join(b, (F.col("a.lat_px") == F.col("b.lat_px")) & (F.col("a.lng_px") == F.col("b.lng_px"))
-                   & (F.col("a.source") < F.col("b.source")))
-    return pairs.groupBy(F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b")).agg(
-        F.count(F.lit(1)).alias("n_shared_pixels"),
-        F.sum(F.when(F.col("a.elev") != F.col("b.elev"), 1).otherwise(0)).cast("bigint").alias("n_disagree"))
+    per_source = source_samples.groupBy("source", "lat_px", "lng_px").agg(F.max("elev").alias("elev"))
+    per_pixel = per_source.groupBy("lat_px", "lng_px").agg(
+        F.sort_array(F.collect_list(F.struct("source", "elev"))).alias("entries")) \
+        .where(F.size("entries") >= 2)
+    levels = F.array_distinct(F.transform("entries", lambda e: e["elev"]))
+    signature = F.transform(
+        "entries", lambda e: F.struct(e["source"].alias("source"),
+                                      F.array_position(levels, e["elev"]).alias("level")))
+    shapes = per_pixel.select(signature.alias("sig")).groupBy("sig").agg(F.count(F.lit(1)).alias("n_pixels"))
+    n = F.size("sig")
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(1), n),
+        lambda i: F.transform(
+            F.filter(F.sequence(F.lit(1), n), lambda j: j > i),
+            lambda j: F.struct(
+                F.element_at("sig", i)["source"].alias("source_a"),
+                F.element_at("sig", j)["source"].alias("source_b"),
+                (F.element_at("sig", i)["level"] != F.element_at("sig", j)["level"]).alias("differ")))))
+    expanded = shapes.select("n_pixels", F.inline(pairs))
+    return expanded.groupBy("source_a", "source_b").agg(
+        F.sum("n_pixels").cast("bigint").alias("n_shared_pixels"),
+        F.sum(F.when(F.col("differ"), F.col("n_pixels")).otherwise(0)).cast("bigint").alias("n_disagree"))
 
 
 # Sampling resolution: the hash is mapped onto [0, 1) with 53 bits.

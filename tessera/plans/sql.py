@@ -24,9 +24,9 @@ lines AS (
   FROM lines
 ), parsed AS (
   SELECT line_id, source, line_no, arrived_at, value, n_fields,
-    CASE WHEN regexp_full_match(f1, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(f1 AS DOUBLE) END AS lat,
-    CASE WHEN regexp_full_match(f2, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(f2 AS DOUBLE) END AS lng,
-    CASE WHEN regexp_full_match(f3, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(f3 AS DOUBLE) END AS elevation
+    CASE WHEN regexp_full_match(f1, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(f1 AS DOUBLE) END AS lat,
+    CASE WHEN regexp_full_match(f2, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(f2 AS DOUBLE) END AS lng,
+    CASE WHEN regexp_full_match(f3, '-?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(f3 AS DOUBLE) END AS elevation
   FROM stripped
 ), valid AS (
   SELECT * FROM parsed
@@ -222,9 +222,9 @@ _STORED = r"""
 keyed AS (
   SELECT tile_key, cells,
     CASE WHEN regexp_full_match(tile_key, '-?[0-9]+(\.[0-9]+)?,-?[0-9]+(\.[0-9]+)?')
-      THEN CAST(split_part(tile_key, ',', 1) AS DOUBLE) * 10000.0 END AS vlat,
+      THEN TRY_CAST(split_part(tile_key, ',', 1) AS DOUBLE) * 10000.0 END AS vlat,
     CASE WHEN regexp_full_match(tile_key, '-?[0-9]+(\.[0-9]+)?,-?[0-9]+(\.[0-9]+)?')
-      THEN CAST(split_part(tile_key, ',', 2) AS DOUBLE) * 10000.0 END AS vlng
+      THEN TRY_CAST(split_part(tile_key, ',', 2) AS DOUBLE) * 10000.0 END AS vlng
   FROM tile_store
 ), origins AS (
   SELECT tile_key, cells,
@@ -240,14 +240,14 @@ keyed AS (
 ), read_entries AS (
   SELECT *,
     coalesce(regexp_full_match(qualifier, '(0|[1-9][0-9]{0,2}),(0|[1-9][0-9]{0,2})')
-      AND CAST(split_part(qualifier, ',', 1) AS INTEGER) < 250
-      AND CAST(split_part(qualifier, ',', 2) AS INTEGER) < 250, false) AS qualifier_valid,
+      AND TRY_CAST(split_part(qualifier, ',', 1) AS INTEGER) < 250
+      AND TRY_CAST(split_part(qualifier, ',', 2) AS INTEGER) < 250, false) AS qualifier_valid,
     TRY_CAST(nullif(regexp_extract(value, '^[ \t\n\r\f\v]*([+-]?[0-9]+)', 1), '') AS INTEGER) AS elev
   FROM entries
 ), stored AS (
   SELECT tile_key, tile_lat, tile_lng,
-    CAST(split_part(qualifier, ',', 1) AS INTEGER) AS off_lat,
-    CAST(split_part(qualifier, ',', 2) AS INTEGER) AS off_lng, elev
+    TRY_CAST(split_part(qualifier, ',', 1) AS INTEGER) AS off_lat,
+    TRY_CAST(split_part(qualifier, ',', 2) AS INTEGER) AS off_lng, elev
   FROM read_entries WHERE qualifier_valid
 ), stored_keys AS (
   SELECT DISTINCT tile_lat, tile_lng FROM stored
@@ -325,9 +325,9 @@ _LOOKUPS = _STORED + r""", requests AS (
 ), read_requests AS (
   SELECT request_id, viewport_id, requested_at, latitude, longitude,
     CASE WHEN regexp_full_match(tlat, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-      THEN CAST(tlat AS DOUBLE) END AS lat,
+      THEN TRY_CAST(tlat AS DOUBLE) END AS lat,
     CASE WHEN regexp_full_match(tlng, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-      THEN CAST(tlng AS DOUBLE) END AS lng
+      THEN TRY_CAST(tlng AS DOUBLE) END AS lng
   FROM trimmed
 ), located AS (
   SELECT *,
