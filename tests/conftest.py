@@ -70,7 +70,8 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        # -0.0 and 0.0 are the same number; Spark's grouping writes 0.0.
+        return round(value, 9) + 0.0
     if isinstance(value, Decimal):
         return round(float(value), 9)
     if isinstance(value, dt.datetime):
