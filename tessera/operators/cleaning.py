@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import ELEV_MAX, ELEV_MIN, LAT_MAX, LAT_MIN, LNG_MAX, LNG_MIN, in_valid_range
 from tessera.functions.numbers import read_cleaned_decimal
+from tessera.operators.copies import drop_copies
 
 SEPARATOR = ","
 POINT_COLUMNS = ("lat", "lng", "elevation")
@@ -39,13 +40,8 @@ REJECT_REASONS = (
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_id; rows sharing a line_id are loader copies.
-
-    Copies are exact, so a distinct over all (derived) columns keeps one row
-    per line_id; unlike a de-duplication on line_id alone it runs as a hash
-    aggregation with map-side combining even when text columns are carried.
-    """
-    return lines.distinct()
+    """One row per line_id; rows sharing a line_id are exact loader copies."""
+    return drop_copies(lines)
 
 
 def _fields(value: Column) -> Column:

@@ -21,6 +21,7 @@ from tessera.functions.grid import on_globe, snap_pixel, tile_key, tile_origin
 from tessera.functions.numbers import read_request_number
 from tessera.functions.time import utc_day
 from tessera.operators.tiles import rank_top
+from tessera.operators.copies import drop_copies
 
 LOOKUP_COLUMNS = ["request_id", "viewport_id", "lat", "lng", "lat_px", "lng_px", "tile_lat", "tile_lng", "found"]
 
@@ -49,8 +50,8 @@ def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         read_request_number(F.col("latitude")).alias("lat"),
         read_request_number(F.col("longitude")).alias("lng"))
     located = parsed.withColumns(locate(F.col("lat"), F.col("lng")))
-    # Repeated log rows are exact copies: a distinct keeps one row per request_id.
-    return located.distinct()
+    # Repeated log rows are exact copies.
+    return drop_copies(located)
 
 
 def mark_found(df: DataFrame, stored_keys: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import EDGE_SPACE
+from tessera.operators.copies import drop_copies
 
 ROWS = 8
 COLS = 10
@@ -46,7 +47,7 @@ def clean_moves(moves: DataFrame) -> DataFrame:
 
 def distinct_viewports(viewports: DataFrame, columns: list[str]) -> DataFrame:
     """One row per viewport_id with the given columns; repeated session rows are exact copies."""
-    return viewports.select(*columns).distinct()
+    return drop_copies(viewports.select(*columns))
 
 
 def slot_coordinate(origin: Column, slot: Column, step: float) -> Column:
