@@ -144,3 +144,23 @@ def tile_store_diff(fresh_cells: DataFrame, stored_cells: DataFrame) -> DataFram
               .when(F.col("n_differ") == 0, "same")
               .otherwise("changed"))
     return per_tile.select("tile_lat", "tile_lng", status.alias("status"), "n_fresh", "n_stored", "n_differ")
+
+
+def stale_stored_tiles(placed_lines: DataFrame, store: DataFrame) -> DataFrame:
+    """Stored tiles that valid lines reached after the tile was written.
+
+    ``placed_lines`` are valid points placed in tiles, with ``line_id`` and
+    ``arrived_at``. Per stored tile (valid key): its written_at, the latest
+    arrival among lines reaching it, and how many distinct lines arrived after
+    it was written; only tiles with at least one such line are listed. Lines
+    are counted per tile with map-side combining after a de-duplication on
+    line_id, so a hot tile is never gathered into one task.
+    """
+    stored = with_key_origin(store.select("tile_key", "written_at")).where(F.col("key_valid")) \
+        .select("tile_key", "tile_lat", "tile_lng", "written_at")
+    per_line = placed_lines.select("line_id", "tile_lat", "tile_lng", "arrived_at").distinct()
+    joined = per_line.join(stored, ["tile_lat", "tile_lng"])
+    late = joined.where(F.col("arrived_at") > F.col("written_at"))
+    return late.groupBy("tile_key", "tile_lat", "tile_lng", "written_at").agg(
+        F.max("arrived_at").alias("last_arrived_at"),
+        F.count(F.lit(1)).alias("n_late_lines"))

@@ -150,3 +150,10 @@ def serve_tile_requests(spark: SparkSession, tables: str) -> DataFrame:
     rows = lookup_tiles(spark, tables).select("request_id", "tile_lat", "tile_lng", "found")
     return attach_images(rows, stored_cells(spark, tables)).select(
         "request_id", "tile_lat", "tile_lng", "found", "png")
+
+
+def stale_stored_tiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored tiles that newer valid lines would change, with the newest arrival and the late line count."""
+    from tessera.plans.profiling import placed_lines
+    return store.stale_stored_tiles(placed_lines(spark, tables, keep=["line_id", "arrived_at"]),
+                                    tile_store(spark, tables))

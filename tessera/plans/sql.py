@@ -519,3 +519,14 @@ FROM c"""
 REQUESTS_PER_TILE_HOURLY = f"""WITH {_LOOKUPS}
 SELECT tile_lat, tile_lng, date_trunc('hour', timezone('UTC', requested_at)) AS hour, count(*) AS n_requests
 FROM lookups WHERE tile_lat IS NOT NULL GROUP BY ALL"""
+
+STALE_STORED_TILES = f"""WITH {_PARSED}, {_STORED}, keys AS (
+  SELECT tile_key, klat AS tile_lat, klng AS tile_lng, t.written_at
+  FROM origins o JOIN tile_store t USING (tile_key)
+  WHERE klat IS NOT NULL AND klat % 250 = 0 AND klng % 250 = 0
+)
+SELECT k.tile_key, k.tile_lat, k.tile_lng, k.written_at, max(p.arrived_at) AS last_arrived_at,
+  count(*) AS n_late_lines
+FROM placed p JOIN keys k USING (tile_lat, tile_lng)
+WHERE p.arrived_at > k.written_at
+GROUP BY ALL"""

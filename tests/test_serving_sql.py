@@ -13,6 +13,7 @@ CASES = [
     ("get_tile", serving.get_tile, sql.GET_TILE),
     ("get_tiles_in_box", serving.get_tiles_in_box, sql.GET_TILES_IN_BOX),
     ("tile_store_diff", serving.tile_store_diff, sql.TILE_STORE_DIFF),
+    ("stale_stored_tiles", serving.stale_stored_tiles, sql.STALE_STORED_TILES),
     ("colorize", serving.colorize, sql.COLORIZE),
     ("colour_legend", serving.colour_legend, sql.COLOUR_LEGEND),
     ("lookup_tiles", serving.lookup_tiles, sql.LOOKUP_TILES),
