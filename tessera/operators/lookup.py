@@ -45,10 +45,11 @@ def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     ``keep`` names extra request columns to carry (requested_at, the raw
     texts); only those travel through the de-duplicating shuffle.
     """
-    parsed = requests.select(
-        "request_id", "viewport_id", *keep,
-        read_request_number(F.col("latitude")).alias("lat"),
-        read_request_number(F.col("longitude")).alias("lng"))
+    # The coordinates come out of a generator so that later predicates on the
+    # tile keys cannot be inlined down to the text and re-run its parsing.
+    coords = F.struct(read_request_number(F.col("latitude")).alias("lat"),
+                      read_request_number(F.col("longitude")).alias("lng"))
+    parsed = requests.select("request_id", "viewport_id", *keep, F.inline(F.array(coords)))
     located = parsed.withColumns(locate(F.col("lat"), F.col("lng")))
     # Repeated log rows are exact copies.
     return drop_copies(located)

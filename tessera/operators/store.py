@@ -70,12 +70,11 @@ def store_entries(store: DataFrame) -> DataFrame:
     keyed = with_key_origin(store.select("tile_key", "cells")).where(F.col("key_valid"))
     entries = keyed.select("tile_key", "tile_lat", "tile_lng", F.inline("cells"))
     valid, a, b = qualifier_offsets(F.col("qualifier"))
-    return entries.withColumns({
-        "qualifier_valid": valid,
-        "off_lat": a,
-        "off_lng": b,
-        "elev": read_int_prefix(F.col("value")),
-    })
+    # Read each entry once inside a generator, so later filters on the readings
+    # are not inlined back into the text and evaluated twice.
+    readings = F.struct(valid.alias("qualifier_valid"), a.alias("off_lat"), b.alias("off_lng"),
+                        read_int_prefix(F.col("value")).alias("elev"))
+    return entries.select("tile_key", "tile_lat", "tile_lng", "qualifier", "value", F.inline(F.array(readings)))
 
 
 def parse_tile_store(store: DataFrame) -> DataFrame:
@@ -83,9 +82,15 @@ def parse_tile_store(store: DataFrame) -> DataFrame:
     return store_entries(store).where(F.col("qualifier_valid")).select(*STORED_CELL_COLUMNS)
 
 
-def stored_tile_keys(stored_cells: DataFrame) -> DataFrame:
-    """Distinct tile origins holding at least one stored cell."""
-    return stored_cells.select("tile_lat", "tile_lng").distinct()
+def stored_tile_keys(store: DataFrame) -> DataFrame:
+    """Distinct origins of valid stored tiles: a valid key and at least one valid qualifier.
+
+    Decided row by row with a short-circuiting ``exists`` over the cells, so
+    no cell is exploded or shuffled; only one key pair per store row travels.
+    """
+    keyed = with_key_origin(store.select("tile_key", "cells")).where(F.col("key_valid"))
+    has_cell = F.exists("cells", lambda c: qualifier_offsets(c["qualifier"])[0])
+    return keyed.where(has_cell).select("tile_lat", "tile_lng").distinct()
 
 
 def validate_tile_store(store: DataFrame) -> DataFrame:

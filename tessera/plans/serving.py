@@ -22,7 +22,7 @@ def stored_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 def stored_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct origins of valid stored tiles."""
-    return store.stored_tile_keys(stored_cells(spark, tables))
+    return store.stored_tile_keys(tile_store(spark, tables))
 
 
 def parse_tile_store(spark: SparkSession, tables: str) -> DataFrame:
