@@ -147,11 +147,11 @@ def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, sta
 
 # Buckets of the pan-request result, by session: a micro-batch rewrites only
 # the buckets of the sessions it touches.
-PAN_BUCKETS = 64
+PAN_BUCKETS = 256
 
 
 def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str, checkpoint: str,
-                 staging_root: str) -> StreamingQuery:
+                 staging_root: str, buckets: int = PAN_BUCKETS) -> StreamingQuery:
     """Turn arriving pans into exposed edge slots, re-placing later moves when a move arrives late.
 
     Cleaned moves are appended to a move log (each move_id once). For the
@@ -164,7 +164,7 @@ def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("viewport_id"), F.lit(PAN_BUCKETS)))
+        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("viewport_id"), F.lit(buckets)))
         fresh = bucketed
         if path_exists(spark, move_log):
             # Moves logged by earlier batches; a replay of this batch rewrites its own folder.
@@ -175,7 +175,7 @@ def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str
         buckets = bucketed.select("bucket").distinct()
         log = spark.read.parquet(move_log).join(buckets, "bucket", "left_semi").drop("batch")
         slots = viewport.pan_requests(viewports, log.drop("bucket")) \
-            .withColumn("bucket", F.pmod(F.xxhash64("viewport_id"), F.lit(PAN_BUCKETS)))
+            .withColumn("bucket", F.pmod(F.xxhash64("viewport_id"), F.lit(buckets)))
         stage = f"{staging_root}/batch-{batch_id}"
         slots.write.mode("overwrite").partitionBy("bucket").parquet(stage)
         spark.read.schema(slots.schema).parquet(stage).write.mode("overwrite") \
