@@ -172,8 +172,8 @@ def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str
                 .join(bucketed.select("bucket").distinct(), "bucket", "left_semi").select("move_id", "bucket")
             fresh = bucketed.join(logged, ["move_id", "bucket"], "left_anti")
         fresh.write.mode("overwrite").parquet(f"{move_log}/batch={batch_id}")
-        buckets = bucketed.select("bucket").distinct()
-        log = spark.read.parquet(move_log).join(buckets, "bucket", "left_semi").drop("batch")
+        touched = bucketed.select("bucket").distinct()
+        log = spark.read.parquet(move_log).join(touched, "bucket", "left_semi").drop("batch")
         slots = viewport.pan_requests(viewports, log.drop("bucket")) \
             .withColumn("bucket", F.pmod(F.xxhash64("viewport_id"), F.lit(buckets)))
         stage = f"{staging_root}/batch-{batch_id}"
