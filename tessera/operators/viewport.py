@@ -110,19 +110,14 @@ def cumulative_steps(moves: DataFrame) -> DataFrame:
 
 
 def exposed_slots(direction: Column, rows: int = ROWS, cols: int = COLS) -> Column:
-    """Array of (slot_row, slot_col) a move exposes."""
-    def column(c: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(rows - 1)),
-                           lambda r: F.struct(r.alias("slot_row"), F.lit(c).alias("slot_col")))
-
-    def row(r: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(cols - 1)),
-                           lambda c: F.struct(F.lit(r).alias("slot_row"), c.alias("slot_col")))
-
-    return (F.when(direction == "left", column(0))
-            .when(direction == "right", column(cols - 1))
-            .when(direction == "up", row(0))
-            .when(direction == "down", row(rows - 1)))
+    """Array of (slot_row, slot_col) a move exposes, as constant arrays per direction."""
+    def slots(cells) -> Column:
+        return F.array(*[F.struct(F.lit(r).alias("slot_row"), F.lit(c).alias("slot_col")) for r, c in cells])
+
+    return (F.when(direction == "left", slots([(r, 0) for r in range(rows)]))
+            .when(direction == "right", slots([(r, cols - 1) for r in range(rows)]))
+            .when(direction == "up", slots([(0, c) for c in range(cols)]))
+            .when(direction == "down", slots([(rows - 1, c) for c in range(cols)])))
 
 
 def pan_requests(viewports: DataFrame, moves: DataFrame, step: float = STEP,
