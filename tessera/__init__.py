@@ -1,0 +1,7 @@
+"""tessera: elevation profiling, tiling, lookup and rendering as Spark jobs.
+
+Packages: ``functions`` (column expressions), ``operators`` (DataFrame to
+DataFrame steps), ``sources`` (tables, files and the tile table), ``plans``
+(one job per query over a folder of tables) and ``streaming`` (continuous
+versions of the jobs).
+"""

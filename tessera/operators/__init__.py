@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators; each composes with ``DataFrame.transform`` or plain calls."""
