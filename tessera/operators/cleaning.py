@@ -113,8 +113,8 @@ def reject_reason(value: Column, n_fields: Column, lat: Column, lng: Column, ele
 
 def with_reject_reason(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``reason`` (NULL for valid points) to each raw line, keeping the given columns."""
-    parsed = with_point_fields(lines.select(*keep, "value") if "value" not in keep else lines.select(*keep),
-                               keep=keep if "value" in keep else keep + ["value"])
+    carried = keep if "value" in keep else [*keep, "value"]
+    parsed = with_point_fields(lines.select(*carried), keep=carried)
     return parsed.withColumn(
         "reason", reject_reason(F.col("value"), F.col("n_fields"), F.col("lat"), F.col("lng"), F.col("elevation")))
 

@@ -16,7 +16,7 @@ more than 62,500 cells, so no group grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import PIXELS_PER_TILE, pair_key, tile_key, truncate_metres
@@ -126,15 +126,9 @@ def rank_top(df: DataFrame, count_col: str, k: int) -> DataFrame:
     """
     ordering = [F.col(count_col).desc(), F.col("tile_lat").asc(), F.col("tile_lng").asc()]
     top = df.orderBy(*ordering).limit(k)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(_single_window(ordering)).cast("int"))
-    return ranked.select("rank", *[c for c in df.columns])
-
-
-def _single_window(ordering):
-    from pyspark.sql import Window
-    # At most k rows reach this window, so one partition is fine.
-    return Window.orderBy(*ordering)
+    # At most k rows reach this window, so a single partition is fine.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*ordering)).cast("int"))
+    return ranked.select("rank", *df.columns)
 
 
 def export_store_rows(tiles: DataFrame) -> DataFrame:

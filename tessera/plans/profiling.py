@@ -127,8 +127,3 @@ def sample_lines(spark: SparkSession, tables: str, fraction: float = 0.01, seed:
 def placed_lines(spark: SparkSession, tables: str, keep: list[str]) -> DataFrame:
     """Valid points placed in tiles with truncated elevations, repeats included."""
     return placed_samples(cleaning.valid_points(dem_lines(spark, tables), keep=keep))
-
-
-def line_columns(df: DataFrame) -> DataFrame:
-    """The raw lines table columns in their stored order."""
-    return df.select("line_id", "source", "line_no", "arrived_at", F.col("value"))

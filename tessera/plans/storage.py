@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import cleaning, lookup, render, tiles
+from tessera.operators import cleaning, lookup, tiles
 from tessera.plans import profiling, serving, tiling
 from tessera.session import work_folder
 from tessera.sources import lines as lines_table
@@ -118,8 +118,3 @@ def prerender_hot_tiles(spark: SparkSession, tables: str, k: int = 100, dest: st
     images = serving.images_for(serving.stored_cells(spark, tables), top)
     ranked = top.join(images, ["tile_lat", "tile_lng"]).select("rank", "tile_lat", "tile_lng", "n_requests", "png")
     return publish(ranked, _dest(spark, dest, "image-cache"))
-
-
-def background_image() -> bytes:
-    """The PNG shown for a slot or request without a stored tile."""
-    return render.background_png()
