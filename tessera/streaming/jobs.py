@@ -43,19 +43,25 @@ def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _start(df: DataFrame, handler, checkpoint: str, mode: str = "append") -> StreamingQuery:
+# Default trigger: process everything available, then stop (a scheduled run).
+# Pass e.g. {"processingTime": "1 minute"} to keep a job running.
+RUN_ONCE = {"availableNow": True}
+
+
+def _start(df: DataFrame, handler, checkpoint: str, mode: str = "append",
+           trigger: dict | None = None) -> StreamingQuery:
     return df.writeStream.outputMode(mode).foreachBatch(handler) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or RUN_ONCE)).start()
 
 
-def ingest_lines(lines: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def ingest_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append arriving lines to the lines table, each line_id once, batch by batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines_table.ingest_lines(batch.sparkSession, batch, table)
-    return _start(lines, handle, checkpoint)
+    return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-def profile(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def profile(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the one-row dataset profile current; a sample seen before is never counted again."""
     points = cleaning.valid_points(lines.select("value"), keep=[])
     distinct = samples.snap_to_grid(points).dropDuplicates(["lat_px", "lng_px", "elevation"])
@@ -70,10 +76,11 @@ def profile(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
         batch.select(
             *[whole_degrees(F.col(c)).alias(c) for c in ("lat_min", "lat_max", "lng_min", "lng_max")],
             "elev_min", "elev_max", "n_records").write.mode("overwrite").parquet(out)
-    return _start(agg, handle, checkpoint, mode="complete")
+    return _start(agg, handle, checkpoint, mode="complete", trigger=trigger)
 
 
-def build_tiles(lines: DataFrame, table: str, checkpoint: str, staging_root: str) -> StreamingQuery:
+def build_tiles(lines: DataFrame, table: str, checkpoint: str, staging_root: str,
+                trigger: dict | None = None) -> StreamingQuery:
     """Maintain the tile table: each batch's cells are folded into the blocks they reach.
 
     A cell keeps the maximum of everything seen, and a maximum can be taken
@@ -88,10 +95,10 @@ def build_tiles(lines: DataFrame, table: str, checkpoint: str, staging_root: str
             tile_table.write_tiles(tiles.pack_tiles(cells), table)
         else:
             tile_table.update_tiles(spark, table, cells, staging=f"{staging_root}/batch-{batch_id}")
-    return _start(lines, handle, checkpoint)
+    return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-def reject_monitor(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def reject_monitor(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep per-source line and rejection counts current; a loader copy is never counted twice."""
     tagged = cleaning.with_reject_reason(lines.select("line_id", "source", "value"), ["line_id", "source"])
     per_line = tagged.select("line_id", "source", "reason").dropDuplicates(["line_id"])
@@ -110,10 +117,11 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuer
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
-    return _start(counts, handle, checkpoint, mode="complete")
+    return _start(counts, handle, checkpoint, mode="complete", trigger=trigger)
 
 
-def lookup_requests(requests: DataFrame, stored_keys: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def lookup_requests(requests: DataFrame, stored_keys: DataFrame, out: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
     """Resolve each arriving request against the (static) store; a repeated request adds nothing."""
     parsed = requests.select(
         "request_id", "viewport_id",
@@ -124,10 +132,11 @@ def lookup_requests(requests: DataFrame, stored_keys: DataFrame, out: str, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    return _start(rows, handle, checkpoint)
+    return _start(rows, handle, checkpoint, trigger=trigger)
 
 
-def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, staging_root: str) -> StreamingQuery:
+def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, staging_root: str,
+                             trigger: dict | None = None) -> StreamingQuery:
     """Count requests per tile and UTC hour; late rows update their own hour's count."""
     parsed = requests.select(
         "request_id", "requested_at",
@@ -142,7 +151,7 @@ def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, sta
         updates = batch.withColumn("day", utc_day(F.col("hour")))
         upsert_partitions(batch.sparkSession, out, updates, ["tile_lat", "tile_lng", "hour"], ["day"],
                           staging=f"{staging_root}/batch-{batch_id}")
-    return _start(counts, handle, checkpoint, mode="update")
+    return _start(counts, handle, checkpoint, mode="update", trigger=trigger)
 
 
 # Buckets of the pan-request result, by session: a micro-batch rewrites only
@@ -151,7 +160,7 @@ PAN_BUCKETS = 256
 
 
 def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str, checkpoint: str,
-                 staging_root: str, buckets: int = PAN_BUCKETS) -> StreamingQuery:
+                 staging_root: str, buckets: int = PAN_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
     """Turn arriving pans into exposed edge slots, re-placing later moves when a move arrives late.
 
     Cleaned moves are appended to a move log (each move_id once). For the
@@ -180,4 +189,4 @@ def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str
         slots.write.mode("overwrite").partitionBy("bucket").parquet(stage)
         spark.read.schema(slots.schema).parquet(stage).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out)
-    return _start(cleaned, handle, checkpoint)
+    return _start(cleaned, handle, checkpoint, trigger=trigger)
