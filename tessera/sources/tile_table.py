@@ -8,8 +8,8 @@ tile columns skip the rest of the file. One directory per block (not per
 tile: the globe has about 100 million tile positions but only 65,341
 one-degree blocks) keeps the file count proportional to the data.
 
-Writes range-partition the rows by block and tile first, so every task
-writes a contiguous run of blocks and each block gets few files.
+Writes hash-partition the rows by block first, so each block is written
+by one task as one file sorted by tile.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ def with_blocks(tiles: DataFrame) -> DataFrame:
 
 
 def _layout(tiles: DataFrame) -> DataFrame:
+    # Hash by block: every block is written by one task into one file, sorted by
+    # tile. A block holds at most 40 x 40 tiles, so no task grows with the data.
     blocked = with_blocks(tiles.select(*TILE_COLUMNS))
-    return blocked.repartitionByRange(*BLOCK_COLUMNS, "tile_lat", "tile_lng") \
-        .sortWithinPartitions(*BLOCK_COLUMNS, "tile_lat", "tile_lng")
+    return blocked.repartition(*BLOCK_COLUMNS).sortWithinPartitions(*BLOCK_COLUMNS, "tile_lat", "tile_lng")
 
 
 def write_tiles(tiles: DataFrame, path: str, mode: str = "errorifexists") -> None:
