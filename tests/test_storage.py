@@ -98,3 +98,18 @@ def test_scan_lines_numbers_every_line(spark, tmp_path):
                   for r in lines_table.scan_lines(spark, str(tmp_path)).collect())
     assert rows == [("a.txt", 1, "lat,lng,elevation"), ("a.txt", 2, "43.1,-1.2,100"), ("a.txt", 3, ""),
                     ("a.txt", 4, "43.2,-1.2,101\r"), ("b.txt", 1, "1,2,3"), ("b.txt", 2, "4,5,6")]
+
+
+def test_one_sorted_file_per_block(spark):
+    folder = tables_dir("sf0.01")
+    path = fresh_path("tiles")
+    storage.write_tiles(spark, folder, dest=path)
+    blocks = [d for d in os.listdir(path) if d.startswith("lat_band=")]
+    assert blocks
+    for lat_dir in blocks:
+        for lng_dir in os.listdir(os.path.join(path, lat_dir)):
+            files = [f for f in os.listdir(os.path.join(path, lat_dir, lng_dir)) if f.endswith(".parquet")]
+            assert len(files) == 1
+            rows = spark.read.parquet(os.path.join(path, lat_dir, lng_dir, files[0])).select(
+                "tile_lat", "tile_lng").collect()
+            assert [tuple(r) for r in rows] == sorted(tuple(r) for r in rows)
