@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import truncate_metres, whole_degrees
+from tessera.operators.cleaning import valid_points
+from tessera.operators.samples import snap_to_grid
 
 BOUND_COLUMNS = ("lat_min", "lat_max", "lng_min", "lng_max", "elev_min", "elev_max")
 
@@ -114,3 +116,8 @@ def approx_profile(samples: DataFrame) -> DataFrame:
 
 APPROX_PROFILE_SCHEMA = (
     "lat_min INT, lat_max INT, lng_min INT, lng_max INT, elev_min INT, elev_max INT, n_records_est BIGINT")
+
+
+def profile_lines(lines: DataFrame) -> DataFrame:
+    """The dataset profile of a table of raw lines (a ``value`` column): clean, filter, snap, profile."""
+    return profile(snap_to_grid(valid_points(lines, keep=[])))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import PIXELS_PER_TILE, pair_key, tile_key, truncate_metres
+from tessera.operators.cleaning import valid_points
 from tessera.operators.samples import assign_tiles, snap_to_grid, tile_offsets
 
 TILE_KEYS = ["tile_lat", "tile_lng"]
@@ -160,3 +161,12 @@ def approx_elevation_quantiles(cells: DataFrame, percentiles=RAMP_PERCENTILES) -
     est = cells.agg(F.percentile_approx("elev", ps, QUANTILE_ACCURACY).alias("q"))
     return est.select(F.posexplode(F.array(*[F.lit(p) for p in ps])).alias("i", "p"), "q").select(
         "p", F.get(F.col("q"), F.col("i")).cast("int").alias("elev"))
+
+
+def tiles_from_lines(lines: DataFrame) -> DataFrame:
+    """Packed tiles of a table of raw lines (a ``value`` column): clean, filter, place, resolve, pack.
+
+    Repeated lines never change a cell's maximum, so no per-line
+    de-duplication is needed before the cell aggregation.
+    """
+    return pack_tiles(resolve_cells(placed_samples(valid_points(lines, keep=[]))))

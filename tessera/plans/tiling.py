@@ -83,8 +83,7 @@ def export_store_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def built_tiles(lines: DataFrame) -> DataFrame:
     """Packed tiles of a lines table (all columns of the tile table)."""
-    points = cleaning.valid_points(lines, keep=[])
-    return tiles.pack_tiles(tiles.resolve_cells(tiles.placed_samples(points)))
+    return tiles.tiles_from_lines(lines)
 
 
 def tiles_of(spark: SparkSession, tables: str) -> DataFrame:

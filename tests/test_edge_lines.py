@@ -101,3 +101,11 @@ def test_pack_is_independent_of_order_and_repeats(spark):
     twice = lines.unionByName(lines).repartition(5)
     again = tiles.pack_tiles(tiles.resolve_cells(tiles.placed_samples(cleaning.valid_points(twice, keep=[]))))
     assert sorted(map(str, once.collect())) == sorted(map(str, again.collect()))
+
+
+def test_line_level_entry_points(spark):
+    lines = lines_frame(spark)
+    assert tuple(profile.profile_lines(lines).first()) == (-90, 90, -180, 180, -500, 9000, 12)
+    built = tiles.tiles_from_lines(lines)
+    assert built.count() == 8
+    assert built.agg(F.sum("n_cells")).first()[0] == 9
