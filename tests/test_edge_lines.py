@@ -37,7 +37,7 @@ def lines_frame(spark):
                                        "value STRING")
 
 
-def test_counts_through_the_pipeline(spark):
+def test_counts_through_every_step(spark):
     lines = lines_frame(spark)
     points = cleaning.clean_points(lines)
     assert cleaning.drop_malformed(points).count() == 18
