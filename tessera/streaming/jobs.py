@@ -10,10 +10,13 @@ rewrites are staged under a folder named after the batch id, and whole-result
 rewrites overwrite. A micro-batch replayed after a failure therefore leaves
 the same table.
 
-Repeated rows (loader copies, twice-logged requests, redelivered moves) are
-removed with streaming de-duplication on their id, held in the state store
-partitioned by id; no watermark is used for it, because a late copy must
-still be recognised and a late original must still count.
+Repeated rows of the request log and line copies in the rejection monitor
+are removed with streaming de-duplication on their id, held in the state
+store partitioned by id; no watermark is used for it, because a late copy
+must still be recognised and a late original must still count. The lines
+table, the tile table, the profile and the pan log instead de-duplicate
+against their own stored tables, reading only the days, blocks or session
+buckets a batch reaches, and keep no streaming state.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.grid import whole_degrees
+from tessera.functions.grid import truncating_div, whole_degrees
 from tessera.functions.numbers import read_request_number
 from tessera.functions.time import utc_day, utc_hour
 from tessera.operators import cleaning, lookup, samples, tiles, viewport
@@ -61,22 +64,58 @@ def ingest_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict |
     return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-def profile(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the one-row dataset profile current; a sample seen before is never counted again."""
-    points = cleaning.valid_points(lines.select("value"), keep=[])
-    distinct = samples.snap_to_grid(points).dropDuplicates(["lat_px", "lng_px", "elevation"])
-    elev = F.col("elevation").cast("int")
-    agg = distinct.agg(
-        F.min("lat_px").alias("lat_min"), F.max("lat_px").alias("lat_max"),
-        F.min("lng_px").alias("lng_min"), F.max("lng_px").alias("lng_max"),
-        F.min(elev).alias("elev_min"), F.max(elev).alias("elev_max"),
-        F.count(F.lit(1)).alias("n_records"))
+SAMPLES_SCHEMA = ("lat_px INT, lng_px INT, elevation DOUBLE, batch BIGINT, lat_band INT, lng_band INT")
+BLOCK_STATS_SCHEMA = ("lat_band INT, lng_band INT, lat_min INT, lat_max INT, lng_min INT, lng_max INT, "
+                      "elev_min INT, elev_max INT, n_records BIGINT")
+
+
+def profile(lines: DataFrame, out: str, checkpoint: str, store: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the one-row dataset profile current; a sample seen before is never counted again.
+
+    The distinct samples seen so far are kept in a table under ``store``,
+    partitioned by one-degree block (export files cover compact areas, so a
+    batch reaches few blocks), with per-block bounds and counts beside it.
+    Each batch reads only the blocks it reaches: new samples are those not
+    yet stored there, the reached blocks' statistics are recomputed, and the
+    profile row is the sum of the small block table. Nothing is held in
+    streaming state, and a replayed batch rewrites its own sample folder and
+    recomputes the same statistics.
+    """
+    samples_path, stats_path = f"{store}/samples", f"{store}/block_stats"
+    keys = ["lat_px", "lng_px", "elevation"]
+    blocks = ["lat_band", "lng_band"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        spark = batch.sparkSession
+        snapped = samples.snap_to_grid(cleaning.valid_points(batch.select("value"), keep=[]))
+        new = snapped.select(*keys).distinct().withColumns({
+            "lat_band": truncating_div(F.col("lat_px"), tile_table.BLOCK_PIXELS),
+            "lng_band": truncating_div(F.col("lng_px"), tile_table.BLOCK_PIXELS)})
+        reached = new.select(*blocks).distinct()
+        fresh = new
+        if path_exists(spark, samples_path):
+            earlier = spark.read.schema(SAMPLES_SCHEMA).parquet(samples_path) \
+                .where(F.col("batch") != batch_id).join(reached, blocks, "left_semi")
+            fresh = new.join(earlier.select(*keys, *blocks), [*keys, *blocks], "left_anti")
+        fresh.write.mode("overwrite").partitionBy(*blocks).parquet(f"{samples_path}/batch={batch_id}")
+        stored = spark.read.schema(SAMPLES_SCHEMA).parquet(samples_path).join(reached, blocks, "left_semi")
+        elev = F.col("elevation").cast("int")
+        stats = stored.groupBy(*blocks).agg(
+            F.min("lat_px").alias("lat_min"), F.max("lat_px").alias("lat_max"),
+            F.min("lng_px").alias("lng_min"), F.max("lng_px").alias("lng_max"),
+            F.min(elev).alias("elev_min"), F.max(elev).alias("elev_max"),
+            F.count(F.lit(1)).alias("n_records"))
+        upsert_partitions(spark, stats_path, stats, blocks, ["lat_band"],
+                          staging=f"{store}/staging/batch-{batch_id}")
+        everything = spark.read.schema(BLOCK_STATS_SCHEMA).parquet(stats_path).agg(
+            F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
+            F.min("lng_min").alias("lng_min"), F.max("lng_max").alias("lng_max"),
+            F.min("elev_min").alias("elev_min"), F.max("elev_max").alias("elev_max"),
+            F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("n_records"))
+        everything.select(
             *[whole_degrees(F.col(c)).alias(c) for c in ("lat_min", "lat_max", "lng_min", "lng_max")],
             "elev_min", "elev_max", "n_records").write.mode("overwrite").parquet(out)
-    return _start(agg, handle, checkpoint, mode="complete", trigger=trigger)
+    return _start(lines, handle, checkpoint, trigger=trigger)
 
 
 def build_tiles(lines: DataFrame, table: str, checkpoint: str, staging_root: str,

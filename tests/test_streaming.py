@@ -67,7 +67,10 @@ def test_profile_and_reject_monitor(spark):
     work = scratch()
     drop_files(dem_lines(spark, folder), f"{work}/landing", "arrived_at", 4, 0, 4)
     stream = jobs.file_stream(spark, f"{work}/landing/*", jobs.LINES_SCHEMA)
-    run(jobs.profile(stream, f"{work}/profile", f"{work}/ck-p"))
+    run(jobs.profile(stream, f"{work}/profile", f"{work}/ck-p", f"{work}/profile-store"))
+    # Replaying the last batch must not count its samples twice.
+    forget_last_commit(f"{work}/ck-p")
+    run(jobs.profile(stream, f"{work}/profile", f"{work}/ck-p", f"{work}/profile-store"))
     run(jobs.reject_monitor(stream, f"{work}/rejects", f"{work}/ck-r"))
     assert_same_rows(spark.read.parquet(f"{work}/profile"), folder, sql.PROFILE_DATASET)
     assert_same_rows(spark.read.parquet(f"{work}/rejects"), folder, sql.REJECT_SUMMARY_BY_SOURCE)
