@@ -10,13 +10,12 @@ rewrites are staged under a folder named after the batch id, and whole-result
 rewrites overwrite. A micro-batch replayed after a failure therefore leaves
 the same table.
 
-Repeated rows of the request log and line copies in the rejection monitor
-are removed with streaming de-duplication on their id, held in the state
-store partitioned by id; no watermark is used for it, because a late copy
-must still be recognised and a late original must still count. The lines
-table, the tile table, the profile and the pan log instead de-duplicate
-against their own stored tables, reading only the days, blocks or session
-buckets a batch reaches, and keep no streaming state.
+No job keeps streaming state. Repeated rows (loader copies, twice-logged
+requests, redelivered moves) are exact copies, so each job de-duplicates
+against its own stored table, reading only the arrival or request days,
+one-degree blocks or session buckets a batch reaches. That also means no
+watermark ever drops a late row: a late copy is still recognised and a
+late original still counts, however late it arrives.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from tessera.functions.grid import truncating_div, whole_degrees
 from tessera.functions.numbers import read_request_number
 from tessera.functions.time import utc_day, utc_hour
 from tessera.operators import cleaning, lookup, samples, tiles, viewport
+from tessera.operators.copies import drop_copies
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table
 from tessera.sources.paths import path_exists
@@ -137,60 +137,108 @@ def build_tiles(lines: DataFrame, table: str, checkpoint: str, staging_root: str
     return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-def reject_monitor(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-source line and rejection counts current; a loader copy is never counted twice."""
-    tagged = cleaning.with_reject_reason(lines.select("line_id", "source", "value"), ["line_id", "source"])
-    per_line = tagged.select("line_id", "source", "reason").dropDuplicates(["line_id"])
+def append_unseen(spark: SparkSession, rows: DataFrame, table: str, ids: list[str], day: str,
+                  batch_id: int) -> DataFrame:
+    """Append the rows whose ids ``table`` does not hold yet; return the days the batch reaches.
+
+    Repeated rows are exact copies, so a copy lies on the same ``day`` as its
+    original: only the reached day partitions of earlier batches are read.
+    The batch's rows go to their own ``batch=<id>`` folder, so a replayed
+    batch overwrites its earlier attempt instead of adding to it.
+    """
+    reached = rows.select(day).distinct()
+    fresh = rows
+    if path_exists(spark, table):
+        earlier = spark.read.parquet(table).where(F.col("batch") != batch_id) \
+            .join(reached, day, "left_semi").select(*ids)
+        fresh = rows.join(earlier, ids, "left_anti")
+    fresh.write.mode("overwrite").partitionBy(day).parquet(f"{table}/batch={batch_id}")
+    return reached
+
+
+def _reached(spark: SparkSession, table: str, reached: DataFrame, day: str) -> DataFrame:
+    return spark.read.parquet(table).join(reached, day, "left_semi").drop("batch")
+
+
+def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Keep per-source line and rejection counts current; a loader copy is never counted twice.
+
+    Tagged lines are kept under ``store`` by arrival day; per (source, day)
+    counts are recomputed for the days a batch reaches, and the result is
+    their sum per source. No streaming state is kept.
+    """
+    seen, per_day = f"{store}/lines", f"{store}/counts"
     reason = F.col("reason")
 
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
-    counts = per_line.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        count_if(reason.isNull()).alias("n_valid"),
-        count_if(reason == "null_line").alias("n_null_line"),
-        count_if(reason == "too_few_fields").alias("n_too_few_fields"),
-        count_if(reason.startswith("unreadable_")).alias("n_unreadable"),
-        count_if(reason.endswith("_out_of_range")).alias("n_out_of_range"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-    return _start(counts, handle, checkpoint, mode="complete", trigger=trigger)
+        spark = batch.sparkSession
+        tagged = cleaning.with_reject_reason(batch.select("line_id", "source", "arrived_at", "value"),
+                                             ["line_id", "source", "arrived_at"])
+        rows = tagged.select("line_id", "source", "reason", utc_day(F.col("arrived_at")).alias("day")).distinct()
+        reached = append_unseen(spark, rows, seen, ["line_id"], "day", batch_id)
+        counts = _reached(spark, seen, reached, "day").groupBy("source", "day").agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            count_if(reason.isNull()).alias("n_valid"),
+            count_if(reason == "null_line").alias("n_null_line"),
+            count_if(reason == "too_few_fields").alias("n_too_few_fields"),
+            count_if(reason.startswith("unreadable_")).alias("n_unreadable"),
+            count_if(reason.endswith("_out_of_range")).alias("n_out_of_range"))
+        upsert_partitions(spark, per_day, counts, ["source", "day"], ["day"],
+                          staging=f"{store}/staging/batch-{batch_id}")
+        totals = spark.read.parquet(per_day).groupBy("source").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in
+              ("n_lines", "n_valid", "n_null_line", "n_too_few_fields", "n_unreadable", "n_out_of_range")])
+        totals.write.mode("overwrite").parquet(out)
+    return _start(lines, handle, checkpoint, trigger=trigger)
+
+
+def _located_requests(requests: DataFrame) -> DataFrame:
+    coords = F.struct(read_request_number(F.col("latitude")).alias("lat"),
+                      read_request_number(F.col("longitude")).alias("lng"))
+    parsed = requests.select("request_id", "viewport_id", "requested_at", F.inline(F.array(coords)))
+    return parsed.withColumns(lookup.locate(F.col("lat"), F.col("lng"))) \
+        .withColumn("day", utc_day(F.col("requested_at")))
 
 
 def lookup_requests(requests: DataFrame, stored_keys: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Resolve each arriving request against the (static) store; a repeated request adds nothing."""
-    parsed = requests.select(
-        "request_id", "viewport_id",
-        read_request_number(F.col("latitude")).alias("lat"),
-        read_request_number(F.col("longitude")).alias("lng")).dropDuplicates(["request_id"])
-    located = lookup.mark_found(parsed.withColumns(lookup.locate(F.col("lat"), F.col("lng"))), stored_keys)
-    rows = located.select(*lookup.LOOKUP_COLUMNS)
+    """Resolve each arriving request against the (static) store; a repeated request adds nothing.
 
+    The output table, partitioned by batch and request day, is its own
+    record of the requests already resolved.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    return _start(rows, handle, checkpoint, trigger=trigger)
+        spark = batch.sparkSession
+        located = lookup.mark_found(_located_requests(batch), stored_keys)
+        rows = drop_copies(located.select(*lookup.LOOKUP_COLUMNS, "day"))
+        append_unseen(spark, rows, out, ["request_id"], "day", batch_id)
+    return _start(requests, handle, checkpoint, trigger=trigger)
 
 
-def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, staging_root: str,
+def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, store: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Count requests per tile and UTC hour; late rows update their own hour's count."""
-    parsed = requests.select(
-        "request_id", "requested_at",
-        read_request_number(F.col("latitude")).alias("lat"),
-        read_request_number(F.col("longitude")).alias("lng")).dropDuplicates(["request_id"])
-    located = parsed.withColumns(lookup.locate(F.col("lat"), F.col("lng"))) \
-        .where(F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull())
-    counts = located.groupBy("tile_lat", "tile_lng", utc_hour(F.col("requested_at")).alias("hour")) \
-        .agg(F.count(F.lit(1)).alias("n_requests"))
+    """Count requests per tile and UTC hour; late rows update their own hour's count.
+
+    Located requests are kept under ``store`` by request day; the hours of
+    the days a batch reaches are recounted and replaced in ``out``.
+    """
+    seen = f"{store}/requests"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("day", utc_day(F.col("hour")))
-        upsert_partitions(batch.sparkSession, out, updates, ["tile_lat", "tile_lng", "hour"], ["day"],
-                          staging=f"{staging_root}/batch-{batch_id}")
-    return _start(counts, handle, checkpoint, mode="update", trigger=trigger)
+        spark = batch.sparkSession
+        located = _located_requests(batch).where(F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull())
+        rows = located.select("request_id", "tile_lat", "tile_lng",
+                              utc_hour(F.col("requested_at")).alias("hour"), "day").distinct()
+        reached = append_unseen(spark, rows, seen, ["request_id"], "day", batch_id)
+        counts = _reached(spark, seen, reached, "day").groupBy("tile_lat", "tile_lng", "hour", "day").agg(
+            F.count(F.lit(1)).alias("n_requests"))
+        upsert_partitions(spark, out, counts, ["tile_lat", "tile_lng", "hour"], ["day"],
+                          staging=f"{store}/staging/batch-{batch_id}")
+    return _start(requests, handle, checkpoint, trigger=trigger)
 
 
 # Buckets of the pan-request result, by session: a micro-batch rewrites only

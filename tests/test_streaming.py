@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows, tables_dir
+from tessera.operators.lookup import LOOKUP_COLUMNS
 from tessera.plans import serving, sql
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table
@@ -71,7 +72,9 @@ def test_profile_and_reject_monitor(spark):
     # Replaying the last batch must not count its samples twice.
     forget_last_commit(f"{work}/ck-p")
     run(jobs.profile(stream, f"{work}/profile", f"{work}/ck-p", f"{work}/profile-store"))
-    run(jobs.reject_monitor(stream, f"{work}/rejects", f"{work}/ck-r"))
+    run(jobs.reject_monitor(stream, f"{work}/rejects", f"{work}/ck-r", f"{work}/reject-store"))
+    forget_last_commit(f"{work}/ck-r")
+    run(jobs.reject_monitor(stream, f"{work}/rejects", f"{work}/ck-r", f"{work}/reject-store"))
     assert_same_rows(spark.read.parquet(f"{work}/profile"), folder, sql.PROFILE_DATASET)
     assert_same_rows(spark.read.parquet(f"{work}/rejects"), folder, sql.REJECT_SUMMARY_BY_SOURCE)
 
@@ -82,11 +85,17 @@ def test_request_streams_count_late_rows(spark):
     # Deliver the log in reverse time order: every row after the first file is late.
     drop_files(map_requests(spark, folder), f"{work}/landing", F.col("requested_at").desc(), 4, 0, 4)
     stream = jobs.file_stream(spark, f"{work}/landing/*", jobs.REQUESTS_SCHEMA)
-    run(jobs.requests_per_tile_hourly(stream, f"{work}/hourly", f"{work}/ck-h", f"{work}/staging"))
-    run(jobs.lookup_requests(stream, serving.stored_keys(spark, folder), f"{work}/lookups", f"{work}/ck-l"))
+    keys = serving.stored_keys(spark, folder)
+    for _ in range(2):
+        run(jobs.requests_per_tile_hourly(stream, f"{work}/hourly", f"{work}/ck-h", f"{work}/store"))
+        run(jobs.lookup_requests(stream, keys, f"{work}/lookups", f"{work}/ck-l"))
+        # The second round replays the last batch of each job.
+        forget_last_commit(f"{work}/ck-h")
+        forget_last_commit(f"{work}/ck-l")
     hourly = spark.read.parquet(f"{work}/hourly").select("tile_lat", "tile_lng", "hour", "n_requests")
     assert_same_rows(hourly, folder, sql.REQUESTS_PER_TILE_HOURLY)
-    assert_same_rows(spark.read.parquet(f"{work}/lookups").drop("batch_id"), folder, sql.LOOKUP_TILES)
+    lookups = spark.read.parquet(f"{work}/lookups").select(*LOOKUP_COLUMNS)
+    assert_same_rows(lookups, folder, sql.LOOKUP_TILES)
 
 
 def test_pan_stream_corrects_late_moves(spark):
