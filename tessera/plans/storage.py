@@ -2,8 +2,9 @@
 
 Each job writes under a destination folder. When no destination is given
 the job takes a fresh folder under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``). Every job returns the written table read back,
-so its result is what a later job would see.
+(``spark.checkpoint.dir``). Tables are versioned: a job adds a version and
+never removes a file. Every job returns the written table read back, so its
+result is what a later job would see.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tessera.operators import cleaning, lookup, tiles
 from tessera.plans import profiling, serving, tiling
 from tessera.session import work_folder
 from tessera.sources import lines as lines_table
-from tessera.sources import tile_table
+from tessera.sources import tile_table, versions
 from tessera.sources.tables import dem_lines
 
 # Default cut between the existing tile table and the newly arrived lines.
@@ -23,9 +24,12 @@ DEFAULT_CUTOFF = "2026-05-01 00:00:00"
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write a result table as Parquet at ``path`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a result table as a new version at ``path`` and return the current version read back.
+
+    Nothing at ``path`` is removed: rerunning a job adds a newer version.
+    """
+    versions.write_version(df, path, full=True)
+    return versions.read_current(df.sparkSession, path, df.schema)
 
 
 def _dest(spark: SparkSession, dest: str | None, name: str) -> str:
@@ -71,7 +75,7 @@ def fold_new_lines(spark: SparkSession, path: str, new_lines: DataFrame) -> None
     """Fold newly arrived lines into the tile table at ``path``, rewriting only reached blocks."""
     new_cells = tiles.resolve_cells(tiles.placed_samples(
         cleaning.valid_points(new_lines, keep=[])))
-    tile_table.update_tiles(spark, path, new_cells, staging=work_folder(spark, "tile-staging"))
+    tile_table.update_tiles(spark, path, new_cells)
 
 
 def ingest_dem_lines(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:

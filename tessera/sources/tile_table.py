@@ -1,15 +1,16 @@
 """The tile table: packed tiles stored as Parquet, laid out for single-tile reads.
 
-Layout: Hive-style partitions by one-degree blocks (``lat_band``,
-``lng_band`` = tile origin in whole degrees, truncated toward zero), and
-within every file rows sorted by (tile_lat, tile_lng). A read of one tile
-prunes to one block directory, and Parquet row-group statistics on the sorted
-tile columns skip the rest of the file. One directory per block (not per
-tile: the globe has about 100 million tile positions but only 65,341
-one-degree blocks) keeps the file count proportional to the data.
-
-Writes hash-partition the rows by block first, so each block is written
-by one task as one file sorted by tile.
+Layout: a versioned table (see :mod:`tessera.sources.versions`) whose
+versions are partitioned by one-degree blocks (``lat_band``, ``lng_band`` =
+tile origin in whole degrees, truncated toward zero); every block is written
+by one task as one file sorted by (tile_lat, tile_lng). A read of one tile
+opens one block file and skips row groups by statistics. One directory per
+block (not per tile: the globe has about 100 million tile positions but only
+65,341 one-degree blocks) keeps the file count proportional to the data.
+
+Building or refreshing writes a full version; an incremental update writes a
+partial version holding only the blocks its new cells reach. No write ever
+deletes a file.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import truncating_div
 from tessera.operators.tiles import CELL_KEYS, TILE_COLUMNS, pack_tiles, unpack_tiles
+from tessera.sources import versions
 
 BLOCK_COLUMNS = ["lat_band", "lng_band"]
-TILE_TABLE_SCHEMA = (
-    "tile_lat INT, tile_lng INT, tile_key STRING, n_cells INT, "
-    "cells ARRAY<STRUCT<off_lat: INT, off_lng: INT, elev: INT>>, lat_band INT, lng_band INT")
+TILE_SCHEMA = ("tile_lat INT, tile_lng INT, tile_key STRING, n_cells INT, "
+               "cells ARRAY<STRUCT<off_lat: INT, off_lng: INT, elev: INT>>")
+TILE_TABLE_SCHEMA = TILE_SCHEMA + ", lat_band INT, lng_band INT"
 # Pixels per block edge: one degree.
 BLOCK_PIXELS = 10000
+# Partial versions kept before an update folds the table into a new full version.
+MAX_PARTIAL_VERSIONS = 64
 
 
 def with_blocks(tiles: DataFrame) -> DataFrame:
@@ -43,25 +47,24 @@ def _layout(tiles: DataFrame) -> DataFrame:
     return blocked.repartition(*BLOCK_COLUMNS).sortWithinPartitions(*BLOCK_COLUMNS, "tile_lat", "tile_lng")
 
 
-def write_tiles(tiles: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store packed tiles as a tile table at ``path``."""
-    _layout(tiles).write.mode(mode).partitionBy(*BLOCK_COLUMNS).parquet(path)
+def write_tiles(tiles: DataFrame, path: str) -> None:
+    """Store packed tiles as the tile table at ``path`` (a new full version)."""
+    versions.write_version(_layout(tiles), path, BLOCK_COLUMNS, full=True)
 
 
 def refresh_tiles(tiles: DataFrame, path: str) -> None:
     """Replace the whole tile table with ``tiles``, creating it when absent.
 
-    Every earlier block is removed, including blocks the new tiles do not
-    reach, so no stale tile survives. The replacement is not atomic: a
-    failure part way leaves a partial table, and rerunning the job leaves
-    exactly the full result.
+    The new rows are a full version, so no earlier tile is visible after the
+    job, including tiles the new rows lack. A failure part way leaves an
+    incomplete version that readers ignore; rerunning the job leaves exactly
+    the full result.
     """
-    _layout(tiles).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy(*BLOCK_COLUMNS).parquet(path)
+    write_tiles(tiles, path)
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TILE_TABLE_SCHEMA).parquet(path)
+    return versions.read_current(spark, path, TILE_TABLE_SCHEMA, BLOCK_COLUMNS)
 
 
 def read_tiles(spark: SparkSession, path: str) -> DataFrame:
@@ -70,14 +73,13 @@ def read_tiles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_tile(spark: SparkSession, path: str, tile_lat: int, tile_lng: int) -> DataFrame:
-    """Zero or one tile by origin; prunes to one block directory and skips row groups by statistics."""
-    lat_band = int(tile_lat / BLOCK_PIXELS)
-    lng_band = int(tile_lng / BLOCK_PIXELS)
-    table = _table(spark, path)
-    return table.where(
-        (F.col("lat_band") == lat_band) & (F.col("lng_band") == lng_band)
-        & (F.col("tile_lat") == int(tile_lat)) & (F.col("tile_lng") == int(tile_lng))
-    ).select(*TILE_COLUMNS)
+    """Zero or one tile by origin: reads the current file of its block, skipping row groups by statistics."""
+    block = f"/lat_band={int(tile_lat / BLOCK_PIXELS)}/lng_band={int(tile_lng / BLOCK_PIXELS)}"
+    folders = [f for f in versions.current_folders(spark, path, len(BLOCK_COLUMNS)) if f.endswith(block)]
+    if not folders:
+        return spark.createDataFrame([], TILE_SCHEMA)
+    return spark.read.schema(TILE_SCHEMA).parquet(*folders).where(
+        (F.col("tile_lat") == int(tile_lat)) & (F.col("tile_lng") == int(tile_lng)))
 
 
 def merge_cells(tiles: DataFrame, new_cells: DataFrame) -> DataFrame:
@@ -88,27 +90,27 @@ def merge_cells(tiles: DataFrame, new_cells: DataFrame) -> DataFrame:
     return pack_tiles(merged)
 
 
-def update_tiles(spark: SparkSession, path: str, new_cells: DataFrame, staging: str) -> None:
+def update_tiles(spark: SparkSession, path: str, new_cells: DataFrame) -> None:
     """Fold new cells into the tile table, rewriting only the blocks the new cells reach.
 
-    Blocks without new cells are not read or written. For each reached block
-    the new block content (its untouched tiles unchanged, touched tiles
-    merged, new tiles added) is first written to ``staging``, a folder of
-    this job's own, and then swapped in with a dynamic partition overwrite,
-    so the table is never read and overwritten by the same job. Merging by
-    maximum makes a rerun with the same cells change nothing.
+    Blocks without new cells are not read or written. Each reached block is
+    written whole into a new partial version: its untouched tiles copied
+    unchanged, touched tiles merged, new tiles added. Merging by maximum
+    makes a rerun with the same cells change nothing. After many partial
+    versions the table is folded into one full version, so reads never list
+    an unbounded number of versions.
     """
+    if not versions.table_exists(spark, path):
+        write_tiles(pack_tiles(new_cells.select(*CELL_KEYS, "elev")), path)
+        return
     cells = with_blocks(new_cells.select(*CELL_KEYS, "elev"))
     blocks = cells.select(*BLOCK_COLUMNS).distinct()
-    table = _table(spark, path)
     # Joining on the partition columns lets dynamic partition pruning skip unreached blocks.
-    old_tiles = table.join(blocks, BLOCK_COLUMNS, "left_semi").select(*TILE_COLUMNS)
+    old_tiles = _table(spark, path).join(blocks, BLOCK_COLUMNS, "left_semi").select(*TILE_COLUMNS)
     touched = cells.select("tile_lat", "tile_lng").distinct()
     untouched = old_tiles.join(touched, ["tile_lat", "tile_lng"], "left_anti")
     merged = merge_cells(old_tiles.join(touched, ["tile_lat", "tile_lng"], "left_semi"),
                          cells.drop(*BLOCK_COLUMNS))
-    rebuilt = untouched.unionByName(merged)
-    write_tiles(rebuilt, staging, mode="overwrite")
-    staged = read_tiles(spark, staging)
-    _layout(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*BLOCK_COLUMNS).parquet(path)
+    versions.write_version(_layout(untouched.unionByName(merged)), path, BLOCK_COLUMNS, full=False)
+    if versions.partial_versions(spark, path) > MAX_PARTIAL_VERSIONS:
+        write_tiles(read_tiles(spark, path), path)

@@ -1,31 +1,38 @@
-"""Replacing rows by key in a partitioned Parquet table.
+"""Replacing rows by key in a versioned, partitioned table.
 
 Used by the continuous jobs, whose micro-batches change a few keys of a
-large result table. Only the partitions holding changed keys are read and
-rewritten; the new content is staged in a folder of the job's own first and
-then swapped in with a dynamic partition overwrite, so no job reads and
-overwrites the same files.
+result table. Only the partitions holding changed keys are read; their new
+content is written as a partial version (see :mod:`tessera.sources.versions`),
+so nothing is deleted and readers see the newest copy of every partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.sources.paths import path_exists
+from tessera.sources import versions
+
+# Partial versions kept before an upsert folds the table into a new full version.
+MAX_PARTIAL_VERSIONS = 64
 
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                      partition_cols: list[str], staging: str) -> None:
+                      partition_cols: list[str]) -> None:
     """Replace the rows of ``updates`` (by ``keys``) in the table at ``path``, adding new ones."""
     columns = updates.columns
-    if path_exists(spark, path):
+    if versions.table_exists(spark, path):
         touched = updates.select(*partition_cols).distinct()
-        current = spark.read.schema(updates.schema).parquet(path).join(touched, partition_cols, "left_semi")
+        current = versions.read_current(spark, path, updates.schema, partition_cols) \
+            .join(touched, partition_cols, "left_semi")
         kept = current.join(updates.select(*keys), keys, "left_anti").select(*columns)
-        merged = kept.unionByName(updates.select(*columns))
+        versions.write_version(kept.unionByName(updates.select(*columns)), path, partition_cols, full=False)
+        if versions.partial_versions(spark, path) > MAX_PARTIAL_VERSIONS:
+            versions.write_version(read_table(spark, path, updates.schema, partition_cols), path,
+                                   partition_cols, full=True)
     else:
-        merged = updates
-    merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    staged = spark.read.schema(updates.schema).parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*partition_cols).parquet(path)
+        versions.write_version(updates, path, partition_cols, full=True)
+
+
+def read_table(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> DataFrame:
+    """The current rows of a table written by :func:`upsert_partitions`."""
+    return versions.read_current(spark, path, schema, partition_cols)

@@ -5,10 +5,11 @@ a message bus), writes its result table under a destination folder, keeps
 its progress in a checkpoint folder, and returns the started query.
 
 Exactly-once results survive restarts and lost executors because every sink
-is idempotent per micro-batch: appends skip rows already stored, partition
-rewrites are staged under a folder named after the batch id, and whole-result
-rewrites overwrite. A micro-batch replayed after a failure therefore leaves
-the same table.
+is idempotent per micro-batch: each batch's new rows go to a folder named
+after the batch id and written once, and replaced partitions or results are
+new versions of a versioned table (see :mod:`tessera.sources.versions`)
+recomputed from what is stored. A micro-batch replayed after a failure
+therefore leaves the same table, and no file is ever removed.
 
 No job keeps streaming state. Repeated rows (loader copies, twice-logged
 requests, redelivered moves) are exact copies, so each job de-duplicates
@@ -31,8 +32,9 @@ from tessera.operators import cleaning, lookup, samples, tiles, viewport
 from tessera.operators.copies import drop_copies
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table
+from tessera.sources import versions
 from tessera.sources.paths import path_exists
-from tessera.sources.upsert import upsert_partitions
+from tessera.sources.upsert import read_table, upsert_partitions
 
 LINES_SCHEMA = "line_id BIGINT, source STRING, line_no BIGINT, arrived_at TIMESTAMP, value STRING"
 MOVES_SCHEMA = ("move_id BIGINT, viewport_id BIGINT, seq BIGINT, moved_at TIMESTAMP, received_at TIMESTAMP, "
@@ -64,100 +66,93 @@ def ingest_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict |
     return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-SAMPLES_SCHEMA = ("lat_px INT, lng_px INT, elevation DOUBLE, batch BIGINT, lat_band INT, lng_band INT")
-BLOCK_STATS_SCHEMA = ("lat_band INT, lng_band INT, lat_min INT, lat_max INT, lng_min INT, lng_max INT, "
-                      "elev_min INT, elev_max INT, n_records BIGINT")
+def append_unseen(spark: SparkSession, rows: DataFrame, table: str, ids: list[str], part: str,
+                  batch_id: int) -> DataFrame:
+    """Append the rows whose ids ``table`` does not hold yet; return the ``part`` values the batch reaches.
+
+    Repeated rows are exact copies, so a copy lies in the same ``part``
+    (day, block or bucket) as its original: only the reached partitions of
+    earlier batches are read. The batch's rows go to their own
+    ``batch=<id>`` folder, written once, so a replayed batch adds nothing.
+    """
+    reached = rows.select(part).distinct()
+    fresh = rows
+    if path_exists(spark, table):
+        earlier = spark.read.parquet(table).where(F.col("batch") != batch_id) \
+            .join(reached, part, "left_semi").select(*ids)
+        fresh = rows.join(earlier, ids, "left_anti")
+    versions.write_batch(fresh, table, batch_id, [part])
+    return reached
+
+
+def _reached(spark: SparkSession, table: str, reached: DataFrame, part: str) -> DataFrame:
+    return spark.read.parquet(table).join(reached, part, "left_semi").drop("batch")
+
+
+SAMPLE_KEYS = ["lat_px", "lng_px", "elevation"]
+BLOCK_STATS_SCHEMA = ("lat_min INT, lat_max INT, lng_min INT, lng_max INT, elev_min INT, elev_max INT, "
+                      "n_records BIGINT, block BIGINT")
+PROFILE_SCHEMA = "lat_min INT, lat_max INT, lng_min INT, lng_max INT, elev_min INT, elev_max INT, n_records BIGINT"
 
 
 def profile(lines: DataFrame, out: str, checkpoint: str, store: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the one-row dataset profile current; a sample seen before is never counted again.
 
-    The distinct samples seen so far are kept in a table under ``store``,
-    partitioned by one-degree block (export files cover compact areas, so a
-    batch reaches few blocks), with per-block bounds and counts beside it.
-    Each batch reads only the blocks it reaches: new samples are those not
-    yet stored there, the reached blocks' statistics are recomputed, and the
-    profile row is the sum of the small block table. Nothing is held in
-    streaming state, and a replayed batch rewrites its own sample folder and
-    recomputes the same statistics.
+    The distinct samples seen so far are kept under ``store``, partitioned
+    by one-degree block (export files cover compact areas, so a batch reaches
+    few blocks), with per-block bounds and counts beside them. Each batch
+    reads only the blocks it reaches: new samples are those not stored there
+    yet, the reached blocks' statistics are recomputed, and the profile row
+    is the sum of the small block table, written as a new version of ``out``.
     """
     samples_path, stats_path = f"{store}/samples", f"{store}/block_stats"
-    keys = ["lat_px", "lng_px", "elevation"]
-    blocks = ["lat_band", "lng_band"]
+    block = (truncating_div(F.col("lat_px"), tile_table.BLOCK_PIXELS).cast("bigint") * 100000
+             + truncating_div(F.col("lng_px"), tile_table.BLOCK_PIXELS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         snapped = samples.snap_to_grid(cleaning.valid_points(batch.select("value"), keep=[]))
-        new = snapped.select(*keys).distinct().withColumns({
-            "lat_band": truncating_div(F.col("lat_px"), tile_table.BLOCK_PIXELS),
-            "lng_band": truncating_div(F.col("lng_px"), tile_table.BLOCK_PIXELS)})
-        reached = new.select(*blocks).distinct()
-        fresh = new
-        if path_exists(spark, samples_path):
-            earlier = spark.read.schema(SAMPLES_SCHEMA).parquet(samples_path) \
-                .where(F.col("batch") != batch_id).join(reached, blocks, "left_semi")
-            fresh = new.join(earlier.select(*keys, *blocks), [*keys, *blocks], "left_anti")
-        fresh.write.mode("overwrite").partitionBy(*blocks).parquet(f"{samples_path}/batch={batch_id}")
-        stored = spark.read.schema(SAMPLES_SCHEMA).parquet(samples_path).join(reached, blocks, "left_semi")
+        new = snapped.select(*SAMPLE_KEYS).distinct().withColumn("block", block)
+        reached = append_unseen(spark, new, samples_path, SAMPLE_KEYS, "block", batch_id)
         elev = F.col("elevation").cast("int")
-        stats = stored.groupBy(*blocks).agg(
+        stats = _reached(spark, samples_path, reached, "block").groupBy("block").agg(
             F.min("lat_px").alias("lat_min"), F.max("lat_px").alias("lat_max"),
             F.min("lng_px").alias("lng_min"), F.max("lng_px").alias("lng_max"),
             F.min(elev).alias("elev_min"), F.max(elev).alias("elev_max"),
             F.count(F.lit(1)).alias("n_records"))
-        upsert_partitions(spark, stats_path, stats, blocks, ["lat_band"],
-                          staging=f"{store}/staging/batch-{batch_id}")
-        everything = spark.read.schema(BLOCK_STATS_SCHEMA).parquet(stats_path).agg(
+        upsert_partitions(spark, stats_path, stats.select(*BLOCK_STATS_SCHEMA_COLUMNS), ["block"], ["block"])
+        totals = read_table(spark, stats_path, BLOCK_STATS_SCHEMA, ["block"]).agg(
             F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
             F.min("lng_min").alias("lng_min"), F.max("lng_max").alias("lng_max"),
             F.min("elev_min").alias("elev_min"), F.max("elev_max").alias("elev_max"),
             F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("n_records"))
-        everything.select(
+        row = totals.select(
             *[whole_degrees(F.col(c)).alias(c) for c in ("lat_min", "lat_max", "lng_min", "lng_max")],
-            "elev_min", "elev_max", "n_records").write.mode("overwrite").parquet(out)
+            "elev_min", "elev_max", "n_records")
+        versions.write_version(row.coalesce(1), out, full=True)
     return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-def build_tiles(lines: DataFrame, table: str, checkpoint: str, staging_root: str,
-                trigger: dict | None = None) -> StreamingQuery:
+BLOCK_STATS_SCHEMA_COLUMNS = [c.split()[0] for c in BLOCK_STATS_SCHEMA.split(", ")]
+
+
+def build_tiles(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain the tile table: each batch's cells are folded into the blocks they reach.
 
     A cell keeps the maximum of everything seen, and a maximum can be taken
-    batch by batch, so the job keeps no streaming state at all: each
-    micro-batch resolves its own lines to cells and merges them into the
-    table. Replaying a batch merges the same cells again and changes nothing.
+    batch by batch, so each micro-batch resolves its own lines to cells and
+    merges them into the table. Replaying a batch merges the same cells
+    again and changes nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         cells = tiles.resolve_cells(tiles.placed_samples(cleaning.valid_points(batch.select("value"), keep=[])))
-        if not path_exists(spark, table):
-            tile_table.write_tiles(tiles.pack_tiles(cells), table)
-        else:
-            tile_table.update_tiles(spark, table, cells, staging=f"{staging_root}/batch-{batch_id}")
+        tile_table.update_tiles(batch.sparkSession, table, cells)
     return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-def append_unseen(spark: SparkSession, rows: DataFrame, table: str, ids: list[str], day: str,
-                  batch_id: int) -> DataFrame:
-    """Append the rows whose ids ``table`` does not hold yet; return the days the batch reaches.
-
-    Repeated rows are exact copies, so a copy lies on the same ``day`` as its
-    original: only the reached day partitions of earlier batches are read.
-    The batch's rows go to their own ``batch=<id>`` folder, so a replayed
-    batch overwrites its earlier attempt instead of adding to it.
-    """
-    reached = rows.select(day).distinct()
-    fresh = rows
-    if path_exists(spark, table):
-        earlier = spark.read.parquet(table).where(F.col("batch") != batch_id) \
-            .join(reached, day, "left_semi").select(*ids)
-        fresh = rows.join(earlier, ids, "left_anti")
-    fresh.write.mode("overwrite").partitionBy(day).parquet(f"{table}/batch={batch_id}")
-    return reached
-
-
-def _reached(spark: SparkSession, table: str, reached: DataFrame, day: str) -> DataFrame:
-    return spark.read.parquet(table).join(reached, day, "left_semi").drop("batch")
+REJECT_COUNTS = ("n_lines", "n_valid", "n_null_line", "n_too_few_fields", "n_unreadable", "n_out_of_range")
+REJECT_COUNTS_SCHEMA = "source STRING, " + ", ".join(f"{c} BIGINT" for c in REJECT_COUNTS) + ", day DATE"
+REJECT_SUMMARY_SCHEMA = "source STRING, " + ", ".join(f"{c} BIGINT" for c in REJECT_COUNTS)
 
 
 def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
@@ -166,7 +161,7 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
 
     Tagged lines are kept under ``store`` by arrival day; per (source, day)
     counts are recomputed for the days a batch reaches, and the result is
-    their sum per source. No streaming state is kept.
+    their sum per source, written as a new version of ``out``.
     """
     seen, per_day = f"{store}/lines", f"{store}/counts"
     reason = F.col("reason")
@@ -187,12 +182,10 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
             count_if(reason == "too_few_fields").alias("n_too_few_fields"),
             count_if(reason.startswith("unreadable_")).alias("n_unreadable"),
             count_if(reason.endswith("_out_of_range")).alias("n_out_of_range"))
-        upsert_partitions(spark, per_day, counts, ["source", "day"], ["day"],
-                          staging=f"{store}/staging/batch-{batch_id}")
-        totals = spark.read.parquet(per_day).groupBy("source").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in
-              ("n_lines", "n_valid", "n_null_line", "n_too_few_fields", "n_unreadable", "n_out_of_range")])
-        totals.write.mode("overwrite").parquet(out)
+        upsert_partitions(spark, per_day, counts.select("source", *REJECT_COUNTS, "day"), ["source", "day"], ["day"])
+        totals = read_table(spark, per_day, REJECT_COUNTS_SCHEMA, ["day"]).groupBy("source").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in REJECT_COUNTS])
+        versions.write_version(totals, out, full=True)
     return _start(lines, handle, checkpoint, trigger=trigger)
 
 
@@ -208,23 +201,31 @@ def lookup_requests(requests: DataFrame, stored_keys: DataFrame, out: str, check
                     trigger: dict | None = None) -> StreamingQuery:
     """Resolve each arriving request against the (static) store; a repeated request adds nothing.
 
-    The output table, partitioned by batch and request day, is its own
-    record of the requests already resolved.
+    The output, in batch and request-day folders, is its own record of the
+    requests already resolved; read it with :func:`read_lookups`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         located = lookup.mark_found(_located_requests(batch), stored_keys)
         rows = drop_copies(located.select(*lookup.LOOKUP_COLUMNS, "day"))
-        append_unseen(spark, rows, out, ["request_id"], "day", batch_id)
+        append_unseen(batch.sparkSession, rows, out, ["request_id"], "day", batch_id)
     return _start(requests, handle, checkpoint, trigger=trigger)
 
 
+def read_lookups(spark: SparkSession, out: str) -> DataFrame:
+    """The resolved requests written by :func:`lookup_requests`."""
+    return spark.read.parquet(out).select(*lookup.LOOKUP_COLUMNS)
+
+
+HOURLY_SCHEMA = "tile_lat INT, tile_lng INT, hour TIMESTAMP, n_requests BIGINT, day DATE"
+
+
 def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, store: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Count requests per tile and UTC hour; late rows update their own hour's count.
 
     Located requests are kept under ``store`` by request day; the hours of
-    the days a batch reaches are recounted and replaced in ``out``.
+    the days a batch reaches are recounted and replaced in ``out`` (read it
+    with :func:`read_hourly`).
     """
     seen = f"{store}/requests"
 
@@ -236,44 +237,50 @@ def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, sto
         reached = append_unseen(spark, rows, seen, ["request_id"], "day", batch_id)
         counts = _reached(spark, seen, reached, "day").groupBy("tile_lat", "tile_lng", "hour", "day").agg(
             F.count(F.lit(1)).alias("n_requests"))
-        upsert_partitions(spark, out, counts, ["tile_lat", "tile_lng", "hour"], ["day"],
-                          staging=f"{store}/staging/batch-{batch_id}")
+        upsert_partitions(spark, out, counts.select("tile_lat", "tile_lng", "hour", "n_requests", "day"),
+                          ["tile_lat", "tile_lng", "hour"], ["day"])
     return _start(requests, handle, checkpoint, trigger=trigger)
 
 
+def read_hourly(spark: SparkSession, out: str) -> DataFrame:
+    """The hourly request counts written by :func:`requests_per_tile_hourly`."""
+    return read_table(spark, out, HOURLY_SCHEMA, ["day"]).drop("day")
+
+
 # Buckets of the pan-request result, by session: a micro-batch rewrites only
 # the buckets of the sessions it touches.
 PAN_BUCKETS = 256
+PAN_SCHEMA = ("viewport_id BIGINT, move_id BIGINT, seq BIGINT, slot_row INT, slot_col INT, lat DOUBLE, "
+              "lng DOUBLE, bucket INT")
 
 
 def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str, checkpoint: str,
-                 staging_root: str, buckets: int = PAN_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
+                 buckets: int = PAN_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
     """Turn arriving pans into exposed edge slots, re-placing later moves when a move arrives late.
 
     Cleaned moves are appended to a move log (each move_id once). For the
     sessions a batch touches, the edge slots are recomputed from the log in
     ``seq`` order, so a late move shifts every later move of its session;
     the result is stored in session buckets and only touched buckets are
-    rewritten.
+    rewritten (read it with :func:`read_pans`).
     """
-    cleaned = viewport.clean_moves(moves)
+    bucket = F.pmod(F.xxhash64("viewport_id"), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("viewport_id"), F.lit(buckets)))
-        fresh = bucketed
-        if path_exists(spark, move_log):
-            # Moves logged by earlier batches; a replay of this batch rewrites its own folder.
-            logged = spark.read.parquet(move_log).where(F.col("batch") != batch_id) \
-                .join(bucketed.select("bucket").distinct(), "bucket", "left_semi").select("move_id", "bucket")
-            fresh = bucketed.join(logged, ["move_id", "bucket"], "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{move_log}/batch={batch_id}")
-        touched = bucketed.select("bucket").distinct()
-        log = spark.read.parquet(move_log).join(touched, "bucket", "left_semi").drop("batch")
-        slots = viewport.pan_requests(viewports, log.drop("bucket")) \
-            .withColumn("bucket", F.pmod(F.xxhash64("viewport_id"), F.lit(buckets)))
-        stage = f"{staging_root}/batch-{batch_id}"
-        slots.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-        spark.read.schema(slots.schema).parquet(stage).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out)
-    return _start(cleaned, handle, checkpoint, trigger=trigger)
+        cleaned = viewport.clean_moves(batch).withColumn("bucket", bucket)
+        reached = append_unseen(spark, cleaned, move_log, ["move_id"], "bucket", batch_id)
+        log = _reached(spark, move_log, reached, "bucket")
+        slots = viewport.pan_requests(viewports, log.drop("bucket")).withColumn("bucket", bucket)
+        upsert_partitions(spark, out, slots, ["move_id", "slot_row", "slot_col"], ["bucket"])
+    return _start(moves, handle, checkpoint, trigger=trigger)
+
+
+def read_pans(spark: SparkSession, out: str) -> DataFrame:
+    """The exposed pan slots written by :func:`pan_requests`."""
+    return read_table(spark, out, PAN_SCHEMA, ["bucket"]).drop("bucket")
+
+
+def read_result(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The newest version of a whole-result table (the profile row, the per-source counts)."""
+    return versions.read_current(spark, out, schema)

@@ -31,8 +31,8 @@ def test_single_tile_read_prunes(spark):
     one = tile_table.read_tile(spark, path, 432750, -12000)
     rows = one.collect()
     assert len(rows) == 1 and rows[0]["tile_key"] == "43.275,-1.2"
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "lat_band" in plan
+    # Only the current file of the tile's block is read.
+    assert len(one.inputFiles()) == 1 and "lat_band=43/lng_band=-1/" in one.inputFiles()[0]
     assert tile_table.read_tile(spark, path, 500000, 500000).count() == 0
 
 
@@ -104,12 +104,24 @@ def test_one_sorted_file_per_block(spark):
     folder = tables_dir("sf0.01")
     path = fresh_path("tiles")
     storage.write_tiles(spark, folder, dest=path)
-    blocks = [d for d in os.listdir(path) if d.startswith("lat_band=")]
+    version = os.path.join(path, "version=1")
+    blocks = [d for d in os.listdir(version) if d.startswith("lat_band=")]
     assert blocks
     for lat_dir in blocks:
-        for lng_dir in os.listdir(os.path.join(path, lat_dir)):
-            files = [f for f in os.listdir(os.path.join(path, lat_dir, lng_dir)) if f.endswith(".parquet")]
+        for lng_dir in os.listdir(os.path.join(version, lat_dir)):
+            files = [f for f in os.listdir(os.path.join(version, lat_dir, lng_dir)) if f.endswith(".parquet")]
             assert len(files) == 1
-            rows = spark.read.parquet(os.path.join(path, lat_dir, lng_dir, files[0])).select(
+            rows = spark.read.parquet(os.path.join(version, lat_dir, lng_dir, files[0])).select(
                 "tile_lat", "tile_lng").collect()
             assert [tuple(r) for r in rows] == sorted(tuple(r) for r in rows)
+
+
+def test_updates_add_versions_and_never_remove_files(spark):
+    folder = tables_dir("sf0.001")
+    path = fresh_path("tiles")
+    storage.incremental_tile_update(spark, folder, dest=path)
+    before = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs}
+    storage.build_tiles(spark, folder, dest=path)
+    after = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs}
+    assert before < after
+    assert_same_rows(tile_table.read_tiles(spark, path), folder, sql.PACK_TILES)

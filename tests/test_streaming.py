@@ -9,7 +9,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows, tables_dir
-from tessera.operators.lookup import LOOKUP_COLUMNS
 from tessera.plans import serving, sql
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table
@@ -50,15 +49,15 @@ def test_ingest_and_tiles_survive_restart_and_replay(spark):
     drop_files(lines, landing, "arrived_at", 6, 0, 3)
     stream = jobs.file_stream(spark, f"{landing}/*", jobs.LINES_SCHEMA)
     run(jobs.ingest_lines(stream, table, f"{work}/ck-ingest"))
-    run(jobs.build_tiles(stream, tiles, f"{work}/ck-tiles", f"{work}/staging"))
+    run(jobs.build_tiles(stream, tiles, f"{work}/ck-tiles"))
     # The second half arrives after a stop; the last batch is replayed once more.
     drop_files(lines, landing, "arrived_at", 6, 3, 6)
     run(jobs.ingest_lines(stream, table, f"{work}/ck-ingest"))
-    run(jobs.build_tiles(stream, tiles, f"{work}/ck-tiles", f"{work}/staging"))
+    run(jobs.build_tiles(stream, tiles, f"{work}/ck-tiles"))
     forget_last_commit(f"{work}/ck-ingest")
     forget_last_commit(f"{work}/ck-tiles")
     run(jobs.ingest_lines(stream, table, f"{work}/ck-ingest"))
-    run(jobs.build_tiles(stream, tiles, f"{work}/ck-tiles", f"{work}/staging"))
+    run(jobs.build_tiles(stream, tiles, f"{work}/ck-tiles"))
     assert_same_rows(lines_table.read_lines(spark, table), folder, sql.INGEST_DEM_LINES)
     assert_same_rows(tile_table.read_tiles(spark, tiles), folder, sql.PACK_TILES)
 
@@ -75,8 +74,9 @@ def test_profile_and_reject_monitor(spark):
     run(jobs.reject_monitor(stream, f"{work}/rejects", f"{work}/ck-r", f"{work}/reject-store"))
     forget_last_commit(f"{work}/ck-r")
     run(jobs.reject_monitor(stream, f"{work}/rejects", f"{work}/ck-r", f"{work}/reject-store"))
-    assert_same_rows(spark.read.parquet(f"{work}/profile"), folder, sql.PROFILE_DATASET)
-    assert_same_rows(spark.read.parquet(f"{work}/rejects"), folder, sql.REJECT_SUMMARY_BY_SOURCE)
+    assert_same_rows(jobs.read_result(spark, f"{work}/profile", jobs.PROFILE_SCHEMA), folder, sql.PROFILE_DATASET)
+    assert_same_rows(jobs.read_result(spark, f"{work}/rejects", jobs.REJECT_SUMMARY_SCHEMA), folder,
+                     sql.REJECT_SUMMARY_BY_SOURCE)
 
 
 def test_request_streams_count_late_rows(spark):
@@ -92,10 +92,8 @@ def test_request_streams_count_late_rows(spark):
         # The second round replays the last batch of each job.
         forget_last_commit(f"{work}/ck-h")
         forget_last_commit(f"{work}/ck-l")
-    hourly = spark.read.parquet(f"{work}/hourly").select("tile_lat", "tile_lng", "hour", "n_requests")
-    assert_same_rows(hourly, folder, sql.REQUESTS_PER_TILE_HOURLY)
-    lookups = spark.read.parquet(f"{work}/lookups").select(*LOOKUP_COLUMNS)
-    assert_same_rows(lookups, folder, sql.LOOKUP_TILES)
+    assert_same_rows(jobs.read_hourly(spark, f"{work}/hourly"), folder, sql.REQUESTS_PER_TILE_HOURLY)
+    assert_same_rows(jobs.read_lookups(spark, f"{work}/lookups"), folder, sql.LOOKUP_TILES)
 
 
 def test_pan_stream_corrects_late_moves(spark):
@@ -105,13 +103,12 @@ def test_pan_stream_corrects_late_moves(spark):
     # Moves arrive in storage order, which is not seq order; the last quarter arrives after a stop.
     drop_files(moves, f"{work}/landing", "received_at", 4, 0, 3)
     stream = jobs.file_stream(spark, f"{work}/landing/*", jobs.MOVES_SCHEMA)
-    args = (viewports(spark, folder), f"{work}/pans", f"{work}/log", f"{work}/ck", f"{work}/staging")
+    args = (viewports(spark, folder), f"{work}/pans", f"{work}/log", f"{work}/ck")
     run(jobs.pan_requests(stream, *args))
     drop_files(moves, f"{work}/landing", "received_at", 4, 3, 4)
     run(jobs.pan_requests(stream, *args))
     forget_last_commit(f"{work}/ck")
     run(jobs.pan_requests(stream, *args))
-    result = spark.read.parquet(f"{work}/pans").select(
-        "viewport_id", "move_id", "seq", "slot_row", "slot_col", "lat", "lng")
+    result = jobs.read_pans(spark, f"{work}/pans")
     assert_same_rows(result, folder, sql.PAN_REQUESTS)
     assert spark_rows(result)
