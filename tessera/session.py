@@ -56,3 +56,26 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job's output."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession, zip_path: str) -> str:
+    """Zip this package to ``zip_path`` and add it to the session, so executors can import it.
+
+    The image encoder, the dense expansion and the void filling run Python
+    functions of this package inside executor tasks; on a cluster the
+    package must reach every executor, either with ``--py-files`` at submit
+    time or with this call.
+    """
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(zip_path)
+    return zip_path

@@ -46,3 +46,11 @@ def test_unpartitioned_results(spark):
     versions.write_version(spark.createDataFrame([(1,)], "x INT"), path)
     versions.write_version(spark.createDataFrame([(2,)], "x INT"), path)
     assert rows(versions.read_current(spark, path, "x INT")) == [(2,)]
+
+
+def test_ship_package_builds_an_importable_archive(spark, tmp_path):
+    import zipfile
+    from tessera.session import ship_package
+    archive = ship_package(spark, str(tmp_path / "tessera.zip"))
+    names = zipfile.ZipFile(archive).namelist()
+    assert "tessera/operators/render.py" in names and "tessera/__init__.py" in names
