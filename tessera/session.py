@@ -8,7 +8,9 @@ setting from the running session and hands out a fresh sub-folder per job.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,9 +68,6 @@ def ship_package(spark: SparkSession, zip_path: str) -> str:
     package must reach every executor, either with ``--py-files`` at submit
     time or with this call.
     """
-    import os
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as archive:
