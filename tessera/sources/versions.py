@@ -70,13 +70,17 @@ def write_version(df: DataFrame, path: str, partition_cols: list[str] | None = N
     spark = df.sparkSession
     number = max((v for v, _, _ in versions(spark, path)), default=0) + 1
     folder = f"{path}/{VERSION}={number}"
-    writer = df.write.mode("errorifexists")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(folder)
+    mode = "errorifexists"
     if full:
+        # Mark the version full before writing it: a version only counts once
+        # its write completes, so it can never be mistaken for a partial one.
         fs, marker = _fs(spark, f"{folder}/{FULL_MARKER}")
         fs.create(marker, False).close()
+        mode = "append"
+    writer = df.write.mode(mode)
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(folder)
     return number
 
 
