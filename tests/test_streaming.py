@@ -89,7 +89,7 @@ def test_request_streams_count_late_rows(spark):
     for _ in range(2):
         run(jobs.requests_per_tile_hourly(stream, f"{work}/hourly", f"{work}/ck-h", f"{work}/store"))
         run(jobs.lookup_requests(stream, keys, f"{work}/lookups", f"{work}/ck-l"))
-        # The second round replays the last batch of each job.
+        # The second pass replays the last batch of each job.
         forget_last_commit(f"{work}/ck-h")
         forget_last_commit(f"{work}/ck-l")
     assert_same_rows(jobs.read_hourly(spark, f"{work}/hourly"), folder, sql.REQUESTS_PER_TILE_HOURLY)
