@@ -125,3 +125,18 @@ def test_updates_add_versions_and_never_remove_files(spark):
     after = {os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs}
     assert before < after
     assert_same_rows(tile_table.read_tiles(spark, path), folder, sql.PACK_TILES)
+
+
+def test_scan_lines_numbers_lines_across_file_splits(spark, tmp_path):
+    # A made-up export file large enough to be read as several splits.
+    texts = [f"{40 + i / 10000:.4f},{-1 - i / 10000:.4f},{i % 900}" for i in range(6000)]
+    (tmp_path / "big.txt").write_text("\n".join(texts) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        scanned = lines_table.scan_lines(spark, str(tmp_path / "big.txt"))
+        assert spark.read.text(str(tmp_path / "big.txt")).rdd.getNumPartitions() > 4
+        rows = sorted((r["line_no"], r["value"]) for r in scanned.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert rows == [(i + 1, t) for i, t in enumerate(texts)]
