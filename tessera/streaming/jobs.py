@@ -189,10 +189,10 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
     return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-def _located_requests(requests: DataFrame) -> DataFrame:
+def _located_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     coords = F.struct(read_request_number(F.col("latitude")).alias("lat"),
                       read_request_number(F.col("longitude")).alias("lng"))
-    parsed = requests.select("request_id", "viewport_id", "requested_at", F.inline(F.array(coords)))
+    parsed = requests.select("request_id", "viewport_id", "requested_at", *keep, F.inline(F.array(coords)))
     return parsed.withColumns(lookup.locate(F.col("lat"), F.col("lng"))) \
         .withColumn("day", utc_day(F.col("requested_at")))
 
@@ -216,6 +216,26 @@ def read_lookups(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select(*lookup.LOOKUP_COLUMNS)
 
 
+def quarantine_requests(requests: DataFrame, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Quarantine arriving requests whose coordinate cannot be read or lies off the globe.
+
+    Each such request is stored once with its reason, in batch and
+    request-day folders (read them with :func:`read_quarantine`).
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        located = _located_requests(batch, keep=("latitude", "longitude"))
+        rows = drop_copies(lookup.invalid_requests(located).withColumn("day", utc_day(F.col("requested_at"))))
+        append_unseen(batch.sparkSession, rows, out, ["request_id"], "day", batch_id)
+    return _start(requests, handle, checkpoint, trigger=trigger)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined requests written by :func:`quarantine_requests`."""
+    return spark.read.parquet(out).select(
+        "request_id", "viewport_id", "requested_at", "latitude", "longitude", "reason")
+
+
 HOURLY_SCHEMA = "tile_lat INT, tile_lng INT, hour TIMESTAMP, n_requests BIGINT, day DATE"
 
 

@@ -112,3 +112,14 @@ def test_pan_stream_corrects_late_moves(spark):
     result = jobs.read_pans(spark, f"{work}/pans")
     assert_same_rows(result, folder, sql.PAN_REQUESTS)
     assert spark_rows(result)
+
+
+def test_request_quarantine_stream(spark):
+    folder = tables_dir("odd")
+    work = scratch()
+    drop_files(map_requests(spark, folder), f"{work}/landing", "requested_at", 3, 0, 3)
+    stream = jobs.file_stream(spark, f"{work}/landing/*", jobs.REQUESTS_SCHEMA)
+    run(jobs.quarantine_requests(stream, f"{work}/quarantine", f"{work}/ck"))
+    forget_last_commit(f"{work}/ck")
+    run(jobs.quarantine_requests(stream, f"{work}/quarantine", f"{work}/ck"))
+    assert_same_rows(jobs.read_quarantine(spark, f"{work}/quarantine"), folder, sql.INVALID_REQUESTS)
