@@ -65,7 +65,11 @@ def trim_space(text: Column) -> Column:
 
 def read_request_number(text: Column) -> Column:
     """Read a request coordinate; NULL, empty, 'undefined', 'NaN' or other text give NULL."""
-    trimmed = trim_space(text)
+    return read_trimmed_request_number(trim_space(text))
+
+
+def read_trimmed_request_number(trimmed: Column) -> Column:
+    """Read an already trimmed request coordinate (see :func:`read_request_number`)."""
     return F.when(trimmed.rlike(REQUEST_DECIMAL), trimmed.cast("double"))
 
 

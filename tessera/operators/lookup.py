@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import on_globe, snap_pixel, tile_key, tile_origin
-from tessera.functions.numbers import read_request_number
+from tessera.functions.numbers import read_trimmed_request_number, trim_space
 from tessera.functions.time import utc_day
 from tessera.operators.tiles import rank_top
 from tessera.operators.copies import drop_copies
@@ -47,9 +47,12 @@ def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """
     # The coordinates come out of a generator so that later predicates on the
     # tile keys cannot be inlined down to the text and re-run its parsing.
-    coords = F.struct(read_request_number(F.col("latitude")).alias("lat"),
-                      read_request_number(F.col("longitude")).alias("lng"))
-    parsed = requests.select("request_id", "viewport_id", *keep, F.inline(F.array(coords)))
+    texts = requests.select("request_id", "viewport_id", *keep,
+                            trim_space(F.col("latitude")).alias("_lat_text"),
+                            trim_space(F.col("longitude")).alias("_lng_text"))
+    coords = F.struct(read_trimmed_request_number(F.col("_lat_text")).alias("lat"),
+                      read_trimmed_request_number(F.col("_lng_text")).alias("lng"))
+    parsed = texts.select("request_id", "viewport_id", *keep, F.inline(F.array(coords)))
     located = parsed.withColumns(locate(F.col("lat"), F.col("lng")))
     # Repeated log rows are exact copies.
     return drop_copies(located)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.grid import truncating_div, whole_degrees
-from tessera.functions.numbers import read_request_number
+from tessera.functions.numbers import read_trimmed_request_number, trim_space
 from tessera.functions.time import utc_day, utc_hour
 from tessera.operators import cleaning, lookup, samples, tiles, viewport
 from tessera.operators.copies import drop_copies
@@ -190,9 +190,12 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
 
 
 def _located_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    coords = F.struct(read_request_number(F.col("latitude")).alias("lat"),
-                      read_request_number(F.col("longitude")).alias("lng"))
-    parsed = requests.select("request_id", "viewport_id", "requested_at", *keep, F.inline(F.array(coords)))
+    texts = requests.select("request_id", "viewport_id", "requested_at", *keep,
+                            trim_space(F.col("latitude")).alias("_lat_text"),
+                            trim_space(F.col("longitude")).alias("_lng_text"))
+    coords = F.struct(read_trimmed_request_number(F.col("_lat_text")).alias("lat"),
+                      read_trimmed_request_number(F.col("_lng_text")).alias("lng"))
+    parsed = texts.select("request_id", "viewport_id", "requested_at", *keep, F.inline(F.array(coords)))
     return parsed.withColumns(lookup.locate(F.col("lat"), F.col("lng"))) \
         .withColumn("day", utc_day(F.col("requested_at")))
 
