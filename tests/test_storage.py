@@ -140,3 +140,19 @@ def test_scan_lines_numbers_lines_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert rows == [(i + 1, t) for i, t in enumerate(texts)]
+
+
+def test_single_tile_read_sees_the_newest_version(spark):
+    folder = tables_dir("sf0.001")
+    path = fresh_path("tiles")
+    storage.incremental_tile_update(spark, folder, dest=path)
+    full = tiling.tiles_of(spark, folder).where(
+        (F.col("tile_lat") == 432750) & (F.col("tile_lng") == -12000)).collect()
+    one = tile_table.read_tile(spark, path, 432750, -12000).collect()
+    assert [tuple(r) for r in one] == [tuple(r) for r in full]
+    # A made-up cell raising one elevation of the tile: the partial version wins for that block.
+    raised = spark.createDataFrame([(432750, -12000, 0, 0, 8999)],
+                                   "tile_lat INT, tile_lng INT, off_lat INT, off_lng INT, elev INT")
+    tile_table.update_tiles(spark, path, raised)
+    cells = tile_table.read_tile(spark, path, 432750, -12000).first()["cells"]
+    assert (0, 0, 8999) in [tuple(c) for c in cells]
