@@ -100,3 +100,11 @@ def test_lookup_every_valid_point_finds_its_own_tile(spark):
     assert found.where(~F.col("found")).count() == 0
     assert found.count() == points.count() > 0
     assert map_requests(spark, folder).count() > 0
+
+
+def test_approx_profile_on_odd_rows(spark):
+    folder = tables_dir("odd")
+    exact = profiling.profile_dataset(spark, folder).first()
+    approx = profiling.approx_profile(spark, folder).first()
+    assert tuple(approx)[:6] == tuple(exact)[:6]
+    assert abs(approx["n_records_est"] - exact["n_records"]) <= max(0.02 * exact["n_records"], 0)
