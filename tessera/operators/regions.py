@@ -68,19 +68,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node with an edge to the least node of its component: (node, label)."""
-    spark = edges.sparkSession
-    shared_folder(spark)
+    shared_folder(edges.sparkSession)
+
+    def fingerprint(rows: DataFrame) -> tuple:
+        return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, after = None, fingerprint(current)
+    while before != after:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, after = after, fingerprint(current)
     # After convergence every component is a star around its least node.
     return current.select(F.col("u").alias("node"), F.col("v").alias("label")) \
         .union(current.select(F.col("v").alias("node"), F.col("v").alias("label"))) \
