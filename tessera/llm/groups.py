@@ -29,35 +29,40 @@ def in_blocks(rows: DataFrame, size: int) -> DataFrame:
     """Repeat (grp, member, ...) rows for every pair of blocks (``a``, ``b``) that ``block``, their own, is part of."""
     large = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size) \
         .select("grp", F.ceil(F.col("n") / size).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("member"), F.coalesce("blocks", F.lit(1))).cast("int")
+    own = F.pmod(F.xxhash64("grp", "member"), F.coalesce("blocks", F.lit(1))).cast("int")
     return rows.join(large, "grp", "left").withColumn("block", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))) \
         .withColumn("a", F.least("block", "other")).withColumn("b", F.greatest("block", "other")) \
         .drop("blocks", "other")
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Cut rows sorted by integer ``keys`` between groups: batches of whole groups, and where each group starts and ends."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        whole = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        values = np.column_stack([whole.column(k).to_numpy().astype(np.int64) for k in keys])
+        cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        last = int(cuts[-1]) if len(cuts) else 0
+        if last:
+            yield whole.slice(0, last), [0, *cuts.tolist()]
+        rest = whole.slice(last)
+    if rest is not None:
+        yield rest, [0, rest.num_rows]
+
+
 def per_unit(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
-    """Run ``work`` on the rows of every (grp, a, b); it gives tuples of ``schema``, all numbers."""
+    """Run ``work`` on the rows of every (grp, a, b) with several; it gives tuples of ``schema``, all long."""
+    names = [part.split()[0] for part in schema.split(",")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            whole = table.to_batches()[0] if table.num_rows else batch
-            keys = np.column_stack([whole.column(k).to_numpy().astype(np.int64) for k in ("grp", "a", "b")])
-            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            last = int(cuts[-1]) if len(cuts) else 0
-            if last:
-                yield units(whole, np.concatenate([[0], cuts]))
-            rest = whole.slice(last)
-        if rest is not None and rest.num_rows:
-            yield units(rest, np.array([0, rest.num_rows]))
-
-    def units(batch: pa.RecordBatch, cuts: np.ndarray) -> pa.RecordBatch:
-        found = [row for lo, hi in zip(cuts.tolist(), cuts[1:].tolist()) if hi - lo > 1 for row in work(batch.slice(lo, hi - lo))]
-        columns = np.array(found, np.int64).reshape(-1, len(names)).T
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+        for batch, cuts in whole_groups(batches, ("grp", "a", "b")):
+            found = [row for lo, hi in zip(cuts, cuts[1:]) if hi - lo > 1 for row in work(batch.slice(lo, hi - lo))]
+            columns = np.array(found, np.int64).reshape(-1, len(names)).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    names = [part.split()[0] for part in schema.split(",")]
     return rows.repartition("grp", "a", "b").sortWithinPartitions("grp", "a", "b").mapInArrow(run, schema)
 
 
