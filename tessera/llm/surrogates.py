@@ -38,7 +38,7 @@ PATTERN = (
     r"|(?P<card>(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\w-]))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
     r"|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w))"
-    rf"|\b(?P<form>{_FORMS})\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME})?)")
+    rf"|(?<![A-Za-zÀ-ÿЀ-ӿ])(?P<form>{_FORMS})\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME})?)")
 # What every entity contains, for Spark to set other texts aside cheaply.
 MAY_HOLD = rf"@|\d[\d .()-]{{5,}}\d|({_FORMS})"
 

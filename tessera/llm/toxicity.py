@@ -54,7 +54,7 @@ NEGATED = (_NEGATED_WORDS + 1, {(s, x): max(s - 1, 0) for s in range(_NEGATED_WO
 N_CONTEXTS = 8
 # Log-odds that a text starts with and that matched clauses add, before any labels: by type, then context
 # (bit 0 aimed, bit 1 reported, bit 2 negated).
-PRIOR = np.array([-3.0] + [4.0, 5.0, 2.5, 3.0, 2.0, 2.5, 1.5, 2.0] + [0.5, 5.0, 0.0, 2.0, 0.0, 1.5, 0.0, 1.0])
+PRIOR = np.array([-3.0] + [5.0, 6.0, 2.5, 3.0, 2.0, 2.5, 1.5, 2.0] + [0.5, 5.0, 0.0, 2.0, 0.0, 1.5, 0.0, 1.0])
 
 
 def compose(*machines: tuple[int, dict]) -> tuple[list[list[int]], list[int]]:
