@@ -29,7 +29,7 @@ NOT_NUMERIC_CHARS = r"[^0-9.\-]"
 PLAIN_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # A request coordinate: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
-REQUEST_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+REQUEST_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Leading integer of a stored value: white space, optional sign, digits.
 INT_PREFIX = r"^\s*([+-]?[0-9]+)"
 # Surrounding white space of a request parameter.
@@ -70,7 +70,7 @@ def read_request_number(text: Column) -> Column:
 
 def read_trimmed_request_number(trimmed: Column) -> Column:
     """Read an already trimmed request coordinate (see :func:`read_request_number`)."""
-    return F.when(trimmed.rlike(REQUEST_DECIMAL), trimmed.cast("double"))
+    return F.when(trimmed.rlike(REQUEST_DECIMAL), trimmed.try_cast("double"))
 
 
 def read_int_prefix(text: Column) -> Column:

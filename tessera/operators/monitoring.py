@@ -28,6 +28,17 @@ def lines_by_arrival_day(tagged_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_sources"))
 
 
+def source_quality_trend(tagged_lines: DataFrame) -> DataFrame:
+    """Per source and UTC arrival day: lines, rejected lines and their share, to spot a degrading exporter.
+
+    ``tagged_lines`` is that of :func:`lines_by_arrival_day`.
+    """
+    per_line = tagged_lines.select("line_id", "source", utc_day(F.col("arrived_at")).alias("day"), "valid").distinct()
+    counts = per_line.groupBy("source", "day").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(~F.col("valid"), 1)).alias("n_rejected"))
+    return counts.withColumn("reject_share", F.col("n_rejected") / F.col("n_lines"))
+
+
 def redelivered_lines(lines: DataFrame) -> DataFrame:
     """File lines delivered under more than one line_id, with how many texts the copies hold.
 

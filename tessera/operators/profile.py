@@ -83,39 +83,21 @@ def profile_by_source(samples: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-count sketch: a 2% error bound
-# is then more than five standard deviations away.
-APPROX_RSD = 0.004
-# Below this estimate the count is recomputed exactly (small sets must be exact).
-EXACT_BELOW = 2000
+# Size of the distinct-count sketch, as a power of two: exact up to tens of thousands of samples, then within
+# about one percent.
+SKETCH_SIZE = 16
 
 
 def approx_profile(samples: DataFrame) -> DataFrame:
-    """Exact bounds with an estimated distinct sample count, in one pass without a shuffle.
-
-    The bounds are plain minima and maxima (exact without de-duplication);
-    the count comes from a HyperLogLog++ sketch over (pixel, elevation). When
-    the estimate is small the exact count is computed instead, which is cheap
-    exactly then, because few distinct samples mean a tiny shuffle.
-    """
+    """Exact bounds with an estimated distinct sample count, in one aggregate without a de-duplicating shuffle."""
     elev = truncate_metres(F.col("elevation"))
-    sample_hash = F.xxhash64(F.col("lat_px"), F.col("lng_px"), F.col("elevation"))
-    row = samples.agg(
-        *[a.alias(n) for a, n in zip(_bounds(F.col("lat_px"), F.col("lng_px"), elev), BOUND_COLUMNS)],
-        F.approx_count_distinct(sample_hash, APPROX_RSD).alias("n_est"),
-    ).first()
-    if row["n_est"] < EXACT_BELOW:
-        return profile(samples).withColumnRenamed("n_records", "n_records_est")
-    # One row, already computed: hand it back without running the scan again.
-    def degrees(px):
-        return None if px is None else int(px / 10000)
-    values = (degrees(row["lat_min"]), degrees(row["lat_max"]), degrees(row["lng_min"]),
-              degrees(row["lng_max"]), row["elev_min"], row["elev_max"], int(row["n_est"]))
-    return samples.sparkSession.createDataFrame([values], APPROX_PROFILE_SCHEMA)
-
-
-APPROX_PROFILE_SCHEMA = (
-    "lat_min INT, lat_max INT, lng_min INT, lng_max INT, elev_min INT, elev_max INT, n_records_est BIGINT")
+    bounds = _bounds(F.col("lat_px"), F.col("lng_px"), elev)
+    sketch = f"theta_sketch_agg(xxhash64(lat_px, lng_px, elevation), {SKETCH_SIZE})"
+    row = samples.agg(*[a.alias(n) for a, n in zip(bounds, BOUND_COLUMNS)],
+                      F.expr(f"theta_sketch_estimate({sketch})").alias("n_records_est"))
+    return row.select(
+        *[whole_degrees(F.col(c)).alias(c) for c in ("lat_min", "lat_max", "lng_min", "lng_max")],
+        "elev_min", "elev_max", F.coalesce("n_records_est", F.lit(0)).cast("bigint").alias("n_records_est"))
 
 
 def profile_lines(lines: DataFrame) -> DataFrame:

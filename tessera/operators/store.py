@@ -26,20 +26,26 @@ from tessera.functions.numbers import read_int_prefix
 
 # A decimal number in a row key: optional '-', digits, optional fraction.
 KEY_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
-KEY_PATTERN = rf"^{KEY_NUMBER},{KEY_NUMBER}$"
+KEY_PATTERN = rf"^{KEY_NUMBER},{KEY_NUMBER}\z"
 # A qualifier: two plain decimals of at most three digits without leading zeros.
-QUALIFIER_PATTERN = r"^(0|[1-9][0-9]{0,2}),(0|[1-9][0-9]{0,2})$"
+QUALIFIER_PATTERN = r"^(0|[1-9][0-9]{0,2}),(0|[1-9][0-9]{0,2})\z"
+
+# Degrees beyond this are no place on any map, and their pixels would not fit an integer.
+KEY_LIMIT = 100_000
 
 STORED_CELL_COLUMNS = ["tile_key", "tile_lat", "tile_lng", "off_lat", "off_lng", "elev"]
 
 
 def key_origin(tile_key: Column) -> tuple[Column, Column]:
-    """The (lat, lng) pixel origins a row key names, NULL when it is not two decimals."""
+    """The (lat, lng) pixel origins a row key names, NULL when it is not two decimals of sensible size."""
     parts = F.split(tile_key, ",", -1)
     well_formed = tile_key.rlike(KEY_PATTERN)
-    lat = F.when(well_formed, snap_pixel(F.get(parts, 0).cast("double")))
-    lng = F.when(well_formed, snap_pixel(F.get(parts, 1).cast("double")))
-    return lat, lng
+
+    def origin(part: int) -> Column:
+        degrees = F.get(parts, part).try_cast("double")
+        return F.when(well_formed & (F.abs(degrees) <= KEY_LIMIT), snap_pixel(degrees))
+
+    return origin(0), origin(1)
 
 
 def with_key_origin(store: DataFrame) -> DataFrame:
@@ -131,18 +137,23 @@ def tile_store_diff(fresh_cells: DataFrame, stored_cells: DataFrame) -> DataFram
     """Tile-by-tile comparison of freshly built cells with stored cells.
 
     A full outer join on the whole cell key (so a hot tile is spread over
-    many reducers), then a map-side-combined count per tile.
+    many reducers), then a map-side-combined count per tile. Where several
+    store keys name one origin, a position counts once per key on the stored
+    side, and differs unless all its stored values equal the fresh one.
     """
     keys = ["tile_lat", "tile_lng", "off_lat", "off_lng"]
     fresh = fresh_cells.select(*keys, F.col("elev").alias("fresh_elev"), F.lit(True).alias("in_fresh"))
-    stored = stored_cells.select(*keys, F.col("elev").alias("stored_elev"), F.lit(True).alias("in_stored"))
+    stored = stored_cells.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_here"), F.count("elev").alias("n_read"),
+        F.min("elev").alias("lowest"), F.max("elev").alias("highest"))
     both = fresh.join(stored, keys, "full_outer")
     in_fresh = F.coalesce(F.col("in_fresh"), F.lit(False))
-    in_stored = F.coalesce(F.col("in_stored"), F.lit(False))
-    differs = ~in_fresh | ~in_stored | ~F.col("fresh_elev").eqNullSafe(F.col("stored_elev"))
+    same = in_fresh & (F.col("n_read") == F.col("n_here")) \
+        & (F.col("lowest") == F.col("fresh_elev")) & (F.col("highest") == F.col("fresh_elev"))
+    differs = ~F.coalesce(same, F.lit(False))
     per_tile = both.groupBy("tile_lat", "tile_lng").agg(
         F.sum(in_fresh.cast("int")).cast("bigint").alias("n_fresh"),
-        F.sum(in_stored.cast("int")).cast("bigint").alias("n_stored"),
+        F.coalesce(F.sum("n_here"), F.lit(0)).cast("bigint").alias("n_stored"),
         F.sum(differs.cast("int")).cast("bigint").alias("n_differ"))
     status = (F.when(F.col("n_stored") == 0, "added")
               .when(F.col("n_fresh") == 0, "removed")

@@ -108,6 +108,14 @@ def lines_by_arrival_day(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.lines_by_arrival_day(monitoring.valid_flag(parsed))
 
 
+def source_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of rejected lines per source and UTC arrival day."""
+    parsed = cleaning.with_point_fields(
+        dem_lines(spark, tables).select("line_id", "source", "arrived_at", "value"),
+        keep=["line_id", "source", "arrived_at"])
+    return monitoring.source_quality_trend(monitoring.valid_flag(parsed))
+
+
 def redelivered_lines(spark: SparkSession, tables: str) -> DataFrame:
     """File lines delivered more than once under different line_ids."""
     return monitoring.redelivered_lines(dem_lines(spark, tables))
