@@ -9,6 +9,7 @@ setting from the running session and hands out a fresh sub-folder per job.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -47,6 +48,9 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local["):
+        # One machine runs everything, so its own temporary folder is shared by all tasks.
+        folder = tempfile.mkdtemp(prefix="tessera-")
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

@@ -77,7 +77,7 @@ def ingest_lines(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     batch = incoming.select(*LINE_COLUMNS).distinct() \
         .withColumn("arrival_day", utc_day(F.col("arrived_at")))
     if path_exists(spark, path):
-        days = batch.select("arrival_day").distinct()
+        days = F.broadcast(batch.select("arrival_day").distinct())
         existing = _lines_table(spark, path).join(days, "arrival_day", "left_semi").select("line_id")
         fresh = batch.join(existing, "line_id", "left_anti")
     else:

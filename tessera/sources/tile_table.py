@@ -28,8 +28,6 @@ TILE_SCHEMA = ("tile_lat INT, tile_lng INT, tile_key STRING, n_cells INT, "
 TILE_TABLE_SCHEMA = TILE_SCHEMA + ", lat_band INT, lng_band INT"
 # Pixels per block edge: one degree.
 BLOCK_PIXELS = 10000
-# Partial versions kept before an update folds the table into a new full version.
-MAX_PARTIAL_VERSIONS = 64
 
 
 def with_blocks(tiles: DataFrame) -> DataFrame:
@@ -96,21 +94,23 @@ def update_tiles(spark: SparkSession, path: str, new_cells: DataFrame) -> None:
     Blocks without new cells are not read or written. Each reached block is
     written whole into a new partial version: its untouched tiles copied
     unchanged, touched tiles merged, new tiles added. Merging by maximum
-    makes a rerun with the same cells change nothing. After many partial
-    versions the table is folded into one full version, so reads never list
-    an unbounded number of versions.
+    makes a rerun with the same cells change nothing. :func:`compact_tiles`
+    folds many partial versions into one.
     """
     if not versions.table_exists(spark, path):
         write_tiles(pack_tiles(new_cells.select(*CELL_KEYS, "elev")), path)
         return
     cells = with_blocks(new_cells.select(*CELL_KEYS, "elev"))
-    blocks = cells.select(*BLOCK_COLUMNS).distinct()
-    # Joining on the partition columns lets dynamic partition pruning skip unreached blocks.
+    # There are at most 65,341 blocks, so their keys go to every task and unreached blocks are never read.
+    blocks = F.broadcast(cells.select(*BLOCK_COLUMNS).distinct())
     old_tiles = _table(spark, path).join(blocks, BLOCK_COLUMNS, "left_semi").select(*TILE_COLUMNS)
     touched = cells.select("tile_lat", "tile_lng").distinct()
     untouched = old_tiles.join(touched, ["tile_lat", "tile_lng"], "left_anti")
     merged = merge_cells(old_tiles.join(touched, ["tile_lat", "tile_lng"], "left_semi"),
                          cells.drop(*BLOCK_COLUMNS))
     versions.write_version(_layout(untouched.unionByName(merged)), path, BLOCK_COLUMNS, full=False)
-    if versions.partial_versions(spark, path) > MAX_PARTIAL_VERSIONS:
-        write_tiles(read_tiles(spark, path), path)
+
+
+def compact_tiles(spark: SparkSession, path: str) -> None:
+    """Fold the partial versions of many updates into one full version, so that reads list fewer folders."""
+    write_tiles(read_tiles(spark, path), path)

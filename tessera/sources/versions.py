@@ -122,19 +122,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path) and any(done for _, done, _ in versions(spark, path))
 
 
-def partial_versions(spark: SparkSession, path: str) -> int:
-    """Complete partial versions written after the newest full version."""
-    complete = [(v, full) for v, done, full in versions(spark, path) if done]
-    base = max((v for v, full in complete if full), default=0)
-    return sum(1 for v, full in complete if v > base and not full)
-
-
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``table/batch=<id>``, once.
 
     A batch folder that is already complete is left as it is (a replayed
-    batch carries the same rows); a folder left by a failed attempt holds no
-    committed data files, so the rows are added to it.
+    batch carries the same rows). A folder left by a failed attempt may hold
+    some committed files, so ``df`` must lack the rows already in it.
     """
     spark = df.sparkSession
     folder = f"{table}/batch={batch_id}"

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tessera.functions.grid import truncating_div, whole_degrees
 from tessera.functions.numbers import read_trimmed_request_number, trim_space
@@ -73,20 +74,22 @@ def append_unseen(spark: SparkSession, rows: DataFrame, table: str, ids: list[st
     Repeated rows are exact copies, so a copy lies in the same ``part``
     (day, block or bucket) as its original: only the reached partitions of
     earlier batches are read. The batch's rows go to their own
-    ``batch=<id>`` folder, written once, so a replayed batch adds nothing.
+    ``batch=<id>`` folder, written once, so a replayed batch adds nothing;
+    what a failed attempt left in that folder counts as stored.
     """
     reached = rows.select(part).distinct()
     fresh = rows
     if path_exists(spark, table):
-        earlier = spark.read.parquet(table).where(F.col("batch") != batch_id) \
-            .join(reached, part, "left_semi").select(*ids)
+        earlier = _reached(spark, table, reached, part, rows.schema).select(*ids)
         fresh = rows.join(earlier, ids, "left_anti")
     versions.write_batch(fresh, table, batch_id, [part])
     return reached
 
 
-def _reached(spark: SparkSession, table: str, reached: DataFrame, part: str) -> DataFrame:
-    return spark.read.parquet(table).join(reached, part, "left_semi").drop("batch")
+def _reached(spark: SparkSession, table: str, reached: DataFrame, part: str, schema: StructType) -> DataFrame:
+    # The schema is given because a table whose batches had no rows yet holds no file to take it from. The keys of
+    # the parts reached go to every task, so other parts are never read.
+    return spark.read.schema(schema).parquet(table).join(F.broadcast(reached), part, "left_semi").select(*schema.names)
 
 
 SAMPLE_KEYS = ["lat_px", "lng_px", "elevation"]
@@ -115,7 +118,7 @@ def profile(lines: DataFrame, out: str, checkpoint: str, store: str, trigger: di
         new = snapped.select(*SAMPLE_KEYS).distinct().withColumn("block", block)
         reached = append_unseen(spark, new, samples_path, SAMPLE_KEYS, "block", batch_id)
         elev = F.col("elevation").cast("int")
-        stats = _reached(spark, samples_path, reached, "block").groupBy("block").agg(
+        stats = _reached(spark, samples_path, reached, "block", new.schema).groupBy("block").agg(
             F.min("lat_px").alias("lat_min"), F.max("lat_px").alias("lat_max"),
             F.min("lng_px").alias("lng_min"), F.max("lng_px").alias("lng_max"),
             F.min(elev).alias("elev_min"), F.max(elev).alias("elev_max"),
@@ -175,7 +178,7 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
                                              ["line_id", "source", "arrived_at"])
         rows = tagged.select("line_id", "source", "reason", utc_day(F.col("arrived_at")).alias("day")).distinct()
         reached = append_unseen(spark, rows, seen, ["line_id"], "day", batch_id)
-        counts = _reached(spark, seen, reached, "day").groupBy("source", "day").agg(
+        counts = _reached(spark, seen, reached, "day", rows.schema).groupBy("source", "day").agg(
             F.count(F.lit(1)).alias("n_lines"),
             count_if(reason.isNull()).alias("n_valid"),
             count_if(reason == "null_line").alias("n_null_line"),
@@ -200,6 +203,10 @@ def _located_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         .withColumn("day", utc_day(F.col("requested_at")))
 
 
+LOOKUP_SCHEMA = ("request_id BIGINT, viewport_id BIGINT, lat DOUBLE, lng DOUBLE, lat_px INT, lng_px INT, "
+                 "tile_lat INT, tile_lng INT, found BOOLEAN")
+
+
 def lookup_requests(requests: DataFrame, stored_keys: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Resolve each arriving request against the (static) store; a repeated request adds nothing.
@@ -216,7 +223,11 @@ def lookup_requests(requests: DataFrame, stored_keys: DataFrame, out: str, check
 
 def read_lookups(spark: SparkSession, out: str) -> DataFrame:
     """The resolved requests written by :func:`lookup_requests`."""
-    return spark.read.parquet(out).select(*lookup.LOOKUP_COLUMNS)
+    return spark.read.schema(LOOKUP_SCHEMA).parquet(out).select(*lookup.LOOKUP_COLUMNS)
+
+
+QUARANTINE_SCHEMA = ("request_id BIGINT, viewport_id BIGINT, requested_at TIMESTAMP, latitude STRING, "
+                     "longitude STRING, reason STRING")
 
 
 def quarantine_requests(requests: DataFrame, out: str, checkpoint: str,
@@ -235,8 +246,7 @@ def quarantine_requests(requests: DataFrame, out: str, checkpoint: str,
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The quarantined requests written by :func:`quarantine_requests`."""
-    return spark.read.parquet(out).select(
-        "request_id", "viewport_id", "requested_at", "latitude", "longitude", "reason")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out).drop("batch", "day")
 
 
 HOURLY_SCHEMA = "tile_lat INT, tile_lng INT, hour TIMESTAMP, n_requests BIGINT, day DATE"
@@ -258,7 +268,7 @@ def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, sto
         rows = located.select("request_id", "tile_lat", "tile_lng",
                               utc_hour(F.col("requested_at")).alias("hour"), "day").distinct()
         reached = append_unseen(spark, rows, seen, ["request_id"], "day", batch_id)
-        counts = _reached(spark, seen, reached, "day").groupBy("tile_lat", "tile_lng", "hour", "day").agg(
+        counts = _reached(spark, seen, reached, "day", rows.schema).groupBy("tile_lat", "tile_lng", "hour", "day").agg(
             F.count(F.lit(1)).alias("n_requests"))
         upsert_partitions(spark, out, counts.select("tile_lat", "tile_lng", "hour", "n_requests", "day"),
                           ["tile_lat", "tile_lng", "hour"], ["day"])
@@ -293,7 +303,7 @@ def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str
         spark = batch.sparkSession
         cleaned = viewport.clean_moves(batch).withColumn("bucket", bucket)
         reached = append_unseen(spark, cleaned, move_log, ["move_id"], "bucket", batch_id)
-        log = _reached(spark, move_log, reached, "bucket")
+        log = _reached(spark, move_log, reached, "bucket", cleaned.schema)
         slots = viewport.pan_requests(viewports, log.drop("bucket")).withColumn("bucket", bucket)
         upsert_partitions(spark, out, slots, ["move_id", "slot_row", "slot_col"], ["bucket"])
     return _start(moves, handle, checkpoint, trigger=trigger)
