@@ -41,7 +41,8 @@ class ChunkEncoder:
         return [array("I", e.ids).tobytes() for e in encoded]
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        heads, tails = [], []
+        heads, tails, missing = [], [], set()
+        known = self.known.get
         for text in texts:
             text = text or ""
             if self.blank and _RUN_OF_BLANKS.search(text):
@@ -50,19 +51,24 @@ class ChunkEncoder:
             else:
                 first, *rest = text.split(" ")
             heads.append(first)
-            tails.append(rest)
-        distinct: set[str] = set()
-        for rest in tails:
-            distinct.update(rest)
-        missing = distinct.difference(self.known)
-        if len(self.known) + len(missing) > KEPT_CHUNKS:
-            self.known, missing = {}, distinct
-        missing = list(missing)
-        for i in range(0, len(missing), 20_000):
-            part = missing[i:i + 20_000]
+            found = list(map(known, rest))
+            if None in found:
+                missing.update(chunk for chunk, ids in zip(rest, found) if ids is None)
+                tails.append(rest)
+            else:
+                tails.append(b"".join(found))
+        new = list(missing)
+        for i in range(0, len(new), 20_000):
+            part = new[i:i + 20_000]
             self.known.update(zip(part, self._ids([self.blank + chunk for chunk in part])))
         known = self.known.__getitem__
-        return [head + b"".join(map(known, rest)) for head, rest in zip(self._ids(heads), tails)]
+        out = [head + (rest if isinstance(rest, bytes) else b"".join(map(known, rest)))
+               for head, rest in zip(self._ids(heads), tails)]
+        if len(self.known) > KEPT_CHUNKS:
+            # Chunks of these texts stay known; among them are the frequent ones.
+            recent = {chunk for rest in tails if not isinstance(rest, bytes) for chunk in rest}
+            self.known = {chunk: self.known[chunk] for chunk in recent}
+        return out
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
