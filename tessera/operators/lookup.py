@@ -71,20 +71,19 @@ def lookup_tiles(requests: DataFrame, stored_keys: DataFrame, keep: tuple[str, .
     return located.select(*LOOKUP_COLUMNS, *keep)
 
 
-def requests_per_tile(lookups: DataFrame) -> DataFrame:
+def requests_per_tile(parsed: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Requests and distinct sessions per requested tile, and whether it is stored.
 
     The distinct-session count is a two-level aggregation (tile and session,
     then tile), both combined on the map side, so a hot tile never lands
-    whole in one task.
+    whole in one task. Only the counted tiles are looked up in the store.
     """
-    keyed = lookups.where(F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull())
-    per_session = keyed.groupBy("tile_lat", "tile_lng", "viewport_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col("found").cast("int")).alias("found"))
-    return per_session.groupBy("tile_lat", "tile_lng").agg(
+    keyed = parsed.where(F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull())
+    per_session = keyed.groupBy("tile_lat", "tile_lng", "viewport_id").agg(F.count(F.lit(1)).alias("n"))
+    per_tile = per_session.groupBy("tile_lat", "tile_lng").agg(
         F.sum("n").cast("bigint").alias("n_requests"),
-        F.count("viewport_id").alias("n_viewports"),
-        (F.max("found") == 1).alias("found"))
+        F.count("viewport_id").alias("n_viewports"))
+    return mark_found(per_tile, stored_keys)
 
 
 def top_requested_tiles(per_tile: DataFrame, k: int = 100) -> DataFrame:

@@ -82,16 +82,11 @@ def source_overlap(source_samples: DataFrame) -> DataFrame:
         "entries", lambda e: F.struct(e["source"].alias("source"),
                                       F.array_position(levels, e["elev"]).alias("level")))
     shapes = per_pixel.select(signature.alias("sig")).groupBy("sig").agg(F.count(F.lit(1)).alias("n_pixels"))
-    n = F.size("sig")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.transform(
-            F.filter(F.sequence(F.lit(1), n), lambda j: j > i),
-            lambda j: F.struct(
-                F.element_at("sig", i)["source"].alias("source_a"),
-                F.element_at("sig", j)["source"].alias("source_b"),
-                (F.element_at("sig", i)["level"] != F.element_at("sig", j)["level"]).alias("differ")))))
-    expanded = shapes.select("n_pixels", F.inline(pairs))
+    # One row per first source of a list, then one per pair: no row ever holds all pairs.
+    first = shapes.select("n_pixels", "sig", F.posexplode("sig").alias("at", "a"))
+    pairs = first.select("n_pixels", "a", F.explode(F.slice("sig", F.col("at") + 2, F.size("sig"))).alias("b"))
+    expanded = pairs.select("n_pixels", F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b"),
+                            (F.col("a.level") != F.col("b.level")).alias("differ"))
     return expanded.groupBy("source_a", "source_b").agg(
         F.sum("n_pixels").cast("bigint").alias("n_shared_pixels"),
         F.sum(F.when(F.col("differ"), F.col("n_pixels")).otherwise(0)).cast("bigint").alias("n_disagree"))

@@ -93,10 +93,12 @@ def stored_tile_keys(store: DataFrame) -> DataFrame:
 
     Decided row by row with a short-circuiting ``exists`` over the cells, so
     no cell is exploded or shuffled; only one key pair per store row travels.
+    Keys are made distinct as one combined column: a join on the two origins then
+    deals them anew, which lets adaptive execution split its hot tiles.
     """
     keyed = with_key_origin(store.select("tile_key", "cells")).where(F.col("key_valid"))
     has_cell = F.exists("cells", lambda c: qualifier_offsets(c["qualifier"])[0])
-    return keyed.where(has_cell).select("tile_lat", "tile_lng").distinct()
+    return keyed.where(has_cell).select(F.struct("tile_lat", "tile_lng").alias("origin")).distinct().select("origin.*")
 
 
 def validate_tile_store(store: DataFrame) -> DataFrame:
@@ -170,13 +172,15 @@ def stale_stored_tiles(placed_lines: DataFrame, store: DataFrame) -> DataFrame:
     arrival among lines reaching it, and how many distinct lines arrived after
     it was written; only tiles with at least one such line are listed. Lines
     are counted per tile with map-side combining after a de-duplication on
-    line_id, so a hot tile is never gathered into one task.
+    line_id. The count is keyed by one combined column, not by the join's own,
+    so the join may split a hot tile over several tasks.
     """
     stored = with_key_origin(store.select("tile_key", "written_at")).where(F.col("key_valid")) \
         .select("tile_key", "tile_lat", "tile_lng", "written_at")
     per_line = placed_lines.select("line_id", "tile_lat", "tile_lng", "arrived_at").distinct()
     joined = per_line.join(stored, ["tile_lat", "tile_lng"])
     late = joined.where(F.col("arrived_at") > F.col("written_at"))
-    return late.groupBy("tile_key", "tile_lat", "tile_lng", "written_at").agg(
+    tile = F.struct("tile_key", "tile_lat", "tile_lng", "written_at").alias("tile")
+    return late.select(tile, "arrived_at").groupBy("tile").agg(
         F.max("arrived_at").alias("last_arrived_at"),
-        F.count(F.lit(1)).alias("n_late_lines"))
+        F.count(F.lit(1)).alias("n_late_lines")).select("tile.*", "last_arrived_at", "n_late_lines")

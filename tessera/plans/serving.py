@@ -64,7 +64,7 @@ def lookup_tiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def requests_per_tile(spark: SparkSession, tables: str) -> DataFrame:
     """Requests and sessions per requested tile."""
-    return lookup.requests_per_tile(lookups(spark, tables))
+    return lookup.requests_per_tile(lookup.parse_requests(map_requests(spark, tables)), stored_keys(spark, tables))
 
 
 def top_requested_tiles(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
@@ -132,22 +132,22 @@ def images_for(cells: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def attach_images(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``png`` to rows with tile keys and ``found``: the tile's image, or the background image.
+    """Add ``found`` and ``png`` to rows with tile keys: the stored tile's image, or the background image.
 
-    Each distinct found tile is rendered once and joined back; the image of a
-    miss is one constant. The join back is keyed by tile, and adaptive
-    execution splits the hot tiles (most views show the same few) over
-    several tasks.
+    Each distinct stored tile is rendered once and joined back; the image of a
+    miss is one constant. Every stored tile has an image, so this one join also
+    tells hits from misses. Adaptive execution splits its hot tiles (most views
+    show the same few) over several tasks.
     """
-    images = images_for(cells, rows.where(F.col("found")))
-    joined = rows.join(images, ["tile_lat", "tile_lng"], "left")
-    return joined.withColumn("png", F.when(F.col("found"), F.col("png")).otherwise(
-        F.lit(render.background_png())))
+    joined = rows.join(images_for(cells, rows), ["tile_lat", "tile_lng"], "left")
+    return joined.withColumns({
+        "found": F.col("png").isNotNull(),
+        "png": F.coalesce("png", F.lit(render.background_png()))})
 
 
 def serve_tile_requests(spark: SparkSession, tables: str) -> DataFrame:
     """For each distinct request, the image the tile server should return."""
-    rows = lookup_tiles(spark, tables).select("request_id", "tile_lat", "tile_lng", "found")
+    rows = lookup.parse_requests(map_requests(spark, tables)).select("request_id", "tile_lat", "tile_lng")
     return attach_images(rows, stored_cells(spark, tables)).select(
         "request_id", "tile_lat", "tile_lng", "found", "png")
 

@@ -36,20 +36,19 @@ def session_summary(spark: SparkSession, tables: str) -> DataFrame:
                                     map_requests(spark, tables))
 
 
-def locate_slots(slots: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add tile keys and ``found`` to rows with slot coordinates lat and lng."""
-    located = slots.withColumns(lookup.locate(F.col("lat"), F.col("lng"))).drop("lat_px", "lng_px")
-    return lookup.mark_found(located, keys)
+def locate_slots(slots: DataFrame) -> DataFrame:
+    """Add tile keys to rows with slot coordinates lat and lng."""
+    return slots.withColumns(lookup.locate(F.col("lat"), F.col("lng"))).drop("lat_px", "lng_px")
 
 
 def viewport_slots(spark: SparkSession, tables: str) -> DataFrame:
     """Initial view slots with their tile keys and whether the store holds them."""
-    return locate_slots(viewport_requests(spark, tables), stored_keys(spark, tables))
+    return lookup.mark_found(locate_slots(viewport_requests(spark, tables)), stored_keys(spark, tables))
 
 
 def render_viewports(spark: SparkSession, tables: str) -> DataFrame:
     """The image shown in each slot of each session's initial view."""
-    slots = viewport_slots(spark, tables)
+    slots = locate_slots(viewport_requests(spark, tables))
     return attach_images(slots, stored_cells(spark, tables)).select(
         "viewport_id", "slot_row", "slot_col", "lat", "lng", "tile_lat", "tile_lng", "found", "png")
 
@@ -66,12 +65,12 @@ def viewport_slot_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 def pan_slots(spark: SparkSession, tables: str) -> DataFrame:
     """Exposed pan slots with their tile keys and whether the store holds them."""
-    return locate_slots(pan_requests(spark, tables), stored_keys(spark, tables))
+    return lookup.mark_found(locate_slots(pan_requests(spark, tables)), stored_keys(spark, tables))
 
 
 def pan_and_render(spark: SparkSession, tables: str) -> DataFrame:
     """The images each pan newly exposes at the edge of the view."""
-    slots = pan_slots(spark, tables)
+    slots = locate_slots(pan_requests(spark, tables))
     return attach_images(slots, stored_cells(spark, tables)).select(
         "viewport_id", "move_id", "seq", "slot_row", "slot_col", "lat", "lng",
         "tile_lat", "tile_lng", "found", "png")

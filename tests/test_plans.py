@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from tessera.operators import cleaning, tiles
+from tessera.operators import cleaning, lookup, store, tiles
 from tessera.plans import profiling, serving, tiling
 from tessera.sources.tables import dem_lines
 
@@ -47,3 +47,28 @@ def test_request_parsing_is_not_repeated_by_pushed_filters(spark):
     # One read of each coordinate text, inside the generator that feeds every later filter.
     assert plan.count("regexp_replace(latitude") == 1
     assert plan.count("regexp_replace(longitude") == 1
+
+
+def test_lookups_split_a_hot_tile(spark):
+    # Made-up requests, four fifths of them in one tile; sizes are set so low that this counts as skewed.
+    requests = spark.range(60_000).select(
+        F.col("id").alias("request_id"), F.col("id").alias("viewport_id"),
+        F.when(F.col("id") % 5 > 0, "43.3").otherwise((F.col("id") % 900 / 10).cast("string")).alias("latitude"),
+        F.lit("1.0").alias("longitude"))
+    stored = store.stored_tile_keys(spark.range(900).select(
+        F.concat((F.col("id") / 10).cast("string"), F.lit(",1.0")).alias("tile_key"),
+        F.expr("array(struct('1,1' as qualifier, '5' as value))").alias("cells")))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        found = lookup.lookup_tiles(requests, stored)
+        found.collect()
+        assert "skew=true" in physical(found)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

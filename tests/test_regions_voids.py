@@ -93,3 +93,12 @@ def test_window_sums_match_brute_force():
             assert abs(sums[0][i, j] / weights[0][i, j] - (w * elev[near]).sum() / w.sum()) < 1e-6
         else:
             assert weights[0][i, j] == 0
+
+
+def test_tile_zero_is_filled_on_both_sides(spark):
+    # Made-up pixels around latitude 0: -100 and 100 share a cell, so neither is estimated.
+    placed = spark.createDataFrame([(-100, 400, 10), (60, 400, 20)], "lat_px INT, lng_px INT, elev INT")
+    got = {(r["lat_px"], r["lng_px"]): r for r in voids.fill_voids(placed).collect()}
+    assert got[-101, 400]["elev_est"] == 10 and got[-101, 400]["off_lat"] == 101
+    assert got[61, 401]["elev_est"] == 20
+    assert not {(-100, 400), (100, 400), (60, 400), (-60, 400)} & got.keys()

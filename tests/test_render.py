@@ -108,3 +108,13 @@ def test_densify_and_raster_match_sql_by_tile(spark, scale):
     expected = con.execute(f"""SELECT tile_lat, tile_lng, sum(r * (byte_pos + 1)), sum(g * (byte_pos + 1)),
         sum(b * (byte_pos + 1)), sum(a * (byte_pos + 1)) FROM ({sql.RASTER_LAYOUT}) GROUP BY ALL""").fetchall()
     assert _dense_sums(got) == _dense_sums(expected)
+
+
+def test_served_images_are_those_of_the_requested_tiles(spark, sf0001):
+    images = {(r["tile_lat"], r["tile_lng"]): bytes(r["png"]) for r in serving.tile_images(spark, sf0001).collect()}
+    found = {r["request_id"]: r["found"] for r in serving.lookup_tiles(spark, sf0001).collect()}
+    served = serving.serve_tile_requests(spark, sf0001).collect()
+    assert {r["request_id"]: r["found"] for r in served} == found and len(served) == len(found)
+    for r in served:
+        tile = (r["tile_lat"], r["tile_lng"])
+        assert r["found"] == (tile in images) and bytes(r["png"]) == images.get(tile, render.background_png())
