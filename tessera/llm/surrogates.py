@@ -39,8 +39,9 @@ PATTERN = (
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
     r"|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w))"
     rf"|(?<![A-Za-zÀ-ÿЀ-ӿ])(?P<form>{_FORMS})\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME})?)")
-# What every entity contains, for Spark to set other texts aside cheaply.
-MAY_HOLD = rf"@|\d[\d .()-]{{5,}}\d|({_FORMS})"
+# What every entity contains, for Spark to set other texts aside cheaply: forms are tried at their first letters only.
+_INITIALS = "".join(sorted({form[0] for form in _FORMS.split("|")}))
+MAY_HOLD = rf"@|\d[\d .()-]{{5,}}\d|(?=[{_INITIALS}])(?:{_FORMS})\.?[ ]"
 
 # Syllables that names are made of, by script, and the endings of given names by gender.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo".split(),
