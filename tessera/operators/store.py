@@ -27,8 +27,9 @@ from tessera.functions.numbers import read_int_prefix
 # A decimal number in a row key: optional '-', digits, optional fraction.
 KEY_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
 KEY_PATTERN = rf"^{KEY_NUMBER},{KEY_NUMBER}\z"
-# A qualifier: two plain decimals of at most three digits without leading zeros.
-QUALIFIER_PATTERN = r"^(0|[1-9][0-9]{0,2}),(0|[1-9][0-9]{0,2})\z"
+# An offset 0..249 in plain decimal without leading zeros; a qualifier is two of them.
+OFFSET = r"(2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+QUALIFIER_PATTERN = rf"^{OFFSET},{OFFSET}\z"
 
 # Degrees beyond this are no place on any map, and their pixels would not fit an integer.
 KEY_LIMIT = 100_000
@@ -62,13 +63,9 @@ def with_key_origin(store: DataFrame) -> DataFrame:
 
 
 def qualifier_offsets(qualifier: Column) -> tuple[Column, Column, Column]:
-    """(valid, off_lat, off_lng) of a qualifier."""
-    parts = F.split(qualifier, ",", -1)
-    shaped = F.coalesce(qualifier.rlike(QUALIFIER_PATTERN), F.lit(False))
-    a = F.when(shaped, F.get(parts, 0).cast("int"))
-    b = F.when(shaped, F.get(parts, 1).cast("int"))
-    valid = shaped & (a < TILE_SIZE) & (b < TILE_SIZE)
-    return F.coalesce(valid, F.lit(False)), a, b
+    """(valid, off_lat, off_lng) of a qualifier; the offsets mean something only where it is valid."""
+    valid = F.coalesce(qualifier.rlike(QUALIFIER_PATTERN), F.lit(False))
+    return valid, *(F.substring_index(qualifier, ",", side).try_cast("int") for side in (1, -1))
 
 
 def store_entries(store: DataFrame) -> DataFrame:
@@ -88,6 +85,26 @@ def parse_tile_store(store: DataFrame) -> DataFrame:
     return store_entries(store).where(F.col("qualifier_valid")).select(*STORED_CELL_COLUMNS)
 
 
+def stored_tiles(store: DataFrame) -> DataFrame:
+    """(tile_lat, tile_lng, cells): the readable-as-written cells of each stored tile, possibly none.
+
+    Cells are read inside their row, which stays where it is. Only rows whose
+    origin several rows name are gathered, to join their cells in one row.
+    """
+    def cell(entry: Column) -> Column:
+        valid, a, b = qualifier_offsets(entry["qualifier"])
+        return F.when(valid, F.struct(a.alias("off_lat"), b.alias("off_lng"),
+                                      read_int_prefix(entry["value"]).alias("elev")))
+
+    origin = ["tile_lat", "tile_lng"]
+    keyed = with_key_origin(store.select("tile_key", "cells")).where(F.col("key_valid"))
+    shared = keyed.groupBy(*origin).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*origin)
+    tiles = keyed.select(*origin, F.filter(F.transform("cells", cell), lambda c: c.isNotNull()).alias("cells"))
+    several = tiles.join(shared, origin, "left_semi").groupBy(*origin) \
+        .agg(F.flatten(F.collect_list("cells")).alias("cells"))
+    return tiles.join(shared, origin, "left_anti").unionByName(several)
+
+
 def stored_tile_keys(store: DataFrame) -> DataFrame:
     """Distinct origins of valid stored tiles: a valid key and at least one valid qualifier.
 

@@ -20,6 +20,11 @@ def stored_cells(spark: SparkSession, tables: str) -> DataFrame:
     return store.parse_tile_store(tile_store(spark, tables))
 
 
+def stored_tiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored tile with its cells in one row."""
+    return store.stored_tiles(tile_store(spark, tables))
+
+
 def stored_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct origins of valid stored tiles."""
     return store.stored_tile_keys(tile_store(spark, tables))
@@ -111,7 +116,7 @@ def colour_legend(spark: SparkSession, tables: str) -> DataFrame:
 
 def densify_tiles(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored tile at all 62,500 positions."""
-    return render.densify_tiles(stored_cells(spark, tables))
+    return render.densify_tiles(stored_tiles(spark, tables))
 
 
 def raster_layout(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,17 +126,17 @@ def raster_layout(spark: SparkSession, tables: str) -> DataFrame:
 
 def tile_images(spark: SparkSession, tables: str) -> DataFrame:
     """One PNG per valid stored tile."""
-    return render.render_tiles(stored_cells(spark, tables))
+    return render.render_tiles(stored_tiles(spark, tables))
 
 
-def images_for(cells: DataFrame, wanted: DataFrame) -> DataFrame:
+def images_for(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
     """PNGs of the stored tiles named in ``wanted`` (tile_lat, tile_lng), each rendered once."""
     keys = wanted.select("tile_lat", "tile_lng").where(
         F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull()).distinct()
-    return render.render_tiles(cells.join(keys, ["tile_lat", "tile_lng"], "left_semi"))
+    return render.render_tiles(tiles.join(keys, ["tile_lat", "tile_lng"], "left_semi"))
 
 
-def attach_images(rows: DataFrame, cells: DataFrame) -> DataFrame:
+def attach_images(rows: DataFrame, tiles: DataFrame) -> DataFrame:
     """Add ``found`` and ``png`` to rows with tile keys: the stored tile's image, or the background image.
 
     Each distinct stored tile is rendered once and joined back; the image of a
@@ -139,7 +144,7 @@ def attach_images(rows: DataFrame, cells: DataFrame) -> DataFrame:
     tells hits from misses. Adaptive execution splits its hot tiles (most views
     show the same few) over several tasks.
     """
-    joined = rows.join(images_for(cells, rows), ["tile_lat", "tile_lng"], "left")
+    joined = rows.join(images_for(tiles, rows), ["tile_lat", "tile_lng"], "left")
     return joined.withColumns({
         "found": F.col("png").isNotNull(),
         "png": F.coalesce("png", F.lit(render.background_png()))})
@@ -148,7 +153,7 @@ def attach_images(rows: DataFrame, cells: DataFrame) -> DataFrame:
 def serve_tile_requests(spark: SparkSession, tables: str) -> DataFrame:
     """For each distinct request, the image the tile server should return."""
     rows = lookup.parse_requests(map_requests(spark, tables)).select("request_id", "tile_lat", "tile_lng")
-    return attach_images(rows, stored_cells(spark, tables)).select(
+    return attach_images(rows, stored_tiles(spark, tables)).select(
         "request_id", "tile_lat", "tile_lng", "found", "png")
 
 

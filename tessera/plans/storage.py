@@ -119,6 +119,6 @@ def prerender_hot_tiles(spark: SparkSession, tables: str, k: int = 100, dest: st
     """Render the k most requested stored tiles into an image cache table."""
     per_tile = serving.requests_per_tile(spark, tables).where(F.col("found"))
     top = lookup.top_requested_tiles(per_tile, k)
-    images = serving.images_for(serving.stored_cells(spark, tables), top)
+    images = serving.images_for(serving.stored_tiles(spark, tables), top)
     ranked = top.join(images, ["tile_lat", "tile_lng"]).select("rank", "tile_lat", "tile_lng", "n_requests", "png")
     return publish(ranked, _dest(spark, dest, "image-cache"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import lookup, viewport
-from tessera.plans.serving import attach_images, stored_cells, stored_keys
+from tessera.plans.serving import attach_images, stored_keys, stored_tiles
 from tessera.sources.tables import map_requests, pan_moves, viewports
 
 
@@ -49,7 +49,7 @@ def viewport_slots(spark: SparkSession, tables: str) -> DataFrame:
 def render_viewports(spark: SparkSession, tables: str) -> DataFrame:
     """The image shown in each slot of each session's initial view."""
     slots = locate_slots(viewport_requests(spark, tables))
-    return attach_images(slots, stored_cells(spark, tables)).select(
+    return attach_images(slots, stored_tiles(spark, tables)).select(
         "viewport_id", "slot_row", "slot_col", "lat", "lng", "tile_lat", "tile_lng", "found", "png")
 
 
@@ -71,7 +71,7 @@ def pan_slots(spark: SparkSession, tables: str) -> DataFrame:
 def pan_and_render(spark: SparkSession, tables: str) -> DataFrame:
     """The images each pan newly exposes at the edge of the view."""
     slots = locate_slots(pan_requests(spark, tables))
-    return attach_images(slots, stored_cells(spark, tables)).select(
+    return attach_images(slots, stored_tiles(spark, tables)).select(
         "viewport_id", "move_id", "seq", "slot_row", "slot_col", "lat", "lng",
         "tile_lat", "tile_lng", "found", "png")
 

@@ -127,7 +127,7 @@ def test_image_checksums(derived):
     lines = derived["lines"]
     cells = tiles.resolve_cells(tiles.placed_samples(cleaning.valid_points(lines, keep=[])))
     stored = cells.where((F.col("tile_lat") == 432750) & (F.col("tile_lng") == -12000))
-    image = decode_png(render.render_tiles(stored).first()["png"]).astype(np.int64)
+    image = decode_png(render.render_tiles(tiles.pack_tiles(stored)).first()["png"]).astype(np.int64)
     weight = (np.arange(62500).reshape(250, 250) + 1).astype(np.int64)
     assert [int((weight * image[:, :, i]).sum()) for i in range(3)] == [9715307559, 272367182093, 301550972351]
     background = decode_png(render.background_png()).astype(np.int64)

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from tessera.operators import render
-from tessera.plans import serving, views
+from tessera.operators import render, store
+from tessera.plans import serving, storage, views
 
 
 def decode_png(data: bytes) -> np.ndarray:
@@ -118,3 +118,33 @@ def test_served_images_are_those_of_the_requested_tiles(spark, sf0001):
     for r in served:
         tile = (r["tile_lat"], r["tile_lng"])
         assert r["found"] == (tile in images) and bytes(r["png"]) == images.get(tile, render.background_png())
+
+
+def test_pan_images_and_cached_images_are_those_of_their_tiles(spark, sf0001):
+    images = {(r["tile_lat"], r["tile_lng"]): bytes(r["png"]) for r in serving.tile_images(spark, sf0001).collect()}
+    panned = views.pan_and_render(spark, sf0001).collect()
+    assert len(panned) == views.pan_requests(spark, sf0001).count() > 0
+    for r in panned:
+        tile = (r["tile_lat"], r["tile_lng"])
+        assert r["found"] == (tile in images) and bytes(r["png"]) == images.get(tile, render.background_png())
+    cached = {r["rank"]: r for r in storage.prerender_hot_tiles(spark, sf0001).collect()}
+    hot = serving.requests_per_tile(spark, sf0001).where("found").collect()
+    assert len(cached) == min(100, len(hot)) > 0
+    hot.sort(key=lambda r: (-r["n_requests"], r["tile_lat"], r["tile_lng"]))
+    for rank, r in enumerate(hot[:100], 1):
+        tile = (r["tile_lat"], r["tile_lng"])
+        got = cached[rank]
+        assert (got["tile_lat"], got["tile_lng"], got["n_requests"]) == (*tile, r["n_requests"])
+        assert bytes(got["png"]) == images[tile]
+
+
+def test_keys_of_one_origin_form_one_tile_and_others_stay_in_place(spark):
+    # A made-up store: two spellings of one origin, a tile without valid cells, and a null cell list.
+    stored = store.stored_tiles(spark.createDataFrame(
+        [("43.275,-1.2", [("0,0", "5"), ("249,249", "x"), ("250,0", "9")]), ("43.2750,-1.20", [("0,0", "7m")]),
+         ("1,1", [("01,2", "3")]), ("2,2", None), ("3,3", [("10,100", " -4")])],
+        "tile_key STRING, cells ARRAY<STRUCT<qualifier: STRING, value: STRING>>"))
+    dense = render.densify_tiles(stored).where("elev is not null").collect()
+    assert sorted(map(tuple, dense)) == [(30000, 30000, 10, 100, -4), (432750, -12000, 0, 0, 7)]
+    assert sorted((r["tile_lat"], r["tile_lng"]) for r in render.render_tiles(stored).collect()) == \
+        [(30000, 30000), (432750, -12000)]
