@@ -72,7 +72,7 @@ def incremental_tile_update(spark: SparkSession, tables: str, cutoff: str = DEFA
 
 
 def fold_new_lines(spark: SparkSession, path: str, new_lines: DataFrame) -> None:
-    """Fold newly arrived lines into the tile table at ``path``, rewriting only reached blocks."""
+    """Fold newly arrived lines into the tile table at ``path``, rewriting only reached tiles."""
     new_cells = tiles.resolve_cells(tiles.placed_samples(
         cleaning.valid_points(new_lines, keep=[])))
     tile_table.update_tiles(spark, path, new_cells)

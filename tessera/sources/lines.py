@@ -83,3 +83,23 @@ def ingest_lines(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     else:
         fresh = batch
     fresh.select(*LINE_COLUMNS, "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(path)
+
+
+FILE_LINES_SCHEMA = "source STRING, line_no BIGINT, value STRING"
+
+
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`ingest_files` keeps."""
+    return spark.read.schema(FILE_LINES_SCHEMA).parquet(path)
+
+
+def ingest_files(spark: SparkSession, files: list[str] | str, path: str) -> None:
+    """Append the lines of text files to the table at ``path``, each line of each file exactly once.
+
+    A line is known by its file and number, so a rerun after a stop adds only
+    what is missing. The check reads these two columns of the table alone.
+    """
+    lines = scan_lines(spark, files)
+    if path_exists(spark, path):
+        lines = lines.join(read_file_lines(spark, path).select("source", "line_no"), ["source", "line_no"], "left_anti")
+    lines.select("source", "line_no", "value").write.mode("append").parquet(path)

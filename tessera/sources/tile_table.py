@@ -2,15 +2,15 @@
 
 Layout: a versioned table (see :mod:`tessera.sources.versions`) whose
 versions are partitioned by one-degree blocks (``lat_band``, ``lng_band`` =
-tile origin in whole degrees, truncated toward zero); every block is written
-by one task as one file sorted by (tile_lat, tile_lng). A read of one tile
-opens one block file and skips row groups by statistics. One directory per
+tile origin in whole degrees, truncated toward zero); a block is written as
+one file per half-degree square, sorted by (tile_lat, tile_lng). A read of one
+tile opens one block and skips row groups by statistics. One directory per
 block (not per tile: the globe has about 100 million tile positions but only
 65,341 one-degree blocks) keeps the file count proportional to the data.
 
 Building or refreshing writes a full version; an incremental update writes a
-partial version holding only the blocks its new cells reach. No write ever
-deletes a file.
+partial version holding only the tiles its new cells reach. Readers take each
+tile from the newest version that has it. No write ever deletes a file.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.grid import truncating_div
 from tessera.operators.tiles import CELL_KEYS, TILE_COLUMNS, pack_tiles, unpack_tiles
 from tessera.sources import versions
+from tessera.sources.paths import path_exists
 
 BLOCK_COLUMNS = ["lat_band", "lng_band"]
 TILE_SCHEMA = ("tile_lat INT, tile_lng INT, tile_key STRING, n_cells INT, "
@@ -28,6 +29,8 @@ TILE_SCHEMA = ("tile_lat INT, tile_lng INT, tile_key STRING, n_cells INT, "
 TILE_TABLE_SCHEMA = TILE_SCHEMA + ", lat_band INT, lng_band INT"
 # Pixels per block edge: one degree.
 BLOCK_PIXELS = 10000
+# Pixels per edge of the square that one task writes: at most 20 x 20 tiles.
+FILE_PIXELS = 5000
 
 
 def with_blocks(tiles: DataFrame) -> DataFrame:
@@ -39,10 +42,9 @@ def with_blocks(tiles: DataFrame) -> DataFrame:
 
 
 def _layout(tiles: DataFrame) -> DataFrame:
-    # Hash by block: every block is written by one task into one file, sorted by
-    # tile. A block holds at most 40 x 40 tiles, so no task grows with the data.
-    blocked = with_blocks(tiles.select(*TILE_COLUMNS))
-    return blocked.repartition(*BLOCK_COLUMNS).sortWithinPartitions(*BLOCK_COLUMNS, "tile_lat", "tile_lng")
+    squares = [F.floor(F.col(c) / FILE_PIXELS) for c in ("tile_lat", "tile_lng")]
+    return with_blocks(tiles.select(*TILE_COLUMNS)).repartition(*BLOCK_COLUMNS, *squares) \
+        .sortWithinPartitions(*BLOCK_COLUMNS, "tile_lat", "tile_lng")
 
 
 def write_tiles(tiles: DataFrame, path: str) -> None:
@@ -61,23 +63,43 @@ def refresh_tiles(tiles: DataFrame, path: str) -> None:
     write_tiles(tiles, path)
 
 
-def _table(spark: SparkSession, path: str) -> DataFrame:
-    return versions.read_current(spark, path, TILE_TABLE_SCHEMA, BLOCK_COLUMNS)
+def _copies(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    """Tiles in some of the table's folders, with the version each was written in."""
+    return spark.read.schema(f"{TILE_TABLE_SCHEMA}, {versions.VERSION} INT").option("basePath", path).parquet(*folders)
+
+
+def _table(spark: SparkSession, path: str, blocks: DataFrame | None = None) -> DataFrame:
+    """Every tile's newest copy; only the blocks named in ``blocks`` are read, where given."""
+    live = versions.live_versions(spark, path)
+    if not live:
+        return spark.createDataFrame([], TILE_SCHEMA)
+    copies = _copies(spark, path, [f"{path}/{versions.VERSION}={v}" for v in live])
+    if blocks is not None:
+        # There are at most 65,341 blocks, so their keys go to every task and other blocks are never read.
+        copies = copies.join(F.broadcast(blocks), BLOCK_COLUMNS, "left_semi")
+    if len(live) > 1:
+        newest = copies.where(F.col(versions.VERSION) > live[0]).groupBy("tile_lat", "tile_lng") \
+            .agg(F.max(versions.VERSION).alias("newest"))
+        copies = copies.join(newest, ["tile_lat", "tile_lng"], "left") \
+            .where(F.col(versions.VERSION) == F.coalesce("newest", versions.VERSION))
+    return copies.select(*TILE_COLUMNS)
 
 
 def read_tiles(spark: SparkSession, path: str) -> DataFrame:
     """The whole tile table, in the tile table's columns."""
-    return _table(spark, path).select(*TILE_COLUMNS)
+    return _table(spark, path)
 
 
 def read_tile(spark: SparkSession, path: str, tile_lat: int, tile_lng: int) -> DataFrame:
-    """Zero or one tile by origin: reads the current file of its block, skipping row groups by statistics."""
-    block = f"/lat_band={int(tile_lat / BLOCK_PIXELS)}/lng_band={int(tile_lng / BLOCK_PIXELS)}"
-    folders = [f for f in versions.current_folders(spark, path, len(BLOCK_COLUMNS)) if f.endswith(block)]
+    """Zero or one tile by origin: lists and reads its block alone, skipping row groups by statistics."""
+    block = f"lat_band={int(tile_lat / BLOCK_PIXELS)}/lng_band={int(tile_lng / BLOCK_PIXELS)}"
+    folders = [f"{path}/{versions.VERSION}={v}/{block}" for v in versions.live_versions(spark, path)]
+    folders = [f for f in folders if path_exists(spark, f)]
     if not folders:
         return spark.createDataFrame([], TILE_SCHEMA)
-    return spark.read.schema(TILE_SCHEMA).parquet(*folders).where(
+    copies = _copies(spark, path, folders).where(
         (F.col("tile_lat") == int(tile_lat)) & (F.col("tile_lng") == int(tile_lng)))
+    return copies.orderBy(F.desc(versions.VERSION)).limit(1).select(*TILE_COLUMNS)
 
 
 def merge_cells(tiles: DataFrame, new_cells: DataFrame) -> DataFrame:
@@ -89,11 +111,10 @@ def merge_cells(tiles: DataFrame, new_cells: DataFrame) -> DataFrame:
 
 
 def update_tiles(spark: SparkSession, path: str, new_cells: DataFrame) -> None:
-    """Fold new cells into the tile table, rewriting only the blocks the new cells reach.
+    """Fold new cells into the tile table, rewriting only the tiles the new cells reach.
 
-    Blocks without new cells are not read or written. Each reached block is
-    written whole into a new partial version: its untouched tiles copied
-    unchanged, touched tiles merged, new tiles added. Merging by maximum
+    Blocks without new cells are not read. Reached tiles go into a new partial
+    version; all others stay in the files they are in. Merging by maximum
     makes a rerun with the same cells change nothing. :func:`compact_tiles`
     folds many partial versions into one.
     """
@@ -101,14 +122,10 @@ def update_tiles(spark: SparkSession, path: str, new_cells: DataFrame) -> None:
         write_tiles(pack_tiles(new_cells.select(*CELL_KEYS, "elev")), path)
         return
     cells = with_blocks(new_cells.select(*CELL_KEYS, "elev"))
-    # There are at most 65,341 blocks, so their keys go to every task and unreached blocks are never read.
-    blocks = F.broadcast(cells.select(*BLOCK_COLUMNS).distinct())
-    old_tiles = _table(spark, path).join(blocks, BLOCK_COLUMNS, "left_semi").select(*TILE_COLUMNS)
-    touched = cells.select("tile_lat", "tile_lng").distinct()
-    untouched = old_tiles.join(touched, ["tile_lat", "tile_lng"], "left_anti")
-    merged = merge_cells(old_tiles.join(touched, ["tile_lat", "tile_lng"], "left_semi"),
-                         cells.drop(*BLOCK_COLUMNS))
-    versions.write_version(_layout(untouched.unionByName(merged)), path, BLOCK_COLUMNS, full=False)
+    reached = cells.select("tile_lat", "tile_lng").distinct()
+    old_tiles = _table(spark, path, cells.select(*BLOCK_COLUMNS).distinct()) \
+        .join(reached, ["tile_lat", "tile_lng"], "left_semi")
+    versions.write_version(_layout(merge_cells(old_tiles, cells)), path, BLOCK_COLUMNS, full=False)
 
 
 def compact_tiles(spark: SparkSession, path: str) -> None:

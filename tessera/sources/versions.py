@@ -84,15 +84,20 @@ def write_version(df: DataFrame, path: str, partition_cols: list[str] | None = N
     return number
 
 
+def live_versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete versions from the newest full one on, oldest first."""
+    complete = [(v, full) for v, done, full in versions(spark, path) if done]
+    base = max((v for v, full in complete if full), default=0)
+    return [v for v, _ in complete if v >= base]
+
+
 def current_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
     """Folders holding the current data: per partition (``depth`` levels) the newest complete copy."""
-    complete = [(v, full) for v, done, full in versions(spark, path) if done]
-    if not complete:
+    live = live_versions(spark, path)
+    if not live:
         return []
-    base = max((v for v, full in complete if full), default=complete[0][0])
-    live = {v for v, _ in complete if v >= base}
     if depth == 0:
-        return [f"{path}/{VERSION}={max(live)}"]
+        return [f"{path}/{VERSION}={live[-1]}"]
     newest: dict[tuple[str, ...], int] = {}
     for found in _glob(spark, f"{path}/{VERSION}=*/" + "/".join(["*=*"] * depth)):
         parts = found.rstrip("/").split("/")

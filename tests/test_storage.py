@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows, tables_dir
@@ -31,8 +32,8 @@ def test_single_tile_read_prunes(spark):
     one = tile_table.read_tile(spark, path, 432750, -12000)
     rows = one.collect()
     assert len(rows) == 1 and rows[0]["tile_key"] == "43.275,-1.2"
-    # Only the current file of the tile's block is read.
-    assert len(one.inputFiles()) == 1 and "lat_band=43/lng_band=-1/" in one.inputFiles()[0]
+    # Only the files of the tile's block are read, one per half-degree square.
+    assert 1 <= len(one.inputFiles()) <= 4 and all("lat_band=43/lng_band=-1/" in f for f in one.inputFiles())
     assert tile_table.read_tile(spark, path, 500000, 500000).count() == 0
 
 
@@ -100,7 +101,7 @@ def test_scan_lines_numbers_every_line(spark, tmp_path):
                     ("a.txt", 4, "43.2,-1.2,101\r"), ("b.txt", 1, "1,2,3"), ("b.txt", 2, "4,5,6")]
 
 
-def test_one_sorted_file_per_block(spark):
+def test_one_sorted_file_per_square_of_a_block(spark):
     folder = tables_dir("sf0.01")
     path = fresh_path("tiles")
     storage.write_tiles(spark, folder, dest=path)
@@ -110,10 +111,14 @@ def test_one_sorted_file_per_block(spark):
     for lat_dir in blocks:
         for lng_dir in os.listdir(os.path.join(version, lat_dir)):
             files = [f for f in os.listdir(os.path.join(version, lat_dir, lng_dir)) if f.endswith(".parquet")]
-            assert len(files) == 1
-            rows = spark.read.parquet(os.path.join(version, lat_dir, lng_dir, files[0])).select(
-                "tile_lat", "tile_lng").collect()
-            assert [tuple(r) for r in rows] == sorted(tuple(r) for r in rows)
+            seen = set()
+            for file in files:
+                rows = pq.read_table(os.path.join(version, lat_dir, lng_dir, file), columns=["tile_lat", "tile_lng"],
+                                     partitioning=None).to_pylist()
+                tiles = [(r["tile_lat"], r["tile_lng"]) for r in rows]
+                squares = {(lat // 5000, lng // 5000) for lat, lng in tiles}
+                assert tiles == sorted(tiles) and not squares & seen
+                seen |= squares
 
 
 def test_updates_add_versions_and_never_remove_files(spark):
@@ -156,3 +161,38 @@ def test_single_tile_read_sees_the_newest_version(spark):
     tile_table.update_tiles(spark, path, raised)
     cells = tile_table.read_tile(spark, path, 432750, -12000).first()["cells"]
     assert (0, 0, 8999) in [tuple(c) for c in cells]
+
+
+def test_updates_write_only_the_tiles_they_reach(spark):
+    # Made-up cells: three tiles of one block and one of another.
+    schema = "tile_lat INT, tile_lng INT, off_lat INT, off_lng INT, elev INT"
+    path = fresh_path("tiles")
+    first = [(0, 0, 1, 1, 5), (250, 0, 1, 1, 5), (-9750, 0, 1, 1, 5), (500000, 0, 1, 1, 5)]
+    tile_table.update_tiles(spark, path, spark.createDataFrame(first, schema))
+    for elev in (7, 6):
+        tile_table.update_tiles(spark, path, spark.createDataFrame([(250, 0, 1, 1, elev), (250, 250, 0, 0, 1)], schema))
+    for version in (2, 3):
+        written = spark.read.parquet(os.path.join(path, f"version={version}")).select("tile_lat", "tile_lng")
+        assert spark_rows(written) == [(250, 0), (250, 250)]
+    stored = {(r["tile_lat"], r["tile_lng"]): [tuple(c) for c in r["cells"]]
+              for r in tile_table.read_tiles(spark, path).collect()}
+    assert stored == {(0, 0): [(1, 1, 5)], (250, 0): [(1, 1, 7)], (250, 250): [(0, 0, 1)],
+                      (-9750, 0): [(1, 1, 5)], (500000, 0): [(1, 1, 5)]}
+    assert tile_table.read_tile(spark, path, 250, 0).first()["cells"][0]["elev"] == 7
+    tile_table.compact_tiles(spark, path)
+    assert tile_table.read_tiles(spark, path).count() == 5
+
+
+def test_files_are_ingested_once_across_a_stop(spark, tmp_path):
+    # Made-up export files; the second arrives after the first run.
+    files, table = tmp_path / "exports", fresh_path("lines")
+    files.mkdir()
+    (files / "a.txt").write_text("lat,lng,elevation\n43.1,-1.2,100\n43.1,-1.2,100\n")
+    lines_table.ingest_files(spark, str(files), table)
+    (files / "b.txt").write_text("1,2,3\n\n")
+    for _ in range(2):
+        lines_table.ingest_files(spark, str(files), table)
+    stored = [(r["source"].rsplit("/", 1)[1], r["line_no"], r["value"])
+              for r in lines_table.read_file_lines(spark, table).collect()]
+    assert sorted(stored) == [("a.txt", 1, "lat,lng,elevation"), ("a.txt", 2, "43.1,-1.2,100"),
+                              ("a.txt", 3, "43.1,-1.2,100"), ("b.txt", 1, "1,2,3"), ("b.txt", 2, "")]
