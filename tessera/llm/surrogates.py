@@ -3,9 +3,12 @@
 Detected entities (email addresses, phone numbers, card numbers, IP addresses, and names after a
 form of address) are reduced to a plain value, so that "+1 (555) 010-2030" and "15550102030" are
 one entity. A keyed hash turns each distinct value into another of its kind: digits stay digits, valid
-card numbers stay valid, names keep their script and gender, and each mention keeps its own punctuation
+card numbers stay valid, Latin and Cyrillic names keep their script, names keep their gender, and each mention keeps its own punctuation
 and letter case. The same entity gets the same surrogate in every document.
 
+A name is all that follows the forms of address: any number of capitalised words and initials in any script, with
+capitals, hyphens and apostrophes inside them. Words like "von" and "de la" between them stay.
+
 Surrogates are checked over the whole corpus: where two entities drew the same one, or one that is
 itself a real entity, the later draws again until none clash. Without the key the surrogates can't
 be traced back.
@@ -19,7 +22,9 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +36,41 @@ FEMALE_FORMS = "Mrs Ms Miss Madam Frau Madame Mme Mlle Señora Sra Госпож
 MALE_FORMS = "Mr Sir Herr Monsieur Señor Sr Господин"
 NEUTRAL_FORMS = "Dr Prof Mx"
 _FORMS = "|".join(f"{FEMALE_FORMS} {MALE_FORMS} {NEUTRAL_FORMS}".split())
-_NAME = r"[A-ZÀ-ÖØ-ÞЀ-Я][a-zß-öø-ÿа-џ]+(?:-[A-ZÀ-ÖØ-ÞЀ-Я][a-zß-öø-ÿа-џ]+)?"
+PARTICLES = "von van vom zu zur zum der den dem de del della dello di da do dos das du des la le los las y ter ten te af av bin ibn bint ben al el"
+
+
+def _letters(wanted) -> str:
+    """The letters and marks of all scripts whose Unicode category is ``wanted``, as ranges of a character class."""
+    last, ranges = None, []
+    # No later code point is a letter.
+    for code in range(0x33480):
+        if wanted(unicodedata.category(chr(code))):
+            if last is None or code > last + 1:
+                ranges.append([code, code])
+            ranges[-1][1] = last = code
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in ranges)
+
+
+_SPACE = "[ \u00a0\u202f]"
+_LETTER = f"[{_letters(lambda c: c[0] in 'LM')}]"
+# Scripts without capitals can start a name with any letter.
+_FIRST = f"[{_letters(lambda c: c in ('Lu', 'Lt', 'Lo'))}]"
+# Not part of a name: "'s" and other short forms after it, and a next form of address. "I" and "A" alone are words.
+_WORD = (rf"(?!(?:{_FORMS})(?!{_LETTER})){_FIRST}"
+         rf"(?:{_LETTER}+|(?<![IA])|(?=['’.-])|(?={_SPACE}{_FIRST}))"
+         rf"(?:(?:[-‐‑]|['’](?!(?i:s|d|ll|ve|re)(?!{_LETTER}))){_LETTER}+)*")
+_PART = rf"(?:(?:{'|'.join(PARTICLES.split())}){_SPACE})*(?:(?:al|el|d|l|dell)[-'’])?{_WORD}"
+_NAME = rf"{_PART}(?:(?:(?<!{_LETTER}{_LETTER})\.[-‐‑]?{_SPACE}?|{_SPACE}){_PART})*"
 PATTERN = (
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
     r"|(?P<card>(?<![\w.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\w-]))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
     r"|(?<![\w.])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w))"
-    rf"|(?<![A-Za-zÀ-ÿЀ-ӿ])(?P<form>{_FORMS})\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME})?)")
+    rf"|(?<![A-Za-zÀ-ÿЀ-ӿ])(?P<form>(?:(?:{_FORMS})\.?{_SPACE})+)(?P<name>{_NAME})")
 # What every entity contains, for Spark to set other texts aside cheaply: forms are tried at their first letters only.
 _INITIALS = "".join(sorted({form[0] for form in _FORMS.split("|")}))
-MAY_HOLD = rf"@|\d[\d .()-]{{5,}}\d|(?=[{_INITIALS}])(?:{_FORMS})\.?[ ]"
+MAY_HOLD = rf"@|\d[\d .()-]{{5,}}\d|(?=[{_INITIALS}])(?:{_FORMS})\.?{_SPACE}"
 
 # Syllables that names are made of, by script, and the endings of given names by gender.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo".split(),
@@ -59,15 +88,17 @@ def plain_values(match: re.Match) -> list[tuple[str, str, int, int]]:
         text = match.group(kind)
         plain = text.lower() if kind in ("email", "ip") else re.sub(r"\D", "", text)
         return [(kind, plain, match.start(kind), match.end(kind))]
-    form = match.group("form")
-    gender = "f" if form in FEMALE_FORMS.split() else "m" if form in MALE_FORMS.split() else "n"
-    parts = list(re.finditer(r"\S+", match.group("name")))
+    forms = re.findall(r"[^\s.]+", match.group("form"))
+    gender = next((g for form in forms for g, known in (("f", FEMALE_FORMS), ("m", MALE_FORMS)) if form in known.split()), "n")
+    # Words are told by what follows them, also after the name.
+    words = re.compile(_WORD).finditer(match.string, match.start("name"))
+    parts = list(takewhile(lambda word: word.start() < match.end("name"), words))
     found = []
     for i, part in enumerate(parts):
         script = "cyrillic" if "Ѐ" <= part.group()[0] <= "ӿ" else "latin"
         role = "s" if i == len(parts) - 1 else gender
-        found.append((f"name-{script}-{role}", part.group().lower(),
-                      match.start("name") + part.start(), match.start("name") + part.end()))
+        plain = unicodedata.normalize("NFC", part.group()).lower().replace("’", "'")
+        found.append((f"name-{script}-{role}", plain, part.start(), part.end()))
     return found
 
 
@@ -111,6 +142,8 @@ def render(kind: str, mention: str, surrogate: str) -> str:
     if kind in ("card", "phone"):
         digits = iter(surrogate)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
+    if kind.startswith("name") and len(mention) == 1 and mention.isupper():
+        return surrogate[0].upper()
     if mention.isupper():
         return surrogate.upper()
     return surrogate.capitalize() if kind.startswith("name") else surrogate
