@@ -1,14 +1,11 @@
-"""Approximate nearest neighbours by cosine: an NN-descent graph and greedy search in it.
+"""The nearest vectors by cosine, found by comparing every query with every vector.
 
-The graph starts from neighbours within random projection cells. Every round then joins each node's
-neighbours, and the nodes it is a neighbour of, with one another through that node: neighbours of neighbours
-are likely neighbours. Rounds end when few edges still change. Each node keeps its nearest ``DEGREE``.
+Queries and vectors are dealt into blocks, and every pair of blocks is a unit of work of its own: one
+matrix product in double precision, of which each query keeps its nearest. The nearest of all blocks are
+the result, so no neighbour is missed at any size. Work grows with the number of queries times the
+number of vectors; graphs and hash cells do less, but miss more neighbours the larger the table is.
 
-A search starts from known nodes of the graph, for indexed vectors their own neighbours, and keeps a
-beam of the nearest nodes seen. Each round looks at the neighbours of all beam nodes not looked at yet;
-the search ends when none is left. The best of the beam are measured again in double precision.
-
-Equal vectors are one node, and all count in results. Vectors that are null, zero, of another length
+Equal vectors are compared once, and all count in results. Vectors that are null, zero, of another length
 than most, or that hold null or non-finite components take no part. With fewer vectors than
 asked for, all others are returned; an empty table gives an empty one.
 """
@@ -19,148 +16,66 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.groups import in_blocks, whole_groups
+from tessera.llm.groups import whole_groups
 from tessera.llm.lattice import matrix, unit_vectors
-from tessera.session import shared_folder, work_folder
-
-DEGREE = 24
-SAMPLE = 10
-BEAM = 224
-# Building ends when a round replaces less than this share of all edges.
-SETTLED = 0.12
-CELL = 256
-QUERY_BLOCK = 8192
-EDGE = "node long, near long, score float"
-
-
-def _small(units: np.ndarray) -> list[bytes]:
-    return [row.tobytes() for row in units.astype(np.float16)]
-
+from tessera.session import work_folder
 
-def _read_small(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1).astype(np.float32)
-
-
-def _edges(node: np.ndarray, near: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(node, pa.int64()), pa.array(near, pa.int64()), pa.array(score, pa.float32())], ["node", "near", "score"])
+# The most that the vectors of a block take; a task holds two blocks.
+BLOCK_BYTES = 16 << 20
+# Small tables are dealt into this many blocks too, so that several tasks share the work.
+LEAST_BLOCKS = 32
+# Scores held at a time.
+SCORES = 1 << 22
 
 
 def _nearest(rows: DataFrame, key: str, n: int, *order) -> DataFrame:
     return rows.withColumn("nth", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(F.col("nth") <= n).drop("nth")
 
 
-def first_graph(nodes: DataFrame, total: int, repeats: int = 3) -> DataFrame:
-    """Edges to the nearest nodes that lie on the same side of some random planes."""
-    planes = max(0, int(np.log2(max(total, 1) / CELL)))
+def best_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``n`` highest scores of every row; of equal scores the first columns count."""
+    n = min(n, scores.shape[1])
+    least = np.partition(scores, -n, axis=1)[:, -n]
+    row, column = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    nth = np.arange(len(row)) - np.searchsorted(row, row)
+    return row[nth < n], column[nth < n]
+
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(11)
-        turns = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = _read_small(batch.column(1))
-            turns = random.normal(size=(repeats, x.shape[1], planes)) if turns is None else turns
-            for r in range(repeats):
-                cell = (x @ turns[r] > 0) @ (1 << np.arange(planes)) * repeats + r if planes else np.full(len(x), r)
-                yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), batch.column(0), batch.column(1)],
-                                                 ["grp", "member", "small"])
+def nearest_nodes(nodes: DataFrame, queries: DataFrame, n: int) -> DataFrame:
+    """(query, near, score): the ``n`` nearest of ``nodes`` for each of ``queries``, both (node, unit) rows."""
+    total, width = nodes.agg(F.count(F.lit(1)), F.max(F.length("unit"))).first()
+    size = max(1, BLOCK_BYTES // (width or 1))
+    near_blocks, query_blocks = max(LEAST_BLOCKS, -(-total // size)), max(1, -(-queries.count() // size))
+
+    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return rows.select("node", "unit", F.pmod(F.xxhash64("node"), F.lit(blocks)).alias(own), F.lit(own == "a").alias("asks")) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, cuts in whole_groups(batches, ("grp", "a")):
+        for batch, cuts in whole_groups(batches, ("a", "b")):
             for lo, hi in zip(cuts, cuts[1:]):
                 part = batch.slice(lo, hi - lo)
-                x, members = _read_small(part.column("small")), part.column("member").to_numpy()
-                near = x @ x.T
-                np.fill_diagonal(near, -2)
-                best = np.argsort(-near, axis=1)[:, :min(DEGREE, len(x) - 1)]
-                yield _edges(np.repeat(members, best.shape[1]), members[best].ravel(), np.take_along_axis(near, best, 1).ravel())
-
-    cells = nodes.select("node", "small").mapInArrow(add_cells, "grp long, member long, small binary")
-    cells = in_blocks(cells, CELL).where("a = b")
-    return cells.repartition("grp", "a").sortWithinPartitions("grp", "a").mapInArrow(compare, EDGE)
-
-
-def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """(node, near, score, fresh): each node's nearest nodes, from (node, small) rows."""
-    shared_folder(nodes.sparkSession)
-    total = nodes.count()
-    best = (F.desc("score"), "near")
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, cuts in whole_groups(batches, ("at",)):
-            found = []
-            all_members = batch.column("member").to_numpy()
-            all_worst = batch.column("worst").to_numpy()
-            x_all = _read_small(batch.column("small"))
-            for lo, hi in zip(cuts, cuts[1:]):
-                # A node with very many others around it joins them in runs.
-                for a in range(lo, hi, 256):
-                    b = min(a + 256, hi)
-                    x, members = x_all[a:b], all_members[a:b]
-                    near = x @ x.T
-                    np.fill_diagonal(near, -2)
-                    i, j = np.nonzero(near > all_worst[a:b, None])
-                    found.append((members[i], members[j], near[i, j]))
-            yield _edges(*(np.concatenate(part) for part in zip(*found)))
-
-    edges = _nearest(first_graph(nodes, total).groupBy("node", "near").agg(F.max("score").alias("score")), "node", DEGREE, *best) \
-        .withColumn("fresh", F.lit(True)).checkpoint()
-    changed, turn = 1.0, 0
-    while changed > SETTLED:
-        turn += 1
-        chosen = _nearest(edges, "node", SAMPLE, F.desc("fresh"), F.xxhash64("node", "near", F.lit(turn)))
-        ways = chosen.select(F.col("node").alias("at"), F.col("near").alias("member")) \
-            .union(chosen.select(F.col("near").alias("at"), F.col("node").alias("member"))).distinct()
-        worst = edges.groupBy("node").agg(F.when(F.count(F.lit(1)) < DEGREE, F.lit(-1.5)).otherwise(F.min("score")).cast("float").alias("worst"))
-        around = ways.join(nodes.join(worst, "node").withColumnRenamed("node", "member"), "member")
-        new = around.repartition("at").sortWithinPartitions("at").mapInArrow(meet, EDGE).withColumn("fresh", F.lit(True))
-        used = edges.join(chosen.select("node", "near", F.lit(True).alias("used")), ["node", "near"], "left") \
-            .withColumn("fresh", F.col("fresh") & F.col("used").isNull()).drop("used")
-        merged = used.withColumn("old", F.lit(True)).unionByName(new.withColumn("old", F.lit(False))) \
-            .groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"), F.max("old").alias("old"))
-        edges = _nearest(merged, "node", DEGREE, *best).checkpoint()
-        n, replaced = edges.agg(F.count(F.lit(1)), F.count(F.when(~F.col("old"), 1))).first()
-        changed = replaced / max(n, 1)
-        edges = edges.drop("old")
-    return edges
-
-
-def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, starts: DataFrame, beam: int = BEAM) -> DataFrame:
-    """(query, near, score): up to ``beam`` near nodes per query, by greedy search from the (query, near) rows of ``starts``.
-
-    ``queries`` has (query, small) for at most ``QUERY_BLOCK`` queries, which every task gets whole.
-    """
-    rows = queries.toArrow()
-    if not rows.num_rows:
-        return starts.select("query", "near", F.lit(0.0).cast("float").alias("score"))
-    order = np.argsort(rows.column("query").to_numpy())
-    ids = rows.column("query").to_numpy()[order]
-    x = _read_small(rows.column("small"))[order]
-    ways = graph.select("node", "near").union(graph.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct() \
-        .checkpoint()
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.searchsorted(ids, batch.column(0).to_numpy())
-            score = np.einsum("ij,ij->i", x[at], _read_small(batch.column(2))) if batch.num_rows else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score, pa.float32())], ["query", "near", "score"])
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        return pairs.join(nodes.withColumnRenamed("node", "near"), "near").select("query", "near", "small") \
-            .mapInArrow(measure, "query long, near long, score float").withColumn("seen", F.lit(False))
-
-    found = _nearest(measured(starts.distinct()), "query", beam, F.desc("score"), "near").checkpoint()
-    while found.where("not seen").limit(1).count():
-        ahead = found.where("not seen").select("query", F.col("near").alias("node")).join(ways, "node") \
-            .select("query", "near").where("query <> near").distinct().join(found.select("query", "near"), ["query", "near"], "left_anti")
-        found = _nearest(found.withColumn("seen", F.lit(True)).unionByName(measured(ahead)),
-                         "query", beam, F.desc("score"), "near").checkpoint()
-    return found.drop("seen")
+                asking, others = part.filter(part.column("asks")), part.filter(pc.invert(part.column("asks")))
+                if not asking.num_rows or not others.num_rows:
+                    continue
+                x, y = matrix(asking.column("unit")), matrix(others.column("unit"))
+                step = max(1, SCORES // len(y))
+                for start in range(0, len(x), step):
+                    scores = x[start:start + step] @ y.T
+                    row, column = best_columns(scores, n)
+                    yield pa.RecordBatch.from_arrays(
+                        [asking.column("node").take(pa.array(row + start)), others.column("node").take(pa.array(column)),
+                         pa.array(scores[row, column])], ["query", "near", "score"])
+
+    pairs = dealt(queries, "a", query_blocks, "b", near_blocks).unionByName(dealt(nodes, "b", near_blocks, "a", query_blocks))
+    found = pairs.repartition("a", "b").sortWithinPartitions("a", "b", "node").mapInArrow(compare, "query long, near long, score double")
+    return _nearest(found, "query", n, F.desc("score"), "near")
 
 
 def nearest_vectors(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
@@ -170,41 +85,14 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     unit_vectors(vectors).write.parquet(f"{path}/units")
     units = spark.read.parquet(f"{path}/units")
     # The first k + 1 ids of equal vectors are all that a result can hold of them.
-    few = _nearest(units, "unit", k + 1, "vec_id").groupBy("unit").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            small = _small(matrix(batch.column(1))) if batch.num_rows else []
-            yield batch.append_column("small", pa.array(small, pa.binary()))
-
-    few.select(F.col("ids")[0].alias("node"), "unit", "ids").mapInArrow(
-        shrink, "node long, unit binary, ids array<long>, small binary").write.parquet(f"{path}/nodes")
-    all_nodes = spark.read.parquet(f"{path}/nodes")
-    nodes = all_nodes.select("node", "small")
-    graph = neighbour_graph(nodes)
-    asked = units.where(is_query).join(all_nodes.select("unit", "node"), "unit").select("vec_id", "node")
-    asked.write.parquet(f"{path}/asked")
+    _nearest(units, "unit", k + 1, "vec_id").groupBy("unit").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")) \
+        .select(F.col("ids")[0].alias("node"), "unit", "ids").write.parquet(f"{path}/nodes")
+    nodes = spark.read.parquet(f"{path}/nodes")
+    units.where(is_query).join(nodes, "unit").select("vec_id", "node", "unit").write.parquet(f"{path}/asked")
     asked = spark.read.parquet(f"{path}/asked")
-    distinct = asked.select(F.col("node").alias("query")).distinct()
-    parts = -(-distinct.count() // (QUERY_BLOCK // 2)) or 1
-    found = None
-    for part in range(parts):
-        block = distinct.where(F.pmod(F.xxhash64("query"), F.lit(parts)) == part)
-        starts = graph.select(F.col("node").alias("query"), "near").join(block, "query", "left_semi")
-        near = search_graph(graph, nodes, block.join(nodes.withColumnRenamed("node", "query"), "query"), starts)
-        near = _nearest(near, "query", 4 * k, F.desc("score"), "near")
-        found = near if found is None else found.unionByName(near)
-
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = np.einsum("ij,ij->i", matrix(batch.column(2)), matrix(batch.column(3))) if batch.num_rows else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score, pa.float64())], ["query", "ids", "score"])
-
-    # A query's own node holds the vectors equal to it.
-    pairs = found.select("query", "near").unionByName(distinct.select("query", F.col("query").alias("near")))
-    scored = pairs.join(all_nodes.select(F.col("node").alias("query"), F.col("unit").alias("own")), "query") \
-        .join(all_nodes.select(F.col("node").alias("near"), "unit", "ids"), "near") \
-        .select("query", "ids", "own", "unit").mapInArrow(exact, "query long, ids array<long>, score double")
+    # A query's own node is among its nearest and holds the vectors equal to it.
+    found = nearest_nodes(nodes.select("node", "unit"), asked.select("node", "unit").dropDuplicates(["node"]), k + 1)
+    scored = found.join(nodes.select(F.col("node").alias("near"), "ids"), "near")
     results = asked.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query")).join(scored, "query") \
         .select("query_id", F.explode("ids").alias("vec_id"), "score").where("query_id <> vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
