@@ -30,6 +30,8 @@ RUN_BYTES = 4 << 20
 # The table of counters: sections of 2^16, at most 2^14 of them, so one bit for each takes 128 MB at most.
 SECTION = 1 << 16
 MOST_SECTIONS = 1 << 14
+# Bytes of text for each part of the hash range that phrases are dealt into.
+LIST_TEXT = 64 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -95,12 +97,11 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
             yield Words(batch.column(1).slice(lo, hi - lo), batch.column(0).slice(lo, hi - lo))
 
 
-def frequent_places(documents: DataFrame, least: int, longest: int) -> np.ndarray:
+def frequent_places(documents: DataFrame, least: int, longest: int, total: int) -> np.ndarray:
     """One bit per counter, set where words and pairs fall at least ``least`` times.
 
-    There is about one counter for every four bytes of text, up to the table's bound.
+    There is about one counter for every four of the ``total`` bytes of text, up to the table's bound.
     """
-    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sections = min(MOST_SECTIONS, 1 << (int(total) // 4 // SECTION).bit_length())
     most = min(least, 255)
 
@@ -151,7 +152,10 @@ def count_phrases(documents: DataFrame, least: int, longest: int) -> DataFrame:
 
     The row of size 0 has the number of all words of the language.
     """
-    places = documents.sparkSession.sparkContext.broadcast(frequent_places(documents, least, longest))
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    places = documents.sparkSession.sparkContext.broadcast(frequent_places(documents, least, longest, total))
+    # Phrases travel in lists, one for each part of the hash range, as short rows would cost more than they hold.
+    parts = max(64, int(total) // LIST_TEXT)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = places.value
@@ -161,6 +165,7 @@ def count_phrases(documents: DataFrame, least: int, longest: int) -> DataFrame:
             return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
         for words in _words(batches):
+            langs = words.langs.indices.to_numpy()[words.text]
             pairs = np.zeros(len(words.hashes) + 1, bool)
             for size in range(longest + 1):
                 if size:
@@ -169,19 +174,32 @@ def count_phrases(documents: DataFrame, least: int, longest: int) -> DataFrame:
                     first, hashes = first[kept], hashes[kept]
                     if size == 2:
                         pairs[first] = True
-                    _, one, n = np.unique(hashes, return_index=True, return_counts=True)
-                    first = first[one]
                 else:
-                    _, first, n = np.unique(words.langs.indices.to_numpy()[words.text], return_index=True, return_counts=True)
-                long = np.maximum(words.at[first + size] - words.at[first] - 1, 0)
+                    first, hashes = np.arange(len(langs)), langs.astype(np.uint64)
+                hashes, one, n = np.unique(hashes, return_index=True, return_counts=True)
+                part = ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+                order = np.lexsort((part, langs[first[one]]))
+                first, part, n = first[one][order], part[order], n[order]
+                heads = np.flatnonzero(np.diff(langs[first] * parts + part, prepend=-1))
+                # Every phrase with the blank behind it, which becomes the line end between two of a list.
+                long = np.maximum(words.at[first + size] - words.at[first], 1)
                 ends = np.concatenate([[0], np.cumsum(long)])
-                phrase = words.bytes[np.repeat(words.at[first] - ends[:-1], long) + np.arange(ends[-1])]
+                phrases = words.bytes[np.repeat(words.at[first] - ends[:-1], long) + np.arange(ends[-1])]
+                phrases[ends[1:] - 1] = 10
+                lists = np.append(heads, len(first))
                 yield pa.RecordBatch.from_arrays(
-                    [words.langs.take(pa.array(words.text[first])).cast(pa.string()), pa.array(np.full(len(first), size, np.int32)),
-                     binary_column(phrase, ends).cast(pa.string()), pa.array(n)], ["lang", "size", "phrase", "n"])
-
-    counted = _texts(documents).mapInArrow(work, "lang string, size int, phrase string, n long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= least))
+                    [pa.array(part[heads]), words.langs.take(pa.array(words.text[first[heads]])).cast(pa.string()),
+                     pa.array(np.full(len(heads), size, np.int32)), binary_column(phrases, ends[lists]).cast(pa.string()),
+                     pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(n, pa.int32()))],
+                    ["part", "lang", "size", "phrases", "counts"])
+
+    lists = _texts(documents).mapInArrow(work, "part long, lang string, size int, phrases string, counts array<int>")
+    dealt = lists.repartition("part", "lang", "size") \
+        .select("part", "lang", "size", F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))
+    counted = dealt.select("part", "lang", "size", F.inline(F.arrays_zip("phrase", "n"))).where("n is not null")
+    # A phrase always falls in the same part, so this needs no further shuffle.
+    return counted.groupBy("part", "lang", "size", "phrase").agg(F.sum("n").alias("n")).drop("part") \
+        .where((F.col("size") == 0) | (F.col("n") >= least))
 
 
 # Every way to cut a phrase in two: after its first word, its first two, and so on.
