@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import ELEV_MAX, ELEV_MIN, TILE_SIZE, snap_pixel
 from tessera.functions.numbers import read_int_prefix
+from tessera.operators.membership import key_bitmap, may_hold
 
 # A decimal number in a row key: optional '-', digits, optional fraction.
 KEY_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
@@ -89,7 +90,8 @@ def stored_tiles(store: DataFrame) -> DataFrame:
     """(tile_lat, tile_lng, cells): the readable-as-written cells of each stored tile, possibly none.
 
     Cells are read inside their row, which stays where it is. Only rows whose
-    origin several rows name are gathered, to join their cells in one row.
+    origin several rows name are gathered, to join their cells in one row; a
+    bitmap of these few origins, made from the keys alone, tells them apart.
     """
     def cell(entry: Column) -> Column:
         valid, a, b = qualifier_offsets(entry["qualifier"])
@@ -98,11 +100,10 @@ def stored_tiles(store: DataFrame) -> DataFrame:
 
     origin = ["tile_lat", "tile_lng"]
     keyed = with_key_origin(store.select("tile_key", "cells")).where(F.col("key_valid"))
-    shared = keyed.groupBy(*origin).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*origin)
+    shared = may_hold(key_bitmap(keyed.groupBy(*origin).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), origin), origin)
     tiles = keyed.select(*origin, F.filter(F.transform("cells", cell), lambda c: c.isNotNull()).alias("cells"))
-    several = tiles.join(shared, origin, "left_semi").groupBy(*origin) \
-        .agg(F.flatten(F.collect_list("cells")).alias("cells"))
-    return tiles.join(shared, origin, "left_anti").unionByName(several)
+    several = tiles.where(shared).groupBy(*origin).agg(F.flatten(F.collect_list("cells")).alias("cells"))
+    return tiles.where(~shared).unionByName(several)
 
 
 def stored_tile_keys(store: DataFrame) -> DataFrame:
@@ -135,9 +136,14 @@ def validate_tile_store(store: DataFrame) -> DataFrame:
 
 
 def get_tile(store: DataFrame, tile_lat: int, tile_lng: int) -> DataFrame:
-    """Store rows whose key names the given origin in pixels (normally zero or one row)."""
+    """Store rows whose key names the given origin in pixels (normally zero or one row).
+
+    The keys that spell this origin, a handful at most, are found from the key column alone; the
+    whole rows are then read by key, which skips all other row groups.
+    """
     lat, lng = key_origin(F.col("tile_key"))
-    return store.where((lat == F.lit(int(tile_lat))) & (lng == F.lit(int(tile_lng)))) \
+    spelled = store.select("tile_key").where((lat == F.lit(int(tile_lat))) & (lng == F.lit(int(tile_lng)))).collect()
+    return store.where(F.col("tile_key").isin([row["tile_key"] for row in spelled])) \
         .select("tile_key", "written_at", "cells")
 
 

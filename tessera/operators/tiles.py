@@ -16,10 +16,10 @@ more than 62,500 cells, so no group grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import PIXELS_PER_TILE, pair_key, tile_key, truncate_metres
+from tessera.functions.grid import PIXELS_PER_TILE, TILE_SIZE, pair_key, tile_key, truncate_metres
 from tessera.operators.cleaning import valid_points
 from tessera.operators.samples import assign_tiles, snap_to_grid, tile_offsets
 
@@ -39,15 +39,19 @@ def resolve_cells(placed: DataFrame) -> DataFrame:
     return placed.groupBy(*CELL_KEYS).agg(F.max("elev").alias("elev"))
 
 
-def pack_tiles(cells: DataFrame) -> DataFrame:
-    """One sparse row per tile: its cells as (off_lat, off_lng, elev) sorted by offsets."""
+def pack_tiles(cells: DataFrame, *counts: Column) -> DataFrame:
+    """One sparse row per tile: its cells as (off_lat, off_lng, elev) sorted by offsets.
+
+    ``counts`` are further aggregates over a tile's cells; their columns come last.
+    """
     packed = cells.groupBy(*TILE_KEYS).agg(
-        F.sort_array(F.collect_list(F.struct("off_lat", "off_lng", "elev"))).alias("cells"))
+        F.sort_array(F.collect_list(F.struct("off_lat", "off_lng", "elev"))).alias("cells"), *counts)
     return packed.select(
         "tile_lat", "tile_lng",
         tile_key(F.col("tile_lat"), F.col("tile_lng")).alias("tile_key"),
         F.size("cells").alias("n_cells"),
         "cells",
+        *packed.columns[3:],
     )
 
 
@@ -56,6 +60,32 @@ def unpack_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.select("tile_lat", "tile_lng", F.inline("cells"))
 
 
+def overview_squares(placed: DataFrame, factor: int = 10) -> DataFrame:
+    """The cells of tiles ``factor`` times coarser: each square holds its highest elevation.
+
+    Coarse origins also lie toward zero from their tiles, so an overview tile at zero is mirrored like the tiles
+    below it. Samples go straight to their square: the highest of its cells is the highest of its samples.
+    """
+    def coarse(axis: str) -> tuple[Column, Column]:
+        tile = F.col(f"tile_{axis}")
+        origin = tile - tile % F.lit(TILE_SIZE * factor)
+        return origin.alias(f"tile_{axis}"), F.floor((F.abs(tile - origin) + F.col(f"off_{axis}")) / factor).cast("int").alias(f"off_{axis}")
+
+    return placed.groupBy(*coarse("lat"), *coarse("lng")).agg(F.max("elev").alias("elev")).select(*CELL_KEYS, "elev")
+
+
+def prefer_fresh(fresh: DataFrame, old: DataFrame) -> DataFrame:
+    """All positions of both cell tables: the fresh elevation where there is one, even if lower, else the old.
+
+    ``from_old`` tells which. Repeated old positions keep the highest. One map-side-combined aggregation merges both.
+    """
+    nothing = F.lit(None).cast("int")
+    both = fresh.select(*CELL_KEYS, F.col("elev").alias("fresh"), nothing.alias("old")) \
+        .unionByName(old.select(*CELL_KEYS, nothing.alias("fresh"), F.col("elev").alias("old")))
+    merged = both.groupBy(*CELL_KEYS).agg(F.max("fresh").alias("fresh"), F.max("old").alias("old"))
+    return merged.select(*CELL_KEYS, F.coalesce("fresh", "old").alias("elev"), F.col("fresh").isNull().alias("from_old"))
+
+
 def conflicting_cells(placed: DataFrame) -> DataFrame:
     """Cells whose samples disagree on the whole-metre elevation, with the range of values."""
     values = placed.select(*CELL_KEYS, "elev").distinct()

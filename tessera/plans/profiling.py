@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import cleaning, monitoring, profile, samples
+from tessera.operators import cleaning, footprints, monitoring, profile, samples
 from tessera.operators.tiles import placed_samples
 from tessera.sources.tables import dem_lines
 
@@ -135,3 +135,8 @@ def sample_lines(spark: SparkSession, tables: str, fraction: float = 0.01, seed:
 def placed_lines(spark: SparkSession, tables: str, keep: list[str]) -> DataFrame:
     """Valid points placed in tiles with truncated elevations, repeats included."""
     return placed_samples(cleaning.valid_points(dem_lines(spark, tables), keep=keep))
+
+
+def swapped_axis_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Export files that meet more others when their latitude and longitude are exchanged."""
+    return footprints.swapped_axis_files(dem_lines(spark, tables))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import lookup, render, store
+from tessera.operators import lookup, nearest, render, store
+from tessera.operators.membership import key_bitmap, may_hold
 from tessera.plans.tiling import cells as fresh_cells
 from tessera.sources.tables import map_requests, tile_store
 
@@ -130,10 +131,12 @@ def tile_images(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def images_for(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """PNGs of the stored tiles named in ``wanted`` (tile_lat, tile_lng), each rendered once."""
-    keys = wanted.select("tile_lat", "tile_lng").where(
-        F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull()).distinct()
-    return render.render_tiles(tiles.join(keys, ["tile_lat", "tile_lng"], "left_semi"))
+    """PNGs of the stored tiles named in ``wanted`` (tile_lat, tile_lng), each rendered once.
+
+    Tiles are picked where they lie, so no stored cell is shuffled; a few others may be rendered too.
+    """
+    keys = ["tile_lat", "tile_lng"]
+    return render.render_tiles(tiles.where(may_hold(key_bitmap(wanted.dropna(subset=keys), keys), keys)))
 
 
 def attach_images(rows: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -157,6 +160,11 @@ def serve_tile_requests(spark: SparkSession, tables: str) -> DataFrame:
         "request_id", "tile_lat", "tile_lng", "found", "png")
 
 
+def elevation_at_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The elevation at every requested coordinate, from the nearest readable pixel of its stored tile."""
+    return nearest.elevation_at_requests(lookup.parse_requests(map_requests(spark, tables)), stored_tiles(spark, tables))
+
+
 def stale_stored_tiles(spark: SparkSession, tables: str) -> DataFrame:
     """Stored tiles that newer valid lines would change, with the newest arrival and the late line count."""
     from tessera.plans.profiling import placed_lines

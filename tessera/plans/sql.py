@@ -530,3 +530,74 @@ SELECT k.tile_key, k.tile_lat, k.tile_lng, k.written_at, max(p.arrived_at) AS la
 FROM placed p JOIN keys k USING (tile_lat, tile_lng)
 WHERE p.arrived_at > k.written_at
 GROUP BY ALL"""
+
+_PACKED = """tile_lat, tile_lng,
+  CAST(CAST(tile_lat AS DOUBLE) / 10000 AS VARCHAR) || ',' || CAST(CAST(tile_lng AS DOUBLE) / 10000 AS VARCHAR)
+    AS tile_key,
+  CAST(count(*) AS INTEGER) AS n_cells"""
+_SORTED_CELLS = "list({'off_lat': off_lat, 'off_lng': off_lng, 'elev': elev} ORDER BY off_lat, off_lng) AS cells"
+
+RETRACT_SOURCE = f"""WITH {_PARSED}, kept AS (
+  SELECT tile_lat, tile_lng, off_lat, off_lng, max(elev) AS elev FROM placed
+  WHERE source <> 'lidar/coastal_block_07.txt' GROUP BY ALL
+)
+SELECT {_PACKED}, {_SORTED_CELLS} FROM kept GROUP BY tile_lat, tile_lng"""
+
+MERGE_TILE_STORE = f"""WITH {_PARSED}, {_STORED}, old AS (
+  SELECT tile_lat, tile_lng, off_lat, off_lng, max(elev) AS elev FROM stored
+  WHERE elev BETWEEN -500 AND 9000 GROUP BY ALL
+), merged AS (
+  SELECT *, false AS from_old FROM cells
+  UNION ALL SELECT *, true FROM old ANTI JOIN cells USING (tile_lat, tile_lng, off_lat, off_lng)
+)
+SELECT {_PACKED}, CAST(count(*) FILTER (WHERE from_old) AS INTEGER) AS n_old, {_SORTED_CELLS}
+FROM merged GROUP BY tile_lat, tile_lng"""
+
+# Without the images, which the tests decode.
+OVERVIEW_TILES = f"""WITH {_PARSED}, coarse AS (
+  SELECT *, tile_lat - tile_lat % 2500 AS over_lat, tile_lng - tile_lng % 2500 AS over_lng FROM cells
+), squares AS (
+  SELECT over_lat, over_lng, (abs(tile_lat - over_lat) + off_lat) // 10 AS off_lat,
+    (abs(tile_lng - over_lng) + off_lng) // 10 AS off_lng, max(elev) AS elev
+  FROM coarse GROUP BY ALL
+)
+SELECT over_lat, over_lng, CAST(count(*) AS INTEGER) AS n_cells, {_SORTED_CELLS}
+FROM squares GROUP BY over_lat, over_lng"""
+
+ELEVATION_AT_REQUESTS = f"""WITH {_LOOKUPS}, asked AS (
+  SELECT DISTINCT tile_lat, tile_lng, abs(lat_px % 250) AS a, abs(lng_px % 250) AS b FROM lookups WHERE found
+), near AS (
+  SELECT tile_lat, tile_lng, a, b,
+    min({{'d': (a - off_lat) ** 2 + (b - off_lng) ** 2, 'drop': -elev}}) AS best
+  FROM asked JOIN stored USING (tile_lat, tile_lng) WHERE elev BETWEEN -500 AND 9000 GROUP BY ALL
+)
+SELECT l.request_id, l.tile_lat, l.tile_lng, CAST(-best.drop AS INTEGER) AS elev, sqrt(best.d) AS distance_px
+FROM lookups l LEFT JOIN near n ON l.tile_lat = n.tile_lat AND l.tile_lng = n.tile_lng
+  AND abs(l.lat_px % 250) = a AND abs(l.lng_px % 250) = b"""
+
+SLOPE_MAP = f"""WITH {_PARSED}, e AS (
+  SELECT CAST(round(lat_px * 3 / 25.0) AS INTEGER) AS i, CAST(round(lng_px * 3 / 25.0) AS INTEGER) AS j, max(elev) AS elev
+  FROM placed GROUP BY ALL
+), s AS (
+  SELECT e.i, e.j, e.elev, (n.elev - s.elev) / (2 * 111195 / 1200.0) AS dy,
+    (r.elev - l.elev) / (2 * 111195 / 1200.0 * cos(radians(e.i / 1200.0))) AS dx
+  FROM e JOIN e n ON n.i = e.i + 1 AND n.j = e.j JOIN e s ON s.i = e.i - 1 AND s.j = e.j
+    JOIN e r ON r.i = e.i AND r.j = e.j + 1 JOIN e l ON l.i = e.i AND l.j = e.j - 1
+)
+SELECT i AS lat_idx, j AS lng_idx, elev, degrees(atan(sqrt(dx * dx + dy * dy))) AS slope FROM s"""
+
+SWAPPED_AXIS_FILES = f"""WITH {_PARSED}, occupied AS (
+  SELECT DISTINCT source, floor(lat) AS a, floor(lng) AS b FROM valid
+), formed AS (
+  SELECT DISTINCT source, floor(lat) AS a, floor(lng) AS b FROM parsed
+  WHERE lat IS NOT NULL AND lng IS NOT NULL AND elevation IS NOT NULL
+), as_read AS (
+  SELECT f.source, count(DISTINCT o.source) AS n FROM formed f
+  JOIN occupied o ON o.source <> f.source AND o.a = f.a AND o.b = f.b GROUP BY 1
+), swapped AS (
+  SELECT f.source, count(DISTINCT o.source) AS n FROM formed f
+  JOIN occupied o ON o.source <> f.source AND o.a = f.b AND o.b = f.a GROUP BY 1
+)
+SELECT source, coalesce(r.n, 0) AS n_files_as_read, coalesce(s.n, 0) AS n_files_swapped,
+  coalesce(s.n, 0) > coalesce(r.n, 0) AS suspect
+FROM (SELECT DISTINCT source FROM dem_lines) LEFT JOIN as_read r USING (source) LEFT JOIN swapped s USING (source)"""

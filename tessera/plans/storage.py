@@ -9,12 +9,13 @@ result is what a later job would see.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import cleaning, lookup, tiles
+from tessera.functions.grid import ELEV_MAX, ELEV_MIN
+from tessera.operators import cleaning, lookup, render, tiles
 from tessera.plans import profiling, serving, tiling
-from tessera.session import work_folder
+from tessera.session import stored_once, work_folder
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table, versions
 from tessera.sources.tables import dem_lines
@@ -71,10 +72,67 @@ def incremental_tile_update(spark: SparkSession, tables: str, cutoff: str = DEFA
     return tile_table.read_tiles(spark, path)
 
 
+def retract_lines(spark: SparkSession, path: str, lines: DataFrame, source: str) -> None:
+    """Take one source's lines back out of the tile table at ``path``, built from ``lines``.
+
+    The tiles that its valid points reach are built anew from all other lines. A highest elevation cannot be undone
+    from the stored cells, so these lines are read again, but nothing outside those tiles is shuffled.
+    """
+    def placed(kept: Column) -> DataFrame:
+        return tiles.placed_samples(cleaning.valid_points(lines.where(kept), keep=[]))
+
+    reached = stored_once(placed(F.col("source") == source).select("tile_lat", "tile_lng").distinct(), "reached-tiles")
+    others = placed(F.col("source") != source).join(reached, ["tile_lat", "tile_lng"], "left_semi")
+    tile_table.replace_tiles(spark, path, reached, tiles.pack_tiles(tiles.resolve_cells(others)))
+
+
+def retract_source(spark: SparkSession, tables: str, source: str = "lidar/coastal_block_07.txt",
+                   dest: str | None = None) -> DataFrame:
+    """Build the tile table from all lines, then take one export file back out of it."""
+    path = _dest(spark, dest, "tiles")
+    tile_table.write_tiles(tiling.tiles_of(spark, tables), path)
+    retract_lines(spark, path, dem_lines(spark, tables), source)
+    return tile_table.read_tiles(spark, path)
+
+
+def compact_tile_table(spark: SparkSession, tables: str, rounds: int = 3) -> DataFrame:
+    """Build the tile table in several rounds of arriving lines, then store each tile once and drop the old versions."""
+    table = versions.RunTable(spark, "tiles")
+    lines = dem_lines(spark, tables)
+    first, last = lines.agg(F.min(F.unix_micros("arrived_at")), F.max(F.unix_micros("arrived_at"))).first()
+    step = ((last or 0) - (first or 0)) // (rounds + 1) + 1
+    nth = F.floor((F.unix_micros("arrived_at") - (first or 0)) / step)
+    tile_table.write_tiles(tiling.built_tiles(lines.where(nth == 0)), table.path)
+    for later in range(1, rounds + 1):
+        fold_new_lines(spark, table.path, lines.where(nth == later))
+    tile_table.compact_tiles(spark, table.path)
+    table.drop_superseded()
+    return tile_table.read_tiles(spark, table.path)
+
+
+def merge_tile_store(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
+    """Merge the readable cells of the old store under a fresh build and write the result as the tile table."""
+    path = _dest(spark, dest, "tiles")
+    old = serving.stored_cells(spark, tables).where(F.col("elev").between(int(ELEV_MIN), int(ELEV_MAX)))
+    merged = tiles.prefer_fresh(tiling.cells(spark, tables), old)
+    packed = tiles.pack_tiles(merged, F.count_if("from_old").cast("int").alias("n_old"))
+    tile_table.write_tiles(packed, path)
+    written = versions.read_current(spark, path, f"{tile_table.TILE_TABLE_SCHEMA}, n_old INT", tile_table.BLOCK_COLUMNS)
+    return written.select("tile_lat", "tile_lng", "tile_key", "n_cells", "n_old", "cells")
+
+
+def build_overview_tiles(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
+    """Build tiles ten times coarser, one for each slot of the map view, and write them with their images."""
+    packed = tiles.pack_tiles(tiles.overview_squares(profiling.placed_lines(spark, tables, keep=[])))
+    images = render.with_images(packed.drop("tile_key"))
+    return publish(images.withColumnsRenamed({"tile_lat": "over_lat", "tile_lng": "over_lng"}), _dest(spark, dest, "overview-tiles"))
+
+
 def fold_new_lines(spark: SparkSession, path: str, new_lines: DataFrame) -> None:
     """Fold newly arrived lines into the tile table at ``path``, rewriting only reached tiles."""
-    new_cells = tiles.resolve_cells(tiles.placed_samples(
-        cleaning.valid_points(new_lines, keep=[])))
+    # The update uses the new cells several times, so they are computed once.
+    new_cells = stored_once(tiles.resolve_cells(tiles.placed_samples(
+        cleaning.valid_points(new_lines, keep=[]))), "new-cells")
     tile_table.update_tiles(spark, path, new_cells)
 
 

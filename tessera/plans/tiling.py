@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import cleaning, regions, samples, tiles, voids
+from tessera.operators import cleaning, regions, samples, terrain, tiles, voids
 from tessera.plans.profiling import placed_lines
 from tessera.sources.tables import dem_lines
 
@@ -96,6 +96,11 @@ def coverage_regions(spark: SparkSession, tables: str) -> DataFrame:
     return regions.coverage_regions(cells(spark, tables).select("tile_lat", "tile_lng"))
 
 
+def slope_map(spark: SparkSession, tables: str) -> DataFrame:
+    """The slope at every 3-arc-second grid point whose neighbours are covered too."""
+    return terrain.slope_map(terrain.grid_heights(samples.snap_to_grid(cleaning.valid_points(dem_lines(spark, tables), keep=[]))))
+
+
 def void_fill_model(spark: SparkSession, tables: str) -> DataFrame:
     """Elevation estimates for empty pixels of covered tiles, from nearby samples."""
     return voids.fill_voids(placed_lines(spark, tables, keep=[]))

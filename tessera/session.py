@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library relies on: UTC timestamps (days and
 # hours are UTC calendar units), adaptive execution with skew-join splitting
@@ -64,6 +64,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for rows that several later steps use."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession, zip_path: str) -> str:
     """Zip this package to ``zip_path`` and add it to the session, so executors can import it.
 

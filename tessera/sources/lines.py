@@ -1,9 +1,8 @@
 """Raw elevation lines: reading export files and keeping the lines table.
 
 Export files are plain text, one record per line, read with a fixed
-one-column schema (no header handling, no inference). Line endings are
-split on ``\\n`` only, so a trailing carriage return stays part of the text
-and the cleaner sees the line exactly as written.
+one-column schema (no header handling, no inference). A line ends at a line
+feed, a carriage return or both together, which are not part of its text.
 
 The lines table is Parquet partitioned by UTC arrival day. Appending is
 idempotent: rows whose line_id the table already holds are skipped, and the
@@ -26,8 +25,11 @@ LINES_TABLE_SCHEMA = "line_id BIGINT, source STRING, line_no BIGINT, arrived_at
                      "arrival_day DATE"
 
 
-def scan_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """One row per text line of the given files: source path, 1-based line_no and value.
+def scan_lines(spark: SparkSession, paths: list[str] | str, by_folder: bool = False) -> DataFrame:
+    """One row per text line of the given files: source, 1-based line_no and value.
+
+    ``source`` is the file's path or, with ``by_folder``, what the file's folder ``source=...`` says: the
+    name under which the file was exported. Such a folder holds one file.
 
     Line numbers are positions within each file. A file may be split over
     several tasks; each row's position within its split comes from the scan
@@ -35,8 +37,9 @@ def scan_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     small per-split count table, so no file is ever read by a single task
     just to number its lines.
     """
-    raw = spark.read.option("lineSep", "\n").text(paths).select(
-        F.col("_metadata.file_path").alias("source"),
+    files = spark.read.schema("value STRING, source STRING") if by_folder else spark.read
+    raw = files.text(paths).select(
+        (F.col("source") if by_folder else F.col("_metadata.file_path")).alias("source"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value"))
@@ -93,13 +96,13 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILE_LINES_SCHEMA).parquet(path)
 
 
-def ingest_files(spark: SparkSession, files: list[str] | str, path: str) -> None:
+def ingest_files(spark: SparkSession, files: list[str] | str, path: str, by_folder: bool = False) -> None:
     """Append the lines of text files to the table at ``path``, each line of each file exactly once.
 
     A line is known by its file and number, so a rerun after a stop adds only
     what is missing. The check reads these two columns of the table alone.
     """
-    lines = scan_lines(spark, files)
+    lines = scan_lines(spark, files, by_folder)
     if path_exists(spark, path):
         lines = lines.join(read_file_lines(spark, path).select("source", "line_no"), ["source", "line_no"], "left_anti")
     lines.select("source", "line_no", "value").write.mode("append").parquet(path)

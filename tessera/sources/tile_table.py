@@ -10,7 +10,8 @@ block (not per tile: the globe has about 100 million tile positions but only
 
 Building or refreshing writes a full version; an incremental update writes a
 partial version holding only the tiles its new cells reach. Readers take each
-tile from the newest version that has it. No write ever deletes a file.
+tile from the newest version that has it. A partial version removes a tile by
+holding it without cells. No write ever deletes a file.
 """
 
 from __future__ import annotations
@@ -43,12 +44,15 @@ def with_blocks(tiles: DataFrame) -> DataFrame:
 
 def _layout(tiles: DataFrame) -> DataFrame:
     squares = [F.floor(F.col(c) / FILE_PIXELS) for c in ("tile_lat", "tile_lng")]
-    return with_blocks(tiles.select(*TILE_COLUMNS)).repartition(*BLOCK_COLUMNS, *squares) \
+    return with_blocks(tiles).repartition(*BLOCK_COLUMNS, *squares) \
         .sortWithinPartitions(*BLOCK_COLUMNS, "tile_lat", "tile_lng")
 
 
 def write_tiles(tiles: DataFrame, path: str) -> None:
-    """Store packed tiles as the tile table at ``path`` (a new full version)."""
+    """Store packed tiles as the tile table at ``path`` (a new full version).
+
+    Further columns are stored too; readers of the tile table leave them out.
+    """
     versions.write_version(_layout(tiles), path, BLOCK_COLUMNS, full=True)
 
 
@@ -82,7 +86,7 @@ def _table(spark: SparkSession, path: str, blocks: DataFrame | None = None) -> D
             .agg(F.max(versions.VERSION).alias("newest"))
         copies = copies.join(newest, ["tile_lat", "tile_lng"], "left") \
             .where(F.col(versions.VERSION) == F.coalesce("newest", versions.VERSION))
-    return copies.select(*TILE_COLUMNS)
+    return copies.where("n_cells > 0").select(*TILE_COLUMNS)
 
 
 def read_tiles(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +103,7 @@ def read_tile(spark: SparkSession, path: str, tile_lat: int, tile_lng: int) -> D
         return spark.createDataFrame([], TILE_SCHEMA)
     copies = _copies(spark, path, folders).where(
         (F.col("tile_lat") == int(tile_lat)) & (F.col("tile_lng") == int(tile_lng)))
-    return copies.orderBy(F.desc(versions.VERSION)).limit(1).select(*TILE_COLUMNS)
+    return copies.orderBy(F.desc(versions.VERSION)).limit(1).where("n_cells > 0").select(*TILE_COLUMNS)
 
 
 def merge_cells(tiles: DataFrame, new_cells: DataFrame) -> DataFrame:
@@ -128,6 +132,21 @@ def update_tiles(spark: SparkSession, path: str, new_cells: DataFrame) -> None:
     versions.write_version(_layout(merge_cells(old_tiles, cells)), path, BLOCK_COLUMNS, full=False)
 
 
+def replace_tiles(spark: SparkSession, path: str, reached: DataFrame, tiles: DataFrame) -> None:
+    """Give the ``reached`` tiles (tile_lat, tile_lng) of the table the content they have in ``tiles``, or remove them.
+
+    Only tiles that change are written, to a new partial version. Other tiles stay in the files they are in.
+    """
+    keys = ["tile_lat", "tile_lng"]
+    old = _table(spark, path, with_blocks(reached).select(*BLOCK_COLUMNS).distinct()).join(reached, keys, "left_semi")
+    both = old.select(*keys, F.col("tile_key").alias("old_key"), F.col("cells").alias("old_cells")) \
+        .join(tiles.select(*TILE_COLUMNS), keys, "full_outer")
+    changed = both.where(~F.col("cells").eqNullSafe(F.col("old_cells"))).select(
+        *keys, F.coalesce("tile_key", "old_key").alias("tile_key"), F.coalesce("n_cells", F.lit(0)).alias("n_cells"),
+        F.coalesce("cells", F.slice("old_cells", 1, 0)).alias("cells"))
+    versions.write_version(_layout(changed), path, BLOCK_COLUMNS, full=False)
+
+
 def compact_tiles(spark: SparkSession, path: str) -> None:
     """Fold the partial versions of many updates into one full version, so that reads list fewer folders."""
     write_tiles(read_tiles(spark, path), path)

@@ -7,8 +7,9 @@ it; a *partial* version replaces only the partitions it contains. Readers see,
 for every partition, its copy in the newest complete version at or after the
 newest full version. So a refresh or an incremental update is a new version,
 a failed write is an incomplete version that readers skip, and rerunning the
-job writes the next version: no job ever removes a file, and old versions
-stay on disk until the owner of the storage expires them.
+job writes the next version: no job removes a file of a table that it was
+given, and old versions stay on disk until the owner of the storage expires
+them. Only a table that a run made itself (:class:`RunTable`) drops them.
 
 Finding the current partitions is a listing of directory names on the driver,
 bounded by the number of partitions (one-degree blocks, days, buckets), not
@@ -22,6 +23,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tessera.session import work_folder
 from tessera.sources.paths import path_exists
 
 VERSION = "version"
@@ -127,6 +129,28 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path) and any(done for _, done, _ in versions(spark, path))
 
 
+class RunTable:
+    """A versioned table that this run makes, in a folder of its own.
+
+    As the run made all of its versions, it may also remove those that a newer full version replaces.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = work_folder(spark, name)
+
+    def drop_superseded(self) -> None:
+        """Remove every version older than the newest complete full one, which readers ignore already.
+
+        A stop part way leaves the table readable, and calling again removes the rest.
+        """
+        base = min(live_versions(self.spark, self.path), default=0)
+        for number, _, _ in versions(self.spark, self.path):
+            if number < base:
+                fs, folder = _fs(self.spark, f"{self.path}/{VERSION}={number}")
+                fs.delete(folder, True)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``table/batch=<id>``, once.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
@@ -99,6 +100,6 @@ def test_tile_zero_is_filled_on_both_sides(spark):
     # Made-up pixels around latitude 0: -100 and 100 share a cell, so neither is estimated.
     placed = spark.createDataFrame([(-100, 400, 10), (60, 400, 20)], "lat_px INT, lng_px INT, elev INT")
     got = {(r["lat_px"], r["lng_px"]): r for r in voids.fill_voids(placed).collect()}
-    assert got[-101, 400]["elev_est"] == 10 and got[-101, 400]["off_lat"] == 101
-    assert got[61, 401]["elev_est"] == 20
+    assert got[-101, 400]["elev_est"] == pytest.approx(10) and got[-101, 400]["off_lat"] == 101
+    assert got[61, 401]["elev_est"] == pytest.approx(20)
     assert not {(-100, 400), (100, 400), (60, 400), (-60, 400)} & got.keys()

@@ -92,13 +92,13 @@ def test_ingest_is_exactly_once(spark):
 
 
 def test_scan_lines_numbers_every_line(spark, tmp_path):
-    # Made-up export files for the test, including blank lines and a trailing carriage return.
-    (tmp_path / "a.txt").write_text("lat,lng,elevation\n43.1,-1.2,100\n\n43.2,-1.2,101\r\n")
-    (tmp_path / "b.txt").write_text("1,2,3\n4,5,6\n")
+    # Made-up export files for the test, including blank lines and all three line ends.
+    (tmp_path / "a.txt").write_bytes(b"lat,lng,elevation\n43.1,-1.2,100\n\n43.2,-1.2,101\r\n")
+    (tmp_path / "b.txt").write_bytes(b"1,2,3\r4,5,6\r\r\n7,8,9")
     rows = sorted((r["source"].rsplit("/", 1)[1], r["line_no"], r["value"])
                   for r in lines_table.scan_lines(spark, str(tmp_path)).collect())
     assert rows == [("a.txt", 1, "lat,lng,elevation"), ("a.txt", 2, "43.1,-1.2,100"), ("a.txt", 3, ""),
-                    ("a.txt", 4, "43.2,-1.2,101\r"), ("b.txt", 1, "1,2,3"), ("b.txt", 2, "4,5,6")]
+                    ("a.txt", 4, "43.2,-1.2,101"), ("b.txt", 1, "1,2,3"), ("b.txt", 2, "4,5,6"), ("b.txt", 3, ""), ("b.txt", 4, "7,8,9")]
 
 
 def test_one_sorted_file_per_square_of_a_block(spark):
