@@ -2,7 +2,8 @@
 
 1. Every text becomes its set of hashed n-grams; equal sets are compared once.
 2. Two similar sets must share one of their first few n-grams in any common order, so sets meet
-   under those. N-grams that many texts hold come last in the order, which keeps the meetings small.
+   under those. N-grams that many texts hold come last in the order, which keeps the meetings small, and
+   n-grams that only one set has among its first are left out before anything is shuffled.
 3. In each meeting a signature tree is built: leaves hold a set's size and token bitmap, nodes the
    size range and OR-combined bitmap of their leaves. The tree is walked against itself, and a pair of
    nodes is dropped when even its largest possible overlap is too small.
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import binary_column, joined, kept, runs
+from tessera.llm.counters import crowded_places, in_crowd
 from tessera.llm.groups import forest, in_blocks, labels, per_unit, telling_groups
+from tessera.operators.membership import key_bitmap, may_hold
 from tessera.session import work_folder
 
 BITS = 2048
@@ -105,7 +108,7 @@ def frequent_ngrams(documents: DataFrame, width: int, share: tuple[int, int], to
             for grams in ngram_sets(batch.column(0), width):
                 held.append(grams[:2 * meeting_size(len(grams), share)])
                 size += len(held[-1])
-            if size > 4_000_000:
+            if size > 2_000_000:
                 yield report()
                 held, size = [], 0
         yield report()
@@ -141,6 +144,25 @@ def describe_sets(documents: DataFrame, width: int, share: tuple[int, int], freq
         work, "doc_id long, n_shingles long, mark_a long, mark_b long, first array<long>, bits binary")
 
 
+def shared_ngrams(sets: DataFrame) -> DataFrame:
+    """(grp, member): each set under those of its first n-grams that other sets may have among theirs."""
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield batch.column(0).flatten().to_numpy().view(np.uint64)
+
+    expected = sets.agg(F.sum(F.size("first"))).first()[0] or 0
+    places = sets.sparkSession.sparkContext.broadcast(crowded_places(sets.select("first"), hashes, 2, 4 * expected))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch.column(1).flatten().to_numpy()
+            member = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            shared = in_crowd(places.value, grams.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(grams[shared]), pa.array(member[shared])], ["grp", "member"])
+
+    return sets.select("doc_id", "first").mapInArrow(work, "grp long, member long")
+
+
 def possible_pairs(sizes: np.ndarray, bits: np.ndarray, share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (i, j), i < j, of sets whose sizes and bitmaps allow the similarity, by walking a signature tree."""
     order = np.argsort(sizes, kind="stable")
@@ -213,9 +235,12 @@ def join_similar(documents: DataFrame, width: int = 5, share: tuple[int, int] =
         .select(F.col("doc_id").alias("u"), F.col("member").alias("v"))
     same.write.parquet(f"{path}/same")
     same = spark.read.parquet(f"{path}/same")
-    single = usable.join(same.select(F.col("u").alias("doc_id")), "doc_id", "left_anti")
-    meetings = telling_groups(single.select(F.explode("first").alias("grp"), F.col("doc_id").alias("member")))
-    meetings = meetings.join(single.select(F.col("doc_id").alias("member"), "n_shingles", "bits"), "member")
+    meetings = shared_ngrams(usable).join(same.select(F.col("u").alias("member")), "member", "left_anti")
+    telling_groups(meetings).write.parquet(f"{path}/meetings")
+    meetings = spark.read.parquet(f"{path}/meetings")
+    # Few sets meet any other, so only theirs are sent anywhere.
+    described = usable.select(F.col("doc_id").alias("member"), "n_shingles", "bits")
+    meetings = meetings.join(described.where(may_hold(key_bitmap(meetings, ["member"]), ["member"])), "member")
 
     def candidates(unit: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         members, block = unit.column("member").to_numpy(), unit.column("block").to_numpy()
@@ -247,7 +272,7 @@ def join_similar(documents: DataFrame, width: int = 5, share: tuple[int, int] =
             len(members), lambda i: row(i) & (block != block[i]) if mixed else row(i)))
 
     texts = documents.select(F.col("doc_id").cast("long").alias("member"), "text")
-    texts = groups.join(texts, "member").select("grp", "member", "text") \
+    texts = groups.join(texts.where(may_hold(key_bitmap(groups, ["member"]), ["member"])), "member").select("grp", "member", "text") \
         .mapInArrow(read_sets, "grp long, member long, grams binary")
     texts.write.parquet(f"{path}/grams")
     links = per_unit(in_blocks(spark.read.parquet(f"{path}/grams"), SET_BLOCK), similar, "u long, v long")

@@ -1,8 +1,7 @@
 """Phrases whose words occur together far more often than apart, from exact counts of whole texts.
 
-1. Words and word pairs are counted by hash into a table of counters that stop at the least count. What falls on
-   a counter under it is rare, and so is every longer phrase with a rare pair inside. The table has a
-   bounded size; where a corpus outgrows it, fewer rare phrases are recognised here and more are counted next.
+1. Words and word pairs are counted by hash in a table of bounded size. What is rare there goes, and with it every
+   longer phrase with a rare pair inside. Where a corpus outgrows the table, more phrases are counted next.
 2. All phrases that may be frequent are counted exactly, summed within each task before the shuffle.
 3. The counts are kept as two streams, one in the order of what a phrase starts with and one in that of what
    it ends with. Merge joins walk them in step with the phrases and read off the counts of both parts
@@ -24,12 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import binary_column, joined, runs
+from tessera.llm.counters import crowded_places, in_crowd
 from tessera.session import work_folder
 
 RUN_BYTES = 4 << 20
-# The table of counters: sections of 2^16, at most 2^14 of them, so one bit for each takes 128 MB at most.
-SECTION = 1 << 16
-MOST_SECTIONS = 1 << 14
 # Bytes of text for each part of the hash range that phrases are dealt into.
 LIST_TEXT = 64 << 20
 
@@ -97,80 +94,31 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
             yield Words(batch.column(1).slice(lo, hi - lo), batch.column(0).slice(lo, hi - lo))
 
 
-def frequent_places(documents: DataFrame, least: int, longest: int, total: int) -> np.ndarray:
-    """One bit per counter, set where words and pairs fall at least ``least`` times.
-
-    There is about one counter for every four of the ``total`` bytes of text, up to the table's bound.
-    """
-    sections = min(MOST_SECTIONS, 1 << (int(total) // 4 // SECTION).bit_length())
-    most = min(least, 255)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def report() -> pa.RecordBatch:
-            place, n = np.unique(np.concatenate(held), return_counts=True)
-            entries = (place % SECTION << 8 | np.minimum(n, most)).astype("<u4")
-            cuts = np.flatnonzero(np.diff(place // SECTION, prepend=-1))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(place[cuts] // SECTION), binary_column(entries.view(np.uint8), np.append(cuts, len(place)) * 4)],
-                ["section", "entries"])
-
-        for words in _words(batches):
-            for k in range(1, min(longest, 2) + 1):
-                held.append((words.phrases(k)[1] % np.uint64(sections * SECTION)).astype(np.int64))
-                size += len(held[-1])
-            if size > 8_000_000:
-                yield report()
-                held, size = [], 0
-        if size:
-            yield report()
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {}
-        for batch in batches:
-            for section, entries in zip(batch.column(0).to_pylist(), batch.column(1)):
-                entries = np.frombuffer(entries.as_buffer(), "<u4")
-                # Each place occurs once in an entry list, so plain indexing adds them all.
-                now = counts.setdefault(section, np.zeros(SECTION, np.uint8))
-                place = entries >> 8
-                now[place] = np.minimum(now[place] + (entries & 255), most)
-        for section, n in counts.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([section]), pa.array([np.packbits(n >= most, bitorder="little").tobytes()])], ["section", "bits"])
-
-    rows = _texts(documents).mapInArrow(count, "section long, entries binary").repartition("section") \
-        .mapInArrow(add, "section long, bits binary").toArrow()
-    places = np.zeros((sections, SECTION // 8), np.uint8)
-    for section, bits in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-        places[section] = np.frombuffer(bits, np.uint8)
-    return places.ravel()
-
-
 def count_phrases(documents: DataFrame, least: int, longest: int) -> DataFrame:
     """(lang, size, phrase, n) of all phrases of up to ``longest`` words that occur ``least`` times or more.
 
     The row of size 0 has the number of all words of the language.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    places = documents.sparkSession.sparkContext.broadcast(frequent_places(documents, least, longest, total))
+
+    def words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for words in _words(batches):
+            for size in range(1, min(longest, 2) + 1):
+                yield words.phrases(size)[1]
+
+    places = documents.sparkSession.sparkContext.broadcast(
+        crowded_places(_texts(documents), words_and_pairs, least, int(total) // 4))
     # Phrases travel in lists, one for each part of the hash range, as short rows would cost more than they hold.
     parts = max(64, int(total) // LIST_TEXT)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = places.value
-
-        def frequent(hashes: np.ndarray) -> np.ndarray:
-            place = (hashes % np.uint64(8 * len(bits))).astype(np.int64)
-            return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
         for words in _words(batches):
             langs = words.langs.indices.to_numpy()[words.text]
             pairs = np.zeros(len(words.hashes) + 1, bool)
             for size in range(longest + 1):
                 if size:
                     first, hashes = words.phrases(size)
-                    kept = frequent(hashes) if size < 3 else np.logical_and.reduce([pairs[first + k] for k in range(size - 1)])
+                    kept = in_crowd(places.value, hashes) if size < 3 else np.logical_and.reduce([pairs[first + k] for k in range(size - 1)])
                     first, hashes = first[kept], hashes[kept]
                     if size == 2:
                         pairs[first] = True

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from tessera.llm import phrases
+from tessera.llm import counters, phrases
 
 SCHEMA = "doc_id long, text string, lang string, n int, rank string, phrase string"
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -59,8 +59,8 @@ def test_phrases_equal_plain_counting(spark):
 
 def test_a_full_table_of_counters_loses_nothing(spark, monkeypatch):
     # With a few counters nearly all places look frequent, so every phrase is counted.
-    monkeypatch.setattr(phrases, "SECTION", 16)
-    monkeypatch.setattr(phrases, "MOST_SECTIONS", 2)
+    monkeypatch.setattr(counters, "SECTION", 16)
+    monkeypatch.setattr(counters, "MOST_SECTIONS", 2)
     rows = made_up_rows()
     found = phrases.mine_phrases(spark.createDataFrame(rows, SCHEMA))
     assert sorted(map(tuple, found.collect())) == plain_phrases(rows)
