@@ -78,6 +78,10 @@ class Grammar:
         self.words = {w: s for s, words in lists.items() for w in words.split()}
 
 
+# Words whose symbols a scorer remembers.
+KNOWN_WORDS = 100_000
+
+
 class Scorer:
     """Counts a text's matched clauses per type and context."""
 
@@ -95,7 +99,7 @@ class Scorer:
 
     def features(self, text: str | None) -> np.ndarray:
         tokens = (text or "").lower().split()
-        if len(self.codes) > 500_000:
+        if len(self.codes) > KNOWN_WORDS:
             self.codes.clear()
         for token in set(tokens).difference(self.codes):
             self.codes[token] = self.code(token)
@@ -212,16 +216,18 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
     return grammar
 
 
-def score_texts(documents: DataFrame, grammar: Grammar) -> DataFrame:
-    """Add ``score``, from 0 to 1, to every row; higher means likelier toxic."""
+def score_texts(documents: DataFrame, grammar: Grammar, into: str = "score") -> DataFrame:
+    """Add a score from 0 to 1 to every row, in the column ``into``; higher means likelier toxic."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(grammar)
         for batch in batches:
-            scores = [scorer.score(t) for t in batch.column(batch.num_columns - 1).to_pylist()]
-            yield batch.set_column(batch.num_columns - 1, "score", pa.array(scores, pa.float64()))
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                scores = [scorer.score(t) for t in part.column("text").to_pylist()]
+                yield part.append_column(into, pa.array(scores, pa.float64()))
 
-    schema = documents.withColumn("score", F.lit(None).cast("double")).schema
-    return documents.withColumn("score", F.col("text")).mapInArrow(work, schema)
+    rows = documents.drop(into)
+    return rows.mapInArrow(work, rows.withColumn(into, F.lit(None).cast("double")).schema)
 
 
 def held_out() -> Column:
