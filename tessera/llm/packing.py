@@ -25,9 +25,10 @@ from tessera.llm.batches import binary_column, joined
 from tessera.llm.tokens import encode_documents, tokenizer_file
 
 CAPACITY = 2048
-MAX_SEGMENTS = 256
 WINDOW_TOKENS = 3_000_000
 LEAST_CUT = 16
+# A sequence at this share of any limit counts as full; others wait for more rows.
+FULL = 0.98
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 
@@ -56,35 +57,49 @@ def fill_sequences(begin: np.ndarray, end: np.ndarray, loss: np.ndarray, limits:
     if extra:
         more = np.array(extra, np.int64)
         piece, begin, end = (np.concatenate([a, b]) for a, b in zip((piece, begin, end), more.T))
-    need = np.stack([end - begin, np.ones(len(begin), np.int64), loss[end] - loss[begin]], axis=1)
-    weight = need.mean(axis=0) / limit ** 2.0
-    sequences = []
-    alive = np.arange(len(begin))
-    while len(alive):
-        room, chosen, taken = limit.copy(), [], np.zeros(len(alive), bool)
-        wanted = need[alive]
+    # Pieces with equal vectors are one kind, so the choice is among kinds, however many pieces there are.
+    tokens, bearing = end - begin, loss[end] - loss[begin]
+    _, one, kind = np.unique(tokens * (limit[2] + 1) + bearing, return_index=True, return_inverse=True)
+    kinds = np.stack([tokens[one], np.ones(len(one), np.int64), bearing[one]], axis=1)
+    members, left = np.argsort(kind, kind="stable"), np.bincount(kind)
+    first = np.cumsum(left) - left
+    weight = np.array([tokens.mean(), 1, bearing.mean()]) / limit ** 2.0 if len(begin) else limit
+    sequences, rest = [], None
+    while rest or left.any():
+        room, chosen = limit.copy(), []
+        if rest:
+            # What was cut off a piece opens the next sequence.
+            chosen.append(rest)
+            room -= (rest[2] - rest[1], 1, loss[rest[2]] - loss[rest[1]])
+            rest = None
+        alive = np.flatnonzero(left)
+        wanted = kinds[alive]
         while True:
-            fits = (wanted <= room).all(axis=1) & ~taken
+            fits = (wanted <= room).all(axis=1) & (left[alive] > 0)
             if not fits.any():
                 break
             best = int(np.argmax(np.where(fits, wanted @ (weight * room), -1.0)))
-            taken[best] = True
-            room -= wanted[best]
-            i = alive[best]
-            chosen.append((int(piece[i]), int(begin[i]), int(end[i])))
-        if cut and room[0] >= LEAST_CUT and room[1] and not taken.all():
-            i = alive[int(np.argmax(np.where(taken, -1, wanted[:, 0])))]
+            k = alive[best]
+            # Of a kind that fits many times, half go in before the room is looked at again.
+            n = max(1, min(int(left[k]), int((room // np.maximum(kinds[k], 1)).min())) // 2)
+            left[k] -= n
+            room -= n * kinds[k]
+            taken = members[first[k] + left[k]:first[k] + left[k] + n]
+            chosen += zip(piece[taken].tolist(), begin[taken].tolist(), end[taken].tolist())
+        still = alive[left[alive] > 0]
+        if cut and room[0] >= LEAST_CUT and room[1] and len(still):
+            k = still[int(np.argmax(kinds[still, 0]))]
+            i = members[first[k] + left[k] - 1]
             to = reach(int(begin[i]), int(end[i]), room)
             if to > begin[i]:
+                left[k] -= 1
                 chosen.append((int(piece[i]), int(begin[i]), to))
-                begin[i] = to
-                need[i] = end[i] - to, 1, loss[end[i]] - loss[to]
+                rest = int(piece[i]), to, int(end[i])
         sequences.append(chosen)
-        alive = alive[~taken]
     return sequences
 
 
-def pack_examples(examples: DataFrame, capacity: int = CAPACITY, max_segments: int = MAX_SEGMENTS,
+def pack_examples(examples: DataFrame, capacity: int = CAPACITY, max_segments: int = CAPACITY,
                   max_loss: int | None = None, cut: bool = True) -> DataFrame:
     """Place every id of every example in a sequence: one row per piece, with its ids and its place.
 
@@ -106,13 +121,16 @@ def pack_examples(examples: DataFrame, capacity: int = CAPACITY, max_segments: i
         bears = np.concatenate([r[4] for r in rows])
         sequences = fill_sequences(ends - sizes, ends, np.concatenate([[0], np.cumsum(bears, dtype=np.int64)]), limits, cut)
         out, again = [], []
+        borne = np.concatenate([[0], np.cumsum(bears, dtype=np.int64)])
         for sequence in sequences:
             filled = sum(to - begin for _, begin, to in sequence)
+            bearing = sum(int(borne[to] - borne[begin]) for _, begin, to in sequence)
+            full = any(used >= FULL * limit for used, limit in zip((filled, len(sequence), bearing), limits))
             offset = 0
             for i, begin, to in sequence:
                 doc, start, total = rows[i][:3]
                 start += begin - int(ends[i] - sizes[i])
-                if last or filled >= 0.98 * capacity:
+                if last or full:
                     out.append((doc, start, to - begin, total, begin, first, offset))
                     offset += to - begin
                 else:
@@ -136,11 +154,15 @@ def pack_examples(examples: DataFrame, capacity: int = CAPACITY, max_segments: i
                 ids = np.frombuffer(ids.as_buffer() or b"", "<u4")
                 loss = np.frombuffer(loss.as_buffer(), np.uint8) if loss.is_valid else np.ones(len(ids), np.uint8)
                 rows.append((doc, 0, len(ids), ids, loss))
-                held += len(ids)
+                held += max(len(ids), 1)
                 if held >= WINDOW_TOKENS:
                     packed, rows, first = window(rows, first, False)
-                    held = sum(len(r[3]) for r in rows)
                     yield packed
+                    if sum(len(r[3]) for r in rows) > WINDOW_TOKENS // 2:
+                        # More rows would hardly help these, and packing them again each time would take ever longer.
+                        packed, rows, first = window(rows, first, True)
+                        yield packed
+                    held = sum(len(r[3]) for r in rows)
         if rows:
             yield window(rows, first, True)[0]
 
