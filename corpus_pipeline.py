@@ -21,7 +21,8 @@ from tessera.session import work_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that a grammar learned from ``labels`` scores under one half."""
     grammar = learn_grammar(labelled_documents(spark, docs, tables))
-    return score_texts(docs, grammar).where("score < 0.5").drop("score")
+    # The documents may have a column ``score`` of their own.
+    return score_texts(docs, grammar, into="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
