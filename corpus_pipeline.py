@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with surrogates in place of personal data."""
-    replaced = replace_entities(docs, key="documents")
+    replaced = replace_entities(docs, into="_entities")
     if "n_chars" in docs.columns:
         replaced = replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return replaced.select(*docs.columns)
