@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tessera.operators.regions import connected_components
 
 
+# So many (grp, blocks) rows may go to every task.
+FEW_GROUPS = 100_000
+
+
 def telling_groups(rows: DataFrame) -> DataFrame:
     """(grp, member) rows of the groups with several members; of groups with equal members one is kept."""
     sizes = rows.groupBy("grp").agg(
@@ -25,10 +29,17 @@ def telling_groups(rows: DataFrame) -> DataFrame:
     return rows.join(kept, "grp", "left_semi")
 
 
-def in_blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Repeat (grp, member, ...) rows for every pair of blocks (``a``, ``b``) that ``block``, their own, is part of."""
-    large = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > size) \
+def in_blocks(rows: DataFrame, size: int, weights: DataFrame | None = None) -> DataFrame:
+    """Repeat (grp, member, ...) rows for every pair of blocks (``a``, ``b``) that ``block``, their own, is part of.
+
+    A block has about ``size`` members. With ``weights``, a stored table of (grp, weight) for the same members, their
+    weights add up to about ``size``. Wide rows then stay where they are until their blocks are known.
+    """
+    weighed = rows.select("grp", F.lit(1).alias("weight")) if weights is None else weights
+    large = weighed.groupBy("grp").agg(F.sum("weight").alias("n")).where(F.col("n") > size) \
         .select("grp", F.ceil(F.col("n") / size).cast("int").alias("blocks"))
+    if weights is not None and large.limit(FEW_GROUPS + 1).count() <= FEW_GROUPS:
+        large = F.broadcast(large)
     own = F.pmod(F.xxhash64("grp", "member"), F.coalesce("blocks", F.lit(1))).cast("int")
     return rows.join(large, "grp", "left").withColumn("block", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))) \

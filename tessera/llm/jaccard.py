@@ -7,7 +7,8 @@
 3. In each meeting a signature tree is built: leaves hold a set's size and token bitmap, nodes the
    size range and OR-combined bitmap of their leaves. The tree is walked against itself, and a pair of
    nodes is dropped when even its largest possible overlap is too small.
-4. Surviving pairs connect sets into candidate groups, whose members are compared exactly.
+4. Surviving pairs connect sets into candidate groups. Inside a group, longer bitmaps rule out what the short ones
+   could not, and what is left is compared exactly.
 
 Words are split at ASCII white space, and only A-Z is lower-cased. A text with fewer words than n
 is one n-gram; null and blank texts have none and are linked with nothing. Rows with a null ``doc_id``
@@ -32,7 +33,10 @@ from tessera.session import work_folder
 BITS = 2048
 FANOUT = 8
 TREE_BLOCK = 1024
-SET_BLOCK = 256
+# Bytes of n-grams in a block of sets that are compared exactly.
+SET_BLOCK = 12 << 20
+# Bytes of bitmaps in a block of sets that are compared by them; a short one counts as 2,048.
+BITMAP_BLOCK = 4 << 20
 # N-grams in more than this share of the texts count as frequent; so there are at most a few hundred thousand.
 FREQUENT = 5e-4
 
@@ -187,8 +191,9 @@ def possible_pairs(sizes: np.ndarray, bits: np.ndarray, share: tuple[int, int])
         left, right = left[near], right[near]
         # N-grams that share a bit with another of their set are hidden; each could be part of the overlap.
         overlap = np.minimum(hidden[left], hidden[right])
-        for at in range(0, len(left), 1 << 16):
-            part = slice(at, at + (1 << 16))
+        step = max(1, (1 << 21) // bits.shape[1])
+        for at in range(0, len(left), step):
+            part = slice(at, at + step)
             overlap[part] += np.bitwise_count(bits[left[part]] & bits[right[part]]).sum(axis=1).astype(np.int64)
         near = (share[0] + share[1]) * overlap >= share[0] * (low[left] + low[right])
         left, right = left[near], right[near]
@@ -196,6 +201,26 @@ def possible_pairs(sizes: np.ndarray, bits: np.ndarray, share: tuple[int, int])
     return order[left[apart]], order[right[apart]]
 
 
+def set_bitmap(grams: np.ndarray) -> bytes:
+    """A bitmap of two to four bits for each n-gram of a set."""
+    bits = np.zeros(max(BITS, 2 << len(grams).bit_length()), bool)
+    bits[(grams % np.uint64(len(bits))).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def linked_by_bitmaps(sizes: np.ndarray, bitmaps: list[bytes], share: tuple[int, int]) -> np.ndarray:
+    """A matrix of the pairs that set bitmaps allow; larger bitmaps are folded to the size of the smaller one."""
+    widths = np.array([len(b) for b in bitmaps])
+    near = np.zeros((len(sizes), len(sizes)), bool)
+    for width in np.unique(widths):
+        both = np.flatnonzero(widths >= width)
+        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(bitmaps[i], np.uint64).reshape(-1, width // 8)) for i in both])
+        left, right = (both[i] for i in possible_pairs(sizes[both], bits, share))
+        own = np.minimum(widths[left], widths[right]) == width
+        near[left[own], right[own]] = near[right[own], left[own]] = True
+    return near
+
+
 def exact_rows(sets: list[np.ndarray], share: tuple[int, int]):
     """A function giving the mask of sets similar to set i, found through the sets that hold its n-grams."""
     sizes = np.array([len(s) for s in sets])
@@ -240,6 +265,7 @@ def join_similar(documents: DataFrame, width: int = 5, share: tuple[int, int] =
     meetings = spark.read.parquet(f"{path}/meetings")
     # Few sets meet any other, so only theirs are sent anywhere.
     described = usable.select(F.col("doc_id").alias("member"), "n_shingles", "bits")
+    members = meetings.select("grp", F.lit(1).alias("weight"))
     meetings = meetings.join(described.where(may_hold(key_bitmap(meetings, ["member"]), ["member"])), "member")
 
     def candidates(unit: pa.RecordBatch) -> Iterator[tuple[int, int]]:
@@ -255,14 +281,22 @@ def join_similar(documents: DataFrame, width: int = 5, share: tuple[int, int] =
         near[left, right] = near[right, left] = True
         return ((members[i], members[j]) for i, j in forest(len(members), near.__getitem__))
 
-    groups = labels(per_unit(in_blocks(meetings, TREE_BLOCK), candidates, "u long, v long"))
+    groups = labels(per_unit(in_blocks(meetings, TREE_BLOCK, members), candidates, "u long, v long"))
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(ngram_sets(batch.column(2), width))
             data = np.concatenate([np.zeros(0, np.uint64), *found])
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in found])]) * 8
-            yield batch.set_column(2, "grams", binary_column(data.view(np.uint8), offsets))
+            yield batch.set_column(2, "grams", binary_column(data.view(np.uint8), offsets)) \
+                .append_column("bitmap", pa.array([set_bitmap(s) for s in found], pa.binary()))
+
+    def allowed(unit: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+        members, block = unit.column("member").to_numpy(), unit.column("block").to_numpy()
+        near = linked_by_bitmaps(unit.column("n").to_numpy(), unit.column("bitmap").to_pylist(), share)
+        mixed = (block != block[0]).any()
+        return ((members[i], members[j]) for i, j in forest(
+            len(members), lambda i: near[i] & (block != block[i]) if mixed else near[i]))
 
     def similar(unit: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         members, block = unit.column("member").to_numpy(), unit.column("block").to_numpy()
@@ -273,9 +307,17 @@ def join_similar(documents: DataFrame, width: int = 5, share: tuple[int, int] =
 
     texts = documents.select(F.col("doc_id").cast("long").alias("member"), "text")
     texts = groups.join(texts.where(may_hold(key_bitmap(groups, ["member"]), ["member"])), "member").select("grp", "member", "text") \
-        .mapInArrow(read_sets, "grp long, member long, grams binary")
+        .mapInArrow(read_sets, "grp long, member long, grams binary, bitmap binary")
     texts.write.parquet(f"{path}/grams")
-    links = per_unit(in_blocks(spark.read.parquet(f"{path}/grams"), SET_BLOCK), similar, "u long, v long")
+    texts = spark.read.parquet(f"{path}/grams")
+    # Short bitmaps hardly tell long texts apart, so groups are first divided by bitmaps as long as the sets need.
+    weights = texts.select("grp", F.greatest(F.length("bitmap"), F.lit(2048)).alias("weight"))
+    described = texts.select("grp", "member", (F.length("grams") / 8).cast("long").alias("n"), "bitmap")
+    labels(per_unit(in_blocks(described, BITMAP_BLOCK, weights), allowed, "u long, v long")).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    weights = groups.join(texts.select("member", F.length("grams").alias("weight")), "member").select("grp", "weight")
+    texts = texts.where(may_hold(key_bitmap(groups, ["member"]), ["member"])).select("member", "grams").join(groups, "member")
+    links = per_unit(in_blocks(texts, SET_BLOCK, weights), similar, "u long, v long")
     found = labels(links.unionByName(same)).select(F.col("member").alias("doc_id"), F.col("grp").alias("component_id"))
     return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left") \
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
