@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 # Most bits of a bitmap: half a megabyte, whatever the number of keys.
 BITS = 1 << 22
-# A bitmap is folded in half while no more than this share of its bits is set.
-SPARSE = 1 / 256
+# A bitmap is folded in half while no more than this share of its bits is set. It travels with the query's
+# plan, so it is kept small, and about twice this share of other rows may pass.
+SPARSE = 1 / 16
 # Bits of each bitmap row that Spark's aggregation makes.
 ROW_BITS = 8 * 4096
 
