@@ -52,17 +52,27 @@ def contact_edges(tiles: DataFrame) -> DataFrame:
     return hits.select("u", tile_id(F.col("n_lat"), F.col("n_lng")).alias("v"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def join_heavy(rows: DataFrame, keyed: DataFrame, key: str, weight: str, most: int) -> DataFrame:
+    """Join ``rows`` with ``keyed``, which has one row per ``key`` and the number of its rows in ``weight``.
+
+    Keys with more than ``most`` rows go to every task, so their rows stay where they are and no task gets them all.
+    With ``most`` a thousandth of all rows, such keys are at most a thousand.
+    """
+    heavy = F.broadcast(keyed.where(F.col(weight) > most))
+    return rows.join(heavy, key).unionByName(rows.join(heavy.select(key), key, "left_anti").join(keyed, key))
+
+
+def _large_star(edges: DataFrame, most: int) -> DataFrame:
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    larger = both.where(F.col("v") > F.col("u")).join(least, "u")
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    larger = join_heavy(both.where(F.col("v") > F.col("u")), least, "u", "n", most)
     return larger.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, most: int) -> DataFrame:
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    least = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    members = oriented.join(least, "u")
+    least = oriented.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    members = join_heavy(oriented, least, "u", "n", most)
     spokes = members.select(F.col("v").alias("u"), F.col("m").alias("v")) \
         .union(least.select("u", F.col("m").alias("v")))
     return spokes.where(F.col("u") != F.col("v")).distinct()
@@ -78,7 +88,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
     before, after = None, fingerprint(current)
     while before != after:
-        current = _small_star(_large_star(current)).checkpoint()
+        most = after[0] // 500
+        current = _small_star(_large_star(current, most).checkpoint(), most).checkpoint()
         before, after = after, fingerprint(current)
     # After convergence every component is a star around its least node.
     return current.select(F.col("u").alias("node"), F.col("v").alias("label")) \
@@ -94,7 +105,7 @@ def coverage_regions(tiles: DataFrame) -> DataFrame:
     labelled = keys.join(labels, "node", "left") \
         .withColumn("label", F.coalesce(F.col("label"), F.col("node")))
     sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n_tiles"))
-    return labelled.join(sizes, "label").select(
+    return join_heavy(labelled, sizes, "label", "n_tiles", keys.count() // 1000).select(
         "tile_lat", "tile_lng",
         id_lat(F.col("label")).alias("region_lat"), id_lng(F.col("label")).alias("region_lng"),
         "n_tiles")

@@ -103,3 +103,14 @@ def test_tile_zero_is_filled_on_both_sides(spark):
     assert got[-101, 400]["elev_est"] == pytest.approx(10) and got[-101, 400]["off_lat"] == 101
     assert got[61, 401]["elev_est"] == pytest.approx(20)
     assert not {(-100, 400), (100, 400), (60, 400), (-60, 400)} & got.keys()
+
+
+def test_rows_of_a_heavy_key_stay_spread(spark):
+    # Made up: nearly all rows share key 1, and keys 2 to 9 have one row each.
+    rows = spark.range(0, 20_000, 1, 8).select(
+        F.when(F.col("id") < 8, F.col("id") + 2).otherwise(F.lit(1)).alias("k"), F.col("id").alias("x"))
+    keyed = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("x").alias("most"))
+    joined = regions.join_heavy(rows, keyed, "k", "n", 20)
+    sizes = [r["count"] for r in joined.where("k = 1").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 19_992 and max(sizes) <= 2_500
+    assert sorted(joined.select("k", "x", "most").collect()) == sorted(rows.join(keyed, "k").select("k", "x", "most").collect())
