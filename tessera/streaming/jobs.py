@@ -6,9 +6,9 @@ its progress in a checkpoint folder, and returns the started query.
 
 Exactly-once results survive restarts and lost executors because every sink
 is idempotent per micro-batch: each batch's new rows go to a folder named
-after the batch id and written once, and replaced partitions or results are
-new versions of a versioned table (see :mod:`tessera.sources.versions`)
-recomputed from what is stored. A micro-batch replayed after a failure
+after the batch id and written once, counts are kept per batch and added up
+when read, and replaced partitions or results are new versions of a versioned
+table (see :mod:`tessera.sources.versions`). A micro-batch replayed after a failure
 therefore leaves the same table, and no file is ever removed.
 
 No job keeps streaming state. Repeated rows (loader copies, twice-logged
@@ -69,7 +69,7 @@ def ingest_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict |
 
 def append_unseen(spark: SparkSession, rows: DataFrame, table: str, ids: list[str], part: str,
                   batch_id: int) -> DataFrame:
-    """Append the rows whose ids ``table`` does not hold yet; return the ``part`` values the batch reaches.
+    """Append the rows whose ids ``table`` does not hold yet; return the batch's new rows as stored.
 
     Repeated rows are exact copies, so a copy lies in the same ``part``
     (day, block or bucket) as its original: only the reached partitions of
@@ -77,13 +77,12 @@ def append_unseen(spark: SparkSession, rows: DataFrame, table: str, ids: list[st
     ``batch=<id>`` folder, written once, so a replayed batch adds nothing;
     what a failed attempt left in that folder counts as stored.
     """
-    reached = rows.select(part).distinct()
     fresh = rows
     if path_exists(spark, table):
-        earlier = _reached(spark, table, reached, part, rows.schema).select(*ids)
+        earlier = _reached(spark, table, rows.select(part).distinct(), part, rows.schema).select(*ids)
         fresh = rows.join(earlier, ids, "left_anti")
     versions.write_batch(fresh, table, batch_id, [part])
-    return reached
+    return spark.read.schema(rows.schema).parquet(f"{table}/batch={batch_id}")
 
 
 def _reached(spark: SparkSession, table: str, reached: DataFrame, part: str, schema: StructType) -> DataFrame:
@@ -92,9 +91,18 @@ def _reached(spark: SparkSession, table: str, reached: DataFrame, part: str, sch
     return spark.read.schema(schema).parquet(table).join(F.broadcast(reached), part, "left_semi").select(*schema.names)
 
 
+def append_counts(spark: SparkSession, counts: DataFrame, table: str, batch_id: int) -> None:
+    """Store the counts of one batch's new rows, once; a table's counts are the sums over its batches.
+
+    The same new rows give the same counts, so those that a failed attempt left behind are not written again.
+    """
+    folder = f"{table}/batch={batch_id}"
+    if path_exists(spark, folder):
+        counts = counts.subtract(spark.read.schema(counts.schema).parquet(folder))
+    versions.write_batch(counts, table, batch_id)
+
+
 SAMPLE_KEYS = ["lat_px", "lng_px", "elevation"]
-BLOCK_STATS_SCHEMA = ("lat_min INT, lat_max INT, lng_min INT, lng_max INT, elev_min INT, elev_max INT, "
-                      "n_records BIGINT, block BIGINT")
 PROFILE_SCHEMA = "lat_min INT, lat_max INT, lng_min INT, lng_max INT, elev_min INT, elev_max INT, n_records BIGINT"
 
 
@@ -103,31 +111,26 @@ def profile(lines: DataFrame, out: str, checkpoint: str, store: str, trigger: di
 
     The distinct samples seen so far are kept under ``store``, partitioned
     by one-degree block (export files cover compact areas, so a batch reaches
-    few blocks), with per-block bounds and counts beside them. Each batch
-    reads only the blocks it reaches: new samples are those not stored there
-    yet, the reached blocks' statistics are recomputed, and the profile row
-    is the sum of the small block table, written as a new version of ``out``.
+    few blocks). New samples are those not stored there yet; each batch adds
+    one row with their bounds and number, and the profile is made from those
+    rows and written as a new version of ``out``.
     """
-    samples_path, stats_path = f"{store}/samples", f"{store}/block_stats"
+    samples_path, stats_path = f"{store}/samples", f"{store}/batch_stats"
     block = (truncating_div(F.col("lat_px"), tile_table.BLOCK_PIXELS).cast("bigint") * 100000
              + truncating_div(F.col("lng_px"), tile_table.BLOCK_PIXELS))
+    bounds = [(name, which) for name in ("lat", "lng", "elev") for which in ("min", "max")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         snapped = samples.snap_to_grid(cleaning.valid_points(batch.select("value"), keep=[]))
-        new = snapped.select(*SAMPLE_KEYS).distinct().withColumn("block", block)
-        reached = append_unseen(spark, new, samples_path, SAMPLE_KEYS, "block", batch_id)
-        elev = F.col("elevation").cast("int")
-        stats = _reached(spark, samples_path, reached, "block", new.schema).groupBy("block").agg(
-            F.min("lat_px").alias("lat_min"), F.max("lat_px").alias("lat_max"),
-            F.min("lng_px").alias("lng_min"), F.max("lng_px").alias("lng_max"),
-            F.min(elev).alias("elev_min"), F.max(elev).alias("elev_max"),
-            F.count(F.lit(1)).alias("n_records"))
-        upsert_partitions(spark, stats_path, stats.select(*BLOCK_STATS_SCHEMA_COLUMNS), ["block"], ["block"])
-        totals = read_table(spark, stats_path, BLOCK_STATS_SCHEMA, ["block"]).agg(
-            F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
-            F.min("lng_min").alias("lng_min"), F.max("lng_max").alias("lng_max"),
-            F.min("elev_min").alias("elev_min"), F.max("elev_max").alias("elev_max"),
+        rows = snapped.select(*SAMPLE_KEYS).distinct().withColumn("block", block)
+        new = append_unseen(spark, rows, samples_path, SAMPLE_KEYS, "block", batch_id)
+        values = {"lat": F.col("lat_px"), "lng": F.col("lng_px"), "elev": F.col("elevation").cast("int")}
+        stats = new.agg(*[getattr(F, which)(values[name]).alias(f"{name}_{which}") for name, which in bounds],
+                        F.count(F.lit(1)).alias("n_records"))
+        append_counts(spark, stats, stats_path, batch_id)
+        totals = spark.read.schema(PROFILE_SCHEMA).parquet(stats_path).agg(
+            *[getattr(F, which)(f"{name}_{which}").alias(f"{name}_{which}") for name, which in bounds],
             F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("n_records"))
         row = totals.select(
             *[whole_degrees(F.col(c)).alias(c) for c in ("lat_min", "lat_max", "lng_min", "lng_max")],
@@ -136,9 +139,6 @@ def profile(lines: DataFrame, out: str, checkpoint: str, store: str, trigger: di
     return _start(lines, handle, checkpoint, trigger=trigger)
 
 
-BLOCK_STATS_SCHEMA_COLUMNS = [c.split()[0] for c in BLOCK_STATS_SCHEMA.split(", ")]
-
-
 def build_tiles(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain the tile table: each batch's cells are folded into the blocks they reach.
 
@@ -154,7 +154,6 @@ def build_tiles(lines: DataFrame, table: str, checkpoint: str, trigger: dict | N
 
 
 REJECT_COUNTS = ("n_lines", "n_valid", "n_null_line", "n_too_few_fields", "n_unreadable", "n_out_of_range")
-REJECT_COUNTS_SCHEMA = "source STRING, " + ", ".join(f"{c} BIGINT" for c in REJECT_COUNTS) + ", day DATE"
 REJECT_SUMMARY_SCHEMA = "source STRING, " + ", ".join(f"{c} BIGINT" for c in REJECT_COUNTS)
 
 
@@ -162,11 +161,11 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Keep per-source line and rejection counts current; a loader copy is never counted twice.
 
-    Tagged lines are kept under ``store`` by arrival day; per (source, day)
-    counts are recomputed for the days a batch reaches, and the result is
-    their sum per source, written as a new version of ``out``.
+    Tagged lines are kept under ``store`` by arrival day. Each batch adds the
+    counts of its new lines per source, and the result is the sum over all
+    batches, written as a new version of ``out``.
     """
-    seen, per_day = f"{store}/lines", f"{store}/counts"
+    seen, per_batch = f"{store}/lines", f"{store}/counts"
     reason = F.col("reason")
 
     def count_if(cond):
@@ -177,16 +176,16 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
         tagged = cleaning.with_reject_reason(batch.select("line_id", "source", "arrived_at", "value"),
                                              ["line_id", "source", "arrived_at"])
         rows = tagged.select("line_id", "source", "reason", utc_day(F.col("arrived_at")).alias("day")).distinct()
-        reached = append_unseen(spark, rows, seen, ["line_id"], "day", batch_id)
-        counts = _reached(spark, seen, reached, "day", rows.schema).groupBy("source", "day").agg(
+        new = append_unseen(spark, rows, seen, ["line_id"], "day", batch_id)
+        counts = new.groupBy("source").agg(
             F.count(F.lit(1)).alias("n_lines"),
             count_if(reason.isNull()).alias("n_valid"),
             count_if(reason == "null_line").alias("n_null_line"),
             count_if(reason == "too_few_fields").alias("n_too_few_fields"),
             count_if(reason.startswith("unreadable_")).alias("n_unreadable"),
             count_if(reason.endswith("_out_of_range")).alias("n_out_of_range"))
-        upsert_partitions(spark, per_day, counts.select("source", *REJECT_COUNTS, "day"), ["source", "day"], ["day"])
-        totals = read_table(spark, per_day, REJECT_COUNTS_SCHEMA, ["day"]).groupBy("source").agg(
+        append_counts(spark, counts, per_batch, batch_id)
+        totals = spark.read.schema(REJECT_SUMMARY_SCHEMA).parquet(per_batch).groupBy("source").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in REJECT_COUNTS])
         versions.write_version(totals, out, full=True)
     return _start(lines, handle, checkpoint, trigger=trigger)
@@ -249,16 +248,15 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(out).drop("batch", "day")
 
 
-HOURLY_SCHEMA = "tile_lat INT, tile_lng INT, hour TIMESTAMP, n_requests BIGINT, day DATE"
+HOURLY_SCHEMA = "tile_lat INT, tile_lng INT, hour TIMESTAMP, n_requests BIGINT"
 
 
 def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, store: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Count requests per tile and UTC hour; late rows update their own hour's count.
 
-    Located requests are kept under ``store`` by request day; the hours of
-    the days a batch reaches are recounted and replaced in ``out`` (read it
-    with :func:`read_hourly`).
+    Located requests are kept under ``store`` by request day. Each batch adds
+    the counts of its new requests to ``out``; :func:`read_hourly` adds them up.
     """
     seen = f"{store}/requests"
 
@@ -267,17 +265,16 @@ def requests_per_tile_hourly(requests: DataFrame, out: str, checkpoint: str, sto
         located = _located_requests(batch).where(F.col("tile_lat").isNotNull() & F.col("tile_lng").isNotNull())
         rows = located.select("request_id", "tile_lat", "tile_lng",
                               utc_hour(F.col("requested_at")).alias("hour"), "day").distinct()
-        reached = append_unseen(spark, rows, seen, ["request_id"], "day", batch_id)
-        counts = _reached(spark, seen, reached, "day", rows.schema).groupBy("tile_lat", "tile_lng", "hour", "day").agg(
-            F.count(F.lit(1)).alias("n_requests"))
-        upsert_partitions(spark, out, counts.select("tile_lat", "tile_lng", "hour", "n_requests", "day"),
-                          ["tile_lat", "tile_lng", "hour"], ["day"])
+        new = append_unseen(spark, rows, seen, ["request_id"], "day", batch_id)
+        counts = new.groupBy("tile_lat", "tile_lng", "hour").agg(F.count(F.lit(1)).alias("n_requests"))
+        append_counts(spark, counts, out, batch_id)
     return _start(requests, handle, checkpoint, trigger=trigger)
 
 
 def read_hourly(spark: SparkSession, out: str) -> DataFrame:
     """The hourly request counts written by :func:`requests_per_tile_hourly`."""
-    return read_table(spark, out, HOURLY_SCHEMA, ["day"]).drop("day")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(out).groupBy("tile_lat", "tile_lng", "hour").agg(
+        F.sum("n_requests").alias("n_requests"))
 
 
 # Buckets of the pan-request result, by session: a micro-batch rewrites only
@@ -294,16 +291,18 @@ def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str
     Cleaned moves are appended to a move log (each move_id once). For the
     sessions a batch touches, the edge slots are recomputed from the log in
     ``seq`` order, so a late move shifts every later move of its session;
-    the result is stored in session buckets and only touched buckets are
-    rewritten (read it with :func:`read_pans`).
+    other sessions are not placed again. The result is stored in session
+    buckets and only touched buckets are rewritten (read it with
+    :func:`read_pans`).
     """
     bucket = F.pmod(F.xxhash64("viewport_id"), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cleaned = viewport.clean_moves(batch).withColumn("bucket", bucket)
-        reached = append_unseen(spark, cleaned, move_log, ["move_id"], "bucket", batch_id)
-        log = _reached(spark, move_log, reached, "bucket", cleaned.schema)
+        new = append_unseen(spark, cleaned, move_log, ["move_id"], "bucket", batch_id)
+        log = _reached(spark, move_log, new.select("bucket").distinct(), "bucket", cleaned.schema) \
+            .join(new.select("viewport_id").distinct(), "viewport_id", "left_semi")
         slots = viewport.pan_requests(viewports, log.drop("bucket")).withColumn("bucket", bucket)
         upsert_partitions(spark, out, slots, ["move_id", "slot_row", "slot_col"], ["bucket"])
     return _start(moves, handle, checkpoint, trigger=trigger)

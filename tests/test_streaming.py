@@ -41,6 +41,12 @@ def forget_last_commit(checkpoint: str) -> None:
             os.remove(os.path.join(commits, name))
 
 
+def leave_last_batch_unfinished(table: str) -> None:
+    """Make the newest batch of a table look like a write that was stopped after its files were in place."""
+    newest = max((f for f in os.listdir(table) if f.startswith("batch=")), key=lambda f: int(f[6:]))
+    os.remove(os.path.join(table, newest, "_SUCCESS"))
+
+
 def test_ingest_and_tiles_survive_restart_and_replay(spark):
     folder = tables_dir("odd")
     work = scratch()
@@ -92,6 +98,7 @@ def test_request_streams_count_late_rows(spark):
         # The second pass replays the last batch of each job.
         forget_last_commit(f"{work}/ck-h")
         forget_last_commit(f"{work}/ck-l")
+        leave_last_batch_unfinished(f"{work}/hourly")
     assert_same_rows(jobs.read_hourly(spark, f"{work}/hourly"), folder, sql.REQUESTS_PER_TILE_HOURLY)
     assert_same_rows(jobs.read_lookups(spark, f"{work}/lookups"), folder, sql.LOOKUP_TILES)
 
