@@ -6,9 +6,9 @@ such points; every vector goes to its own cell and to three neighbouring ones, i
 Members of a cell are verified by cosine. Links connect vectors into components, and inside a
 component all pairs are compared in blocks, which finds links that the tables missed.
 
-Equal vectors are compared once and counted as often as they occur. Vectors that are null, zero,
-of another length than most, or that hold null or non-finite components link with nothing and
-stay in the result. An empty table gives an empty one.
+Equal vectors are compared once and counted as often as they occur. Vectors link only with others of
+their own length. Those that are null, zero, or hold null or non-finite components link with nothing
+and stay in the result. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,26 +78,36 @@ def cell_keys(units: np.ndarray, seed: int = 7) -> np.ndarray:
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, unit): every usable vector scaled to length 1, as little-endian doubles."""
-    usual = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("n")).count() \
-        .orderBy(F.desc("count"), "n").first()
-    size = usual.n if usual else 0
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
-            largest = np.abs(x).max(axis=1, initial=0)
-            good = np.isfinite(largest) & (largest > 0)
-            x = x[good] / largest[good, None]
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).filter(pa.array(good)), pa.array([row.tobytes() for row in x], pa.binary())],
-                ["vec_id", "unit"])
-
-    usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") == size)
+            for at in same(pc.list_value_length(batch.column(1)).to_numpy()):
+                part = batch.take(pa.array(at))
+                x = part.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(at), -1)
+                largest = np.abs(x).max(axis=1)
+                good = np.isfinite(largest) & (largest > 0)
+                x = x[good] / largest[good, None]
+                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).filter(pa.array(good)), pa.array([row.tobytes() for row in x], pa.binary())],
+                    ["vec_id", "unit"])
+
+    usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
                            & ~F.exists("embedding", lambda v: v.isNull()))
     return usable.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(work, "vec_id long, unit binary")
 
 
+def same(values: np.ndarray) -> list[np.ndarray]:
+    """The positions of every distinct value."""
+    return [np.flatnonzero(values == value) for value in np.unique(values)]
+
+
+def by_length(rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows whose ``unit`` vectors have one length, and these vectors, for every length."""
+    for at in same(pc.binary_length(rows.column("unit")).to_numpy()):
+        part = rows if len(at) == rows.num_rows else rows.take(pa.array(at))
+        yield part, matrix(part.column("unit"))
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
@@ -117,18 +128,19 @@ def link_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                keys = cell_keys(matrix(batch.column(1)))
-                members = np.repeat(batch.column(0).to_numpy(), keys.shape[1])
+            for part, x in by_length(batch):
+                keys = cell_keys(x)
+                members = np.repeat(part.column(0).to_numpy(), keys.shape[1])
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(members)], ["grp", "member"])
 
     def links(unit: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        members, block = unit.column("member").to_numpy(), unit.column("block").to_numpy()
-        x = matrix(unit.column("unit"))
-        near = x @ x.T >= least
-        if block[0] != block[-1] or (block != block[0]).any():
-            near &= block[:, None] != block
-        return ((members[i], members[j]) for i, j in forest(len(x), near.__getitem__))
+        two = len(np.unique(unit.column("block").to_numpy())) > 1
+        for part, x in by_length(unit):
+            members, block = part.column("member").to_numpy(), part.column("block").to_numpy()
+            near = x @ x.T >= least
+            if two:
+                near &= block[:, None] != block
+            yield from ((members[i], members[j]) for i, j in forest(len(x), near.__getitem__))
 
     def counts(unit: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         members, block = unit.column("member").to_numpy(), unit.column("block").to_numpy()

@@ -5,9 +5,9 @@ matrix product in double precision, of which each query keeps its nearest. The n
 the result, so no neighbour is missed at any size. Work grows with the number of queries times the
 number of vectors; graphs and hash cells do less, but miss more neighbours the larger the table is.
 
-Equal vectors are compared once, and all count in results. Vectors that are null, zero, of another length
-than most, or that hold null or non-finite components take no part. With fewer vectors than
-asked for, all others are returned; an empty table gives an empty one.
+Equal vectors are compared once, and all count in results. Vectors are compared with others of their own
+length; those that are null, zero, or hold null or non-finite components take no part. With fewer vectors
+than asked for, all others are returned; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import whole_groups
-from tessera.llm.lattice import matrix, unit_vectors
+from tessera.llm.lattice import by_length, unit_vectors
 from tessera.session import work_folder
 
 # The most that the vectors of a block take; a task holds two blocks.
@@ -62,16 +62,18 @@ def nearest_nodes(nodes: DataFrame, queries: DataFrame, n: int) -> DataFrame:
             for lo, hi in zip(cuts, cuts[1:]):
                 part = batch.slice(lo, hi - lo)
                 asking, others = part.filter(part.column("asks")), part.filter(pc.invert(part.column("asks")))
-                if not asking.num_rows or not others.num_rows:
-                    continue
-                x, y = matrix(asking.column("unit")), matrix(others.column("unit"))
-                step = max(1, SCORES // len(y))
-                for start in range(0, len(x), step):
-                    scores = x[start:start + step] @ y.T
-                    row, column = best_columns(scores, n)
-                    yield pa.RecordBatch.from_arrays(
-                        [asking.column("node").take(pa.array(row + start)), others.column("node").take(pa.array(column)),
-                         pa.array(scores[row, column])], ["query", "near", "score"])
+                candidates = {y.shape[1]: (near, y) for near, y in by_length(others)}
+                for query, x in by_length(asking):
+                    if x.shape[1] not in candidates:
+                        continue
+                    near, y = candidates[x.shape[1]]
+                    step = max(1, SCORES // len(y))
+                    for start in range(0, len(x), step):
+                        scores = x[start:start + step] @ y.T
+                        row, column = best_columns(scores, n)
+                        yield pa.RecordBatch.from_arrays(
+                            [query.column("node").take(pa.array(row + start)), near.column("node").take(pa.array(column)),
+                             pa.array(scores[row, column])], ["query", "near", "score"])
 
     pairs = dealt(queries, "a", query_blocks, "b", near_blocks).unionByName(dealt(nodes, "b", near_blocks, "a", query_blocks))
     found = pairs.repartition("a", "b").sortWithinPartitions("a", "b", "node").mapInArrow(compare, "query long, near long, score double")

@@ -83,7 +83,8 @@ def encoder(path: str) -> ChunkEncoder:
 def encode_documents(documents: DataFrame, path: str, end_id: int, narrow: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids): every text's ids followed by ``end_id``; a null text counts as empty.
 
-    ``ids`` holds unsigned little-endian integers of 32 bits, or of 16 where ``narrow`` is set.
+    ``ids`` holds unsigned little-endian integers of 32 bits, or of 16 where ``narrow`` is set; ids that need more are
+    an error then.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = array("I", [end_id]).tobytes()
@@ -93,7 +94,10 @@ def encode_documents(documents: DataFrame, path: str, end_id: int, narrow: bool
                 ids = [found + end for found in encoder(path).encode(part.column(1).to_pylist())]
                 sizes = [len(x) // 4 for x in ids]
                 if narrow:
-                    ids = [np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in ids]
+                    wide = [np.frombuffer(x, "<u4") for x in ids]
+                    if max(x.max() for x in wide) > 0xFFFF:
+                        raise ValueError(f"{path} has token ids over 65535, which 16 bits don't hold")
+                    ids = [x.astype("<u2").tobytes() for x in wide]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "n_tokens", "ids"])
