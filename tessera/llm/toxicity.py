@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from tessera.session import shared_folder
 
 MAX_LABELLED = 20_000
-MAX_STEMS = 4_000
 STEM_SIZES = (4, 5, 6)
 LEAST_EVIDENCE = 4.0
 LEAST_PRECISION = 0.8
@@ -143,7 +142,10 @@ def _fingerprints(text: str | None, n: int = 4) -> list[int]:
 
 
 def learn_stems(labelled: DataFrame) -> dict[str, float]:
-    """Word stems that mark toxic texts: (text, toxic) rows to stem and precision, at most ``MAX_STEMS``."""
+    """Word stems that mark toxic texts: (text, toxic) rows to stem and precision.
+
+    All stems with enough evidence are kept; the rows are a bounded sample, so the stems are bounded too.
+    """
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
@@ -174,8 +176,7 @@ def learn_stems(labelled: DataFrame) -> dict[str, float]:
     rows = labelled.select("text", "toxic").mapInArrow(count, "stem string, toxic double, clean double") \
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
         .where((F.col("toxic") >= LEAST_EVIDENCE) & (precision >= LEAST_PRECISION)) \
-        .select("stem", precision.alias("precision")) \
-        .orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS).collect()
+        .select("stem", precision.alias("precision")).orderBy("stem").collect()
     stems = dict(rows)
     return {s: p for s, p in stems.items() if not any(s.lstrip("=")[:n] in stems for n in STEM_SIZES if n < len(s))}
 
