@@ -36,13 +36,13 @@ def grid_heights(samples: DataFrame) -> DataFrame:
         .agg(F.max(truncate_metres(F.col("elevation"))).alias("elev"))
 
 
-def with_edges(heights: DataFrame) -> DataFrame:
-    """Add each point's block, and repeat the points that border on another block for that one."""
+def with_edges(heights: DataFrame, steps: tuple = ((0, 0), (1, 0), (-1, 0), (0, 1), (0, -1))) -> DataFrame:
+    """Add each point's block, and repeat the points that are ``steps`` away from another block for that one."""
     def block(up: int, aside: int) -> Column:
         return F.struct(F.floor((F.col("lat_idx") + up) / BLOCK).cast("int").alias("block_lat"),
                         F.floor((F.col("lng_idx") + aside) / BLOCK).cast("int").alias("block_lng"))
 
-    blocks = F.array_distinct(F.array(block(0, 0), block(1, 0), block(-1, 0), block(0, 1), block(0, -1)))
+    blocks = F.array_distinct(F.array(*[block(*step) for step in steps]))
     return heights.select("lat_idx", "lng_idx", "elev", F.inline(blocks))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import cleaning, footprints, monitoring, profile, samples
+from tessera.operators import cleaning, footprints, levelling, monitoring, profile, samples
 from tessera.operators.tiles import placed_samples
 from tessera.sources.tables import dem_lines
 
@@ -127,6 +127,11 @@ def source_overlap(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.source_overlap(samples.truncate_elevation(snapped))
 
 
+def level_source_heights(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each export file's heights lie above or below those of the files it overlaps."""
+    return levelling.level_source_heights(_valid_samples(spark, tables, keep=["source"]))
+
+
 def sample_lines(spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible 1% sample of the distinct raw lines."""
     return monitoring.sample_lines(dem_lines(spark, tables), fraction=fraction, seed=seed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import lookup, nearest, render, store
+from tessera.operators import cache, lookup, nearest, render, store
 from tessera.operators.membership import key_bitmap, may_hold
 from tessera.plans.tiling import cells as fresh_cells
 from tessera.sources.tables import map_requests, tile_store
@@ -170,3 +170,8 @@ def stale_stored_tiles(spark: SparkSession, tables: str) -> DataFrame:
     from tessera.plans.profiling import placed_lines
     return store.stale_stored_tiles(placed_lines(spark, tables, keep=["line_id", "arrived_at"]),
                                     tile_store(spark, tables))
+
+
+def cache_size_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits of image caches of growing size, had they served the logged requests for stored tiles."""
+    return cache.cache_size_curve(lookups(spark, tables, keep=("requested_at",)).where("found"))

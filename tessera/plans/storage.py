@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import ELEV_MAX, ELEV_MIN
-from tessera.operators import cleaning, lookup, render, tiles
+from tessera.operators import cleaning, contours, height_files, lookup, render, tiles
 from tessera.plans import profiling, serving, tiling
 from tessera.session import stored_once, work_folder
+from tessera.sources import height_files as height_folder
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table, versions
 from tessera.sources.tables import dem_lines
@@ -180,3 +181,21 @@ def prerender_hot_tiles(spark: SparkSession, tables: str, k: int = 100, dest: st
     images = serving.images_for(serving.stored_tiles(spark, tables), top)
     ranked = top.join(images, ["tile_lat", "tile_lng"]).select("rank", "tile_lat", "tile_lng", "n_requests", "png")
     return publish(ranked, _dest(spark, dest, "image-cache"))
+
+
+def publish_changed_images(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
+    """Build tiles from all lines and write the images of those that look different from the stored ones."""
+    changed = render.changed_images(serving.stored_tiles(spark, tables), tiles.pack_tiles(tiling.cells(spark, tables)))
+    return publish(changed, _dest(spark, dest, "changed-images"))
+
+
+def export_height_files(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
+    """Write the terrain as one-degree height files into a new folder and read them back."""
+    folder = _dest(spark, dest, "height-files")
+    height_folder.write_files(height_files.height_squares(tiling.grid_heights(spark, tables)), folder)
+    return height_folder.read_files(spark, folder)
+
+
+def contour_lines(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
+    """Write the map's contour lines, one for every 100 m of height, as a table of whole lines."""
+    return publish(contours.contour_lines(tiling.grid_heights(spark, tables)), _dest(spark, dest, "contours"))

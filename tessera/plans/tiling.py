@@ -96,9 +96,14 @@ def coverage_regions(spark: SparkSession, tables: str) -> DataFrame:
     return regions.coverage_regions(cells(spark, tables).select("tile_lat", "tile_lng"))
 
 
+def grid_heights(spark: SparkSession, tables: str) -> DataFrame:
+    """The height of every 3-arc-second grid point that the lines cover."""
+    return terrain.grid_heights(samples.snap_to_grid(cleaning.valid_points(dem_lines(spark, tables), keep=[])))
+
+
 def slope_map(spark: SparkSession, tables: str) -> DataFrame:
     """The slope at every 3-arc-second grid point whose neighbours are covered too."""
-    return terrain.slope_map(terrain.grid_heights(samples.snap_to_grid(cleaning.valid_points(dem_lines(spark, tables), keep=[]))))
+    return terrain.slope_map(grid_heights(spark, tables))
 
 
 def void_fill_model(spark: SparkSession, tables: str) -> DataFrame:
