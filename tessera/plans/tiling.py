@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import cleaning, regions, samples, terrain, tiles, voids
+from tessera.operators import cleaning, prominence, regions, samples, terrain, tiles, voids
 from tessera.plans.profiling import placed_lines
 from tessera.sources.tables import dem_lines
 
@@ -106,6 +106,11 @@ def slope_map(spark: SparkSession, tables: str) -> DataFrame:
     return terrain.slope_map(grid_heights(spark, tables))
 
 
+def summit_prominence(spark: SparkSession, tables: str) -> DataFrame:
+    """The terrain's summits, and how far each rises above the pass to higher ground."""
+    return prominence.summit_prominence(grid_heights(spark, tables))
+
+
 def void_fill_model(spark: SparkSession, tables: str) -> DataFrame:
     """Elevation estimates for empty pixels of covered tiles, from nearby samples."""
     return voids.fill_voids(placed_lines(spark, tables, keep=[]))
