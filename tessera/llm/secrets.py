@@ -3,7 +3,8 @@
 The rules' regular expressions are joined into a single deterministic byte automaton by subset
 construction and minimisation. All bytes of a batch run through its transition array once, many
 stretches of text side by side. A stretch begins at a document's start or after a byte that
-no rule can contain, where the automaton is back at its start, so no match crosses stretches.
+no rule can contain, where the automaton is back at its start, so no match crosses stretches. Very long ones are
+cut, and the automaton's state is carried across the cuts.
 Only stretches that reached an accepting state are then walked rule by rule for exact spans.
 
 Matches are leftmost, longest and non-overlapping per rule; those with too short a secret are
@@ -36,6 +37,7 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 STRETCH = 256
+LONGEST = 8192
 
 
 @dataclass
@@ -141,35 +143,59 @@ def compile_rules(patterns: list[str], anywhere: bool) -> Automaton:
     return Automaton(full, accepts[first])
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, resets: np.ndarray) -> np.ndarray:
-    """Where stretches begin: at every document, and after the first resetting byte past every 256th."""
+def stretches(data: np.ndarray, offsets: np.ndarray, resets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches begin, and which of them a match may run into.
+
+    They begin at every document and after the first resetting byte past every 256th. Where there is none for long, they
+    are cut anyway.
+    """
     marks = np.flatnonzero(resets[data]) + 1
     wanted = np.arange(STRETCH, len(data), STRETCH)
     at = np.searchsorted(marks, wanted)
-    starts = np.unique(np.concatenate([offsets[:-1], marks[at[at < len(marks)]]]))
-    return starts[starts < len(data)]
+    safe = np.unique(np.concatenate([offsets[:-1], marks[at[at < len(marks)]]]))
+    safe = safe[safe < len(data)]
+    pieces = -(-np.diff(np.append(safe, len(data))) // LONGEST)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return np.repeat(safe, pieces) + nth * LONGEST, nth > 0
+
 
+def reached(automaton: Automaton, data: np.ndarray, starts: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run all stretches side by side: those that no match runs into, and whether a rule matched from there to the next.
 
-def reached(automaton: Automaton, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Run every stretch from the start state, all side by side: the rules that each one matched, as bits."""
+    Stretches that were ``cut`` off the one before run again from the state it ended in, until none ends in another one.
+    """
     # States in order of acceptance, so that one maximum tells whether any accepting state was met.
     order = np.argsort(automaton.accepts > 0, kind="stable")
     rank = np.argsort(order)
     step = (rank[automaton.next[order]] * 256).ravel()
     accepting = int((automaton.accepts == 0).sum()) * 256
+    begin = int(rank[0]) * 256
     sizes = np.diff(np.append(starts, len(data)))
-    by_size = np.argsort(-sizes, kind="stable")
-    at, left = starts[by_size], sizes[by_size]
-    state = np.full(len(at), int(rank[0]) * 256)
-    highest = np.zeros(len(at), np.int64)
-    active = len(at)
-    for t in range(int(left[0]) if active else 0):
-        if left[active - 1] <= t:
-            active = int(np.searchsorted(-left, -t, side="left"))
-            at, state = at[:active], state[:active]
-        state = step[state + data[at + t]]
-        np.maximum(highest[:active], state, out=highest[:active])
-    return by_size[highest >= accepting] if active or len(highest) else by_size[:0]
+
+    def run(chosen: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by_size = np.argsort(-sizes[chosen], kind="stable")
+        at, left, state = starts[chosen][by_size], sizes[chosen][by_size], state[by_size]
+        highest = np.zeros(len(at), np.int64)
+        active = len(at)
+        for t in range(int(left[0])):
+            if left[active - 1] <= t:
+                active = int(np.searchsorted(-left, -t, side="left"))
+            state[:active] = step[state[:active] + data[at[:active] + t]]
+            np.maximum(highest[:active], state[:active], out=highest[:active])
+        back = np.argsort(by_size)
+        return highest[back] >= accepting, state[back]
+
+    enters = np.full(len(starts), begin)
+    matched, leaves = run(np.arange(len(starts)), enters)
+    while True:
+        entered = np.where(cut, np.roll(leaves, 1), begin)
+        again = np.flatnonzero(entered != enters)
+        if not len(again):
+            break
+        enters = entered
+        matched[again], leaves[again] = run(again, enters[again])
+    whole = np.flatnonzero(enters == begin)
+    return starts[whole], np.logical_or.reduceat(matched, whole)
 
 
 def rule_spans(automaton: Automaton, text: bytes, least: int) -> list[tuple[int, int]]:
@@ -205,9 +231,9 @@ def find_secrets(documents: DataFrame, rules: tuple = RULES) -> DataFrame:
             for lo, hi in runs(sizes, 8 << 20):
                 data, offsets = joined(batch.column(1).slice(lo, hi - lo))
                 found: list[list] = [[] for _ in range(hi - lo)]
-                starts = stretches(data, offsets, resets)
+                starts, matched = reached(together, data, *stretches(data, offsets, resets)) if len(data) else (offsets[:0], offsets[:0])
                 ends = np.append(starts[1:], len(data))
-                for i in reached(together, data, starts) if len(data) else ():
+                for i in np.flatnonzero(matched):
                     begin, text = int(starts[i]), data[starts[i]:ends[i]].tobytes()
                     row = int(np.searchsorted(offsets, begin, side="right")) - 1
                     before = int(np.count_nonzero(data[offsets[row]:begin] & 0xC0 != 0x80))
