@@ -39,9 +39,12 @@ REJECT_REASONS = (
 )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_id; rows sharing a line_id are exact loader copies."""
-    return drop_copies(lines)
+def distinct_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per line_id; rows sharing a line_id are exact loader copies.
+
+    ``rows`` has at most one row for each of the raw ``lines``, which are counted without reading any text.
+    """
+    return drop_copies(rows, lines.count())
 
 
 def _fields(value: Column) -> Column:
@@ -71,7 +74,7 @@ def clean_points(lines: DataFrame) -> DataFrame:
     """One row per distinct line_id with lat, lng and elevation read from its text."""
     parsed = with_point_fields(lines.select("line_id", "source", "line_no", "value"),
                                keep=["line_id", "source", "line_no"])
-    return distinct_lines(parsed.drop("n_fields"))
+    return distinct_lines(parsed.drop("n_fields"), lines)
 
 
 def well_formed(df: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def quarantine_rejected_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line that is not a valid point, with the first reason it fails."""
     tagged = with_reject_reason(lines, ["line_id", "source", "line_no", "value"])
     rejected = tagged.where(F.col("reason").isNotNull())
-    return distinct_lines(rejected.select("line_id", "source", "line_no", "value", "reason"))
+    return distinct_lines(rejected.select("line_id", "source", "line_no", "value", "reason"), lines)
 
 
 def reject_summary_by_source(lines: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def reject_summary_by_source(lines: DataFrame) -> DataFrame:
     source holding a large share of all lines never lands in one task.
     """
     tagged = with_reject_reason(lines, ["line_id", "source"]).select("line_id", "source", "reason")
-    per_line = distinct_lines(tagged)
+    per_line = distinct_lines(tagged, lines)
     reason = F.col("reason")
 
     def count_if(cond: Column) -> Column:
@@ -156,7 +159,7 @@ VOID_ELEVATION = -32768.0
 def void_report(lines: DataFrame) -> DataFrame:
     """Per source, voids and implausible elevations or positions among well-formed lines."""
     parsed = with_point_fields(lines.select("line_id", "source", "value"), keep=["line_id", "source"])
-    per_line = distinct_lines(parsed.drop("n_fields"))
+    per_line = distinct_lines(parsed.drop("n_fields"), lines)
     lat, lng, elev = F.col("lat"), F.col("lng"), F.col("elevation")
     formed = lat.isNotNull() & lng.isNotNull() & elev.isNotNull()
 

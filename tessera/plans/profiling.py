@@ -26,16 +26,16 @@ def clean_points(spark: SparkSession, tables: str) -> DataFrame:
 
 def drop_malformed(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct lines whose three fields all read as numbers."""
-    parsed = cleaning.with_point_fields(
-        dem_lines(spark, tables).select("line_id", "source", "line_no", "value"),
-        keep=["line_id", "source", "line_no"])
-    return cleaning.distinct_lines(cleaning.drop_malformed(parsed).drop("n_fields"))
+    lines = dem_lines(spark, tables)
+    parsed = cleaning.with_point_fields(lines.select("line_id", "source", "line_no", "value"),
+                                        keep=["line_id", "source", "line_no"])
+    return cleaning.distinct_lines(cleaning.drop_malformed(parsed).drop("n_fields"), lines)
 
 
 def filter_valid(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct lines that are valid points."""
-    parsed = cleaning.valid_points(dem_lines(spark, tables), keep=["line_id", "source", "line_no"])
-    return cleaning.distinct_lines(parsed)
+    lines = dem_lines(spark, tables)
+    return cleaning.distinct_lines(cleaning.valid_points(lines, keep=["line_id", "source", "line_no"]), lines)
 
 
 def quarantine_rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,7 +56,7 @@ def void_report(spark: SparkSession, tables: str) -> DataFrame:
 def snap_to_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct valid line snapped to the pixel grid."""
     snapped = _valid_samples(spark, tables, keep=["line_id"])
-    return cleaning.distinct_lines(snapped)
+    return cleaning.distinct_lines(snapped, dem_lines(spark, tables))
 
 
 def distinct_samples(spark: SparkSession, tables: str) -> DataFrame:

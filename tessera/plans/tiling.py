@@ -12,7 +12,7 @@ from tessera.sources.tables import dem_lines
 def _per_line(spark: SparkSession, tables: str) -> DataFrame:
     """Valid points placed in tiles, one row per distinct line_id."""
     placed = placed_lines(spark, tables, keep=["line_id"])
-    return cleaning.distinct_lines(placed)
+    return cleaning.distinct_lines(placed, dem_lines(spark, tables))
 
 
 def assign_tiles(spark: SparkSession, tables: str) -> DataFrame:
