@@ -27,3 +27,7 @@ def check_spread(df, n_rows):
 
 def test_clean_points(spark, lines):
     check_spread(profiling.clean_points(spark, lines), N_LINES)
+
+
+def test_drop_malformed(spark, lines):
+    check_spread(profiling.drop_malformed(spark, lines), N_LINES)
