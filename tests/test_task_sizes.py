@@ -31,3 +31,7 @@ def test_clean_points(spark, lines):
 
 def test_drop_malformed(spark, lines):
     check_spread(profiling.drop_malformed(spark, lines), N_LINES)
+
+
+def test_filter_valid(spark, lines):
+    check_spread(profiling.filter_valid(spark, lines), N_LINES)
