@@ -35,3 +35,9 @@ def test_drop_malformed(spark, lines):
 
 def test_filter_valid(spark, lines):
     check_spread(profiling.filter_valid(spark, lines), N_LINES)
+
+
+def test_void_report(spark, lines):
+    report = cleaning.void_report(spark.read.parquet(f"{lines}/dem_lines.parquet"))
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+    assert {tuple(row) for row in report.collect()} == {(f"file{i}", 0, 0, 0, 0) for i in range(3)}
