@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.grid import PIXELS_PER_TILE, TILE_SIZE, pair_key, tile_key, truncate_metres
 from tessera.operators.cleaning import valid_points
+from tessera.operators.copies import dealt
 from tessera.operators.samples import assign_tiles, snap_to_grid, tile_offsets
 
 TILE_KEYS = ["tile_lat", "tile_lng"]
@@ -86,9 +87,13 @@ def prefer_fresh(fresh: DataFrame, old: DataFrame) -> DataFrame:
     return merged.select(*CELL_KEYS, F.coalesce("fresh", "old").alias("elev"), F.col("fresh").isNull().alias("from_old"))
 
 
-def conflicting_cells(placed: DataFrame) -> DataFrame:
-    """Cells whose samples disagree on the whole-metre elevation, with the range of values."""
-    values = placed.select(*CELL_KEYS, "elev").distinct()
+def conflicting_cells(placed: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Cells whose samples disagree on the whole-metre elevation, with the range of values.
+
+    ``n_rows`` is the number of samples, or a little more: large inputs are dealt by cell first, to as many
+    tasks as they need, so that no task holds more of them than fit its memory.
+    """
+    values = dealt(placed.select(*CELL_KEYS, "elev"), n_rows, *CELL_KEYS).distinct()
     per_cell = values.groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("n_values"),
         F.min("elev").alias("elev_min"),

@@ -48,7 +48,7 @@ def pack_tiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def conflicting_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Cells whose samples disagree on the whole-metre elevation."""
-    return tiles.conflicting_cells(placed_lines(spark, tables, keep=[]))
+    return tiles.conflicting_cells(placed_lines(spark, tables, keep=[]), dem_lines(spark, tables).count())
 
 
 def mirrored_cell_collisions(spark: SparkSession, tables: str) -> DataFrame:

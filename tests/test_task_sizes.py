@@ -41,3 +41,11 @@ def test_void_report(spark, lines):
     report = cleaning.void_report(spark.read.parquet(f"{lines}/dem_lines.parquet"))
     assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
     assert {tuple(row) for row in report.collect()} == {(f"file{i}", 0, 0, 0, 0) for i in range(3)}
+
+
+def test_conflicting_cells(spark, monkeypatch):
+    monkeypatch.setattr(copies, "TASK_ROWS", 20)
+    placed = spark.createDataFrame([(0, 0, i, 0, e) for i in range(200) for e in (5, 7)], "tile_lat INT, tile_lng INT, off_lat INT, off_lng INT, elev INT")
+    found = tiles.conflicting_cells(placed, 400)
+    check_spread(found, 200)
+    assert {tuple(row)[4:] for row in found.collect()} == {(2, 5, 7)}
