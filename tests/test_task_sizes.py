@@ -49,3 +49,11 @@ def test_conflicting_cells(spark, monkeypatch):
     found = tiles.conflicting_cells(placed, 400)
     check_spread(found, 200)
     assert {tuple(row)[4:] for row in found.collect()} == {(2, 5, 7)}
+
+
+def test_viewer_sketches_stay_small(spark):
+    """A tile that few sessions ask for must not cost a full sketch in every task."""
+    requests = spark.range(1000).selectExpr("cast(id as int) * 250 tile_lat", "0 tile_lng", "id viewport_id")
+    found = lookup.approx_distinct_viewers_per_tile(requests)
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row)[2:] for row in found.collect()} == {(1, 1)}
