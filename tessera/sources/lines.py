@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_day
+from tessera.operators.copies import dealt
 from tessera.session import shared_folder
 from tessera.sources.paths import path_exists
 
@@ -77,10 +78,10 @@ def ingest_lines(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     arrival days present in ``incoming`` (partition pruning), so its cost
     follows the batch, not the table.
     """
-    batch = incoming.select(*LINE_COLUMNS).distinct() \
-        .withColumn("arrival_day", utc_day(F.col("arrived_at")))
+    day = utc_day(F.col("arrived_at")).alias("arrival_day")
+    batch = dealt(incoming.select(*LINE_COLUMNS), incoming.count(), "line_id").distinct().select("*", day)
     if path_exists(spark, path):
-        days = F.broadcast(batch.select("arrival_day").distinct())
+        days = F.broadcast(incoming.select(day).distinct())
         existing = _lines_table(spark, path).join(days, "arrival_day", "left_semi").select("line_id")
         fresh = batch.join(existing, "line_id", "left_anti")
     else:
