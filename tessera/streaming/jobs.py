@@ -30,7 +30,8 @@ from tessera.functions.grid import truncating_div, whole_degrees
 from tessera.functions.numbers import read_trimmed_request_number, trim_space
 from tessera.functions.time import utc_day, utc_hour
 from tessera.operators import cleaning, lookup, samples, tiles, viewport
-from tessera.operators.copies import drop_copies
+from tessera.operators.copies import dealt, drop_copies
+from tessera.session import stored_once
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table
 from tessera.sources import versions
@@ -148,7 +149,9 @@ def build_tiles(lines: DataFrame, table: str, checkpoint: str, trigger: dict | N
     again and changes nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cells = tiles.resolve_cells(tiles.placed_samples(cleaning.valid_points(batch.select("value"), keep=[])))
+        # The update uses the new cells several times, so they are computed once.
+        cells = stored_once(tiles.resolve_cells(tiles.placed_samples(
+            cleaning.valid_points(batch.select("value"), keep=[]))), "new-cells")
         tile_table.update_tiles(batch.sparkSession, table, cells)
     return _start(lines, handle, checkpoint, trigger=trigger)
 
