@@ -69,20 +69,23 @@ def ingest_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict |
 
 
 def append_unseen(spark: SparkSession, rows: DataFrame, table: str, ids: list[str], part: str,
-                  batch_id: int) -> DataFrame:
+                  batch_id: int, reached: DataFrame | None = None) -> DataFrame:
     """Append the rows whose ids ``table`` does not hold yet; return the batch's new rows as stored.
 
     Repeated rows are exact copies, so a copy lies in the same ``part``
     (day, block or bucket) as its original: only the reached partitions of
     earlier batches are read. The batch's rows go to their own
     ``batch=<id>`` folder, written once, so a replayed batch adds nothing;
-    what a failed attempt left in that folder counts as stored.
+    what a failed attempt left in that folder counts as stored. ``reached``
+    has the ``part`` of every row, where that is cheaper to tell than the rows.
     """
     fresh = rows
     if path_exists(spark, table):
-        earlier = _reached(spark, table, rows.select(part).distinct(), part, rows.schema).select(*ids)
+        parts = (rows if reached is None else reached).select(part).distinct()
+        earlier = _reached(spark, table, parts, part, rows.schema).select(*ids)
         fresh = rows.join(earlier, ids, "left_anti")
-    versions.write_batch(fresh, table, batch_id, [part])
+    # Each part is gathered before it is written, or every task would write a file for every part.
+    versions.write_batch(fresh.hint("rebalance", part), table, batch_id, [part])
     return spark.read.schema(rows.schema).parquet(f"{table}/batch={batch_id}")
 
 
@@ -178,8 +181,9 @@ def reject_monitor(lines: DataFrame, out: str, checkpoint: str, store: str,
         spark = batch.sparkSession
         tagged = cleaning.with_reject_reason(batch.select("line_id", "source", "arrived_at", "value"),
                                              ["line_id", "source", "arrived_at"])
-        rows = tagged.select("line_id", "source", "reason", utc_day(F.col("arrived_at")).alias("day")).distinct()
-        new = append_unseen(spark, rows, seen, ["line_id"], "day", batch_id)
+        day = utc_day(F.col("arrived_at")).alias("day")
+        rows = dealt(tagged.select("line_id", "source", "reason", day), batch.count(), "line_id").distinct()
+        new = append_unseen(spark, rows, seen, ["line_id"], "day", batch_id, batch.select(day))
         counts = new.groupBy("source").agg(
             F.count(F.lit(1)).alias("n_lines"),
             count_if(reason.isNull()).alias("n_valid"),
