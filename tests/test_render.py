@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +149,15 @@ def test_keys_of_one_origin_form_one_tile_and_others_stay_in_place(spark):
     assert sorted(map(tuple, dense)) == [(30000, 30000, 10, 100, -4), (432750, -12000, 0, 0, 7)]
     assert sorted((r["tile_lat"], r["tile_lng"]) for r in render.render_tiles(stored).collect()) == \
         [(30000, 30000), (432750, -12000)]
+
+
+def test_images_are_passed_on_in_small_groups():
+    """A batch of many tiles must not hold all of its images at once."""
+    cell = [{"off_lat": 0, "off_lng": 0, "elev": 5}]
+    kind = pa.list_(pa.struct([("off_lat", pa.int32()), ("off_lng", pa.int32()), ("elev", pa.int32())]))
+    tiles = pa.RecordBatch.from_arrays(
+        [pa.array(range(150), pa.int32()), pa.array([0] * 150, pa.int32()), pa.array([cell if i % 50 else [] for i in range(150)], kind)],
+        names=["tile_lat", "tile_lng", "cells"])
+    groups = list(render._render_batches(iter([tiles])))
+    assert max(group.num_rows for group in groups) <= 64
+    assert [i for group in groups for i in group.column("tile_lat").to_pylist()] == [i for i in range(150) if i % 50]
