@@ -127,7 +127,9 @@ def profile(lines: DataFrame, out: str, checkpoint: str, store: str, trigger: di
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         snapped = samples.snap_to_grid(cleaning.valid_points(batch.select("value"), keep=[]))
-        rows = snapped.select(*SAMPLE_KEYS).distinct().withColumn("block", block)
+        rows = dealt(snapped.select(*SAMPLE_KEYS), batch.count(), *SAMPLE_KEYS).distinct().withColumn("block", block)
+        # Both the blocks reached and the new samples come from these rows, so lines are read once.
+        rows = stored_once(rows, "batch-samples")
         new = append_unseen(spark, rows, samples_path, SAMPLE_KEYS, "block", batch_id)
         values = {"lat": F.col("lat_px"), "lng": F.col("lng_px"), "elev": F.col("elevation").cast("int")}
         stats = new.agg(*[getattr(F, which)(values[name]).alias(f"{name}_{which}") for name, which in bounds],
