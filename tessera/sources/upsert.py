@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from tessera.sources import versions
 
 
+def _gathered(rows: DataFrame, partition_cols: list[str]) -> DataFrame:
+    # Otherwise every task writes a file for every partition. Large partitions are still split over several tasks.
+    return rows.hint("rebalance", *partition_cols)
+
+
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                       partition_cols: list[str]) -> None:
     """Replace the rows of ``updates`` (by ``keys``) in the table at ``path``, adding new ones."""
@@ -24,9 +29,10 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
         current = versions.read_current(spark, path, updates.schema, partition_cols) \
             .join(touched, partition_cols, "left_semi")
         kept = current.join(updates.select(*keys), keys, "left_anti").select(*columns)
-        versions.write_version(kept.unionByName(updates.select(*columns)), path, partition_cols, full=False)
+        versions.write_version(_gathered(kept.unionByName(updates.select(*columns)), partition_cols), path, partition_cols,
+                               full=False)
     else:
-        versions.write_version(updates, path, partition_cols, full=True)
+        versions.write_version(_gathered(updates, partition_cols), path, partition_cols, full=True)
 
 
 def compact(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> None:

@@ -312,7 +312,8 @@ def pan_requests(moves: DataFrame, viewports: DataFrame, out: str, move_log: str
         new = append_unseen(spark, cleaned, move_log, ["move_id"], "bucket", batch_id)
         log = _reached(spark, move_log, new.select("bucket").distinct(), "bucket", cleaned.schema) \
             .join(new.select("viewport_id").distinct(), "viewport_id", "left_semi")
-        slots = viewport.pan_requests(viewports, log.drop("bucket")).withColumn("bucket", bucket)
+        # The update uses the slots several times, so they are placed once.
+        slots = stored_once(viewport.pan_requests(viewports, log.drop("bucket")).withColumn("bucket", bucket), "new-pans")
         upsert_partitions(spark, out, slots, ["move_id", "slot_row", "slot_col"], ["bucket"])
     return _start(moves, handle, checkpoint, trigger=trigger)
 
