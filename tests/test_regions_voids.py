@@ -96,6 +96,22 @@ def test_window_sums_match_brute_force():
             assert weights[0][i, j] == 0
 
 
+def test_sparse_tiles_are_filled_without_transforms(monkeypatch):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    # Made-up known pixels, each once, in and around the tile at (250, 250).
+    lat, lng = np.unique(rng.integers(250 - 9, 500 + 9, (2, 300)), axis=1)
+    elev = rng.integers(-100, 3000, len(lat)).astype(float)
+    place = lat, lng, elev, 250, 250, 9
+    weights, sums, count = voids._weighted_sums(*place, [1.0, 3.0])
+    monkeypatch.setattr(voids, "_weighted_sums", None)
+    rows, cols, estimate, n = voids._estimates(*place, 3.0, (250, 250))
+    assert len(rows) == np.count_nonzero(count) and (n == count[rows, cols]).all()
+    assert np.allclose(estimate, sums[1][rows, cols] / weights[1][rows, cols], atol=1e-5)
+    some = voids._estimates_at(rows[::50], cols[::50], *place, [1.0, 3.0], (250, 250))
+    assert np.allclose(some[1], estimate[::50])
+
+
 def test_tile_zero_is_filled_on_both_sides(spark):
     # Made-up pixels around latitude 0: -100 and 100 share a cell, so neither is estimated.
     placed = spark.createDataFrame([(-100, 400, 10), (60, 400, 20)], "lat_px INT, lng_px INT, elev INT")
