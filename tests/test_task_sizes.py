@@ -43,6 +43,19 @@ def test_void_report(spark, lines):
     assert {tuple(row) for row in report.collect()} == {(f"file{i}", 0, 0, 0, 0) for i in range(3)}
 
 
+@pytest.fixture(scope="module")
+def million_lines(spark, tmp_path_factory):
+    """A folder with a table of a million lines, more than one task should hold."""
+    folder = tmp_path_factory.mktemp("million")
+    spark.range(1_000_000).selectExpr("id line_id", "'file' source", "id line_no", "'1.5,2.5,10' value") \
+        .write.parquet(f"{folder}/dem_lines.parquet")
+    return str(folder)
+
+
+def test_drop_malformed_deals_a_million_lines(spark, million_lines):
+    assert "REPARTITION_BY_NUM" in profiling.drop_malformed(spark, million_lines)._jdf.queryExecution().toString()
+
+
 def test_conflicting_cells(spark, monkeypatch):
     monkeypatch.setattr(copies, "TASK_ROWS", 20)
     placed = spark.createDataFrame([(0, 0, i, 0, e) for i in range(200) for e in (5, 7)], "tile_lat INT, tile_lng INT, off_lat INT, off_lng INT, elev INT")
