@@ -60,6 +60,10 @@ def test_filter_valid_deals_a_million_lines(spark, million_lines):
     assert "REPARTITION_BY_NUM" in profiling.filter_valid(spark, million_lines)._jdf.queryExecution().toString()
 
 
+def test_void_report_deals_a_million_lines(spark, million_lines):
+    assert "REPARTITION_BY_NUM" in profiling.void_report(spark, million_lines)._jdf.queryExecution().toString()
+
+
 def test_conflicting_cells(spark, monkeypatch):
     monkeypatch.setattr(copies, "TASK_ROWS", 20)
     placed = spark.createDataFrame([(0, 0, i, 0, e) for i in range(200) for e in (5, 7)], "tile_lat INT, tile_lng INT, off_lat INT, off_lng INT, elev INT")
