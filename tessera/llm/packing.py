@@ -13,7 +13,7 @@ count as none and give one empty piece; equal rows are packed like others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import binary_column, joined
-from tessera.llm.tokens import encode_documents, tokenizer_file
+from tessera.llm.tokens import encoded_batches, tokenizer_file
 
 CAPACITY = 2048
 WINDOW_TOKENS = 3_000_000
@@ -99,19 +99,12 @@ def fill_sequences(begin: np.ndarray, end: np.ndarray, loss: np.ndarray, limits:
     return sequences
 
 
-def pack_examples(examples: DataFrame, capacity: int = CAPACITY, max_segments: int = CAPACITY,
-                  max_loss: int | None = None, cut: bool = True) -> DataFrame:
-    """Place every id of every example in a sequence: one row per piece, with its ids and its place.
-
-    ``examples`` has ``doc_id``, ``ids`` (unsigned little-endian 32-bit integers) and, where only some
-    tokens bear loss, ``loss``: one byte per id, 0 or 1. ``cut`` lets whole examples be split to fill
-    sequences; examples over a limit are always split. ``start`` counts a document's ids before the piece.
-    """
+def packed_batches(capacity: int = CAPACITY, max_segments: int = CAPACITY, max_loss: int | None = None,
+                   cut: bool = True) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that packs a task's batches of (doc_id, ids, loss) as :func:`pack_examples` describes."""
     limits = (capacity, max_segments, capacity if max_loss is None else max_loss)
     if min(limits) < 1:
         raise ValueError("every limit must be at least 1")
-    if "loss" not in examples.columns:
-        examples = examples.withColumn("loss", F.lit(None).cast("binary"))
 
     def window(rows: list[tuple], first: int, last: bool) -> tuple[pa.RecordBatch, list[tuple], int]:
         """Pack (doc_id, start, doc_tokens, ids, loss) rows; hand back those of poorly filled sequences."""
@@ -119,9 +112,9 @@ def pack_examples(examples: DataFrame, capacity: int = CAPACITY, max_segments: i
         ends = np.cumsum(sizes)
         ids = np.concatenate([r[3] for r in rows])
         bears = np.concatenate([r[4] for r in rows])
-        sequences = fill_sequences(ends - sizes, ends, np.concatenate([[0], np.cumsum(bears, dtype=np.int64)]), limits, cut)
-        out, again = [], []
         borne = np.concatenate([[0], np.cumsum(bears, dtype=np.int64)])
+        sequences = fill_sequences(ends - sizes, ends, borne, limits, cut)
+        out, again = [], []
         for sequence in sequences:
             filled = sum(to - begin for _, begin, to in sequence)
             bearing = sum(int(borne[to] - borne[begin]) for _, begin, to in sequence)
@@ -166,12 +159,34 @@ def pack_examples(examples: DataFrame, capacity: int = CAPACITY, max_segments: i
         if rows:
             yield window(rows, first, True)[0]
 
-    return examples.select("doc_id", "ids", "loss").mapInArrow(work, PIECE)
+    return work
+
+
+def pack_examples(examples: DataFrame, capacity: int = CAPACITY, max_segments: int = CAPACITY,
+                  max_loss: int | None = None, cut: bool = True) -> DataFrame:
+    """Place every id of every example in a sequence: one row per piece, with its ids and its place.
+
+    ``examples`` has ``doc_id``, ``ids`` (unsigned little-endian 32-bit integers) and, where only some
+    tokens bear loss, ``loss``: one byte per id, 0 or 1. ``cut`` lets whole examples be split to fill
+    sequences; examples over a limit are always split. ``start`` counts a document's ids before the piece.
+    """
+    if "loss" not in examples.columns:
+        examples = examples.withColumn("loss", F.lit(None).cast("binary"))
+    return examples.select("doc_id", "ids", "loss").mapInArrow(packed_batches(capacity, max_segments, max_loss, cut), PIECE)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
-    """Encode whole texts, end each with ``end_id`` and pack them; every token of a document bears loss."""
-    return pack_examples(encode_documents(documents, tokenizer, end_id))
+    """Encode whole texts, end each with ``end_id`` and pack them; every token of a document bears loss.
+
+    One Python worker does both for a task, so ids never leave it before they are packed.
+    """
+    encode, pack = encoded_batches(tokenizer, end_id), packed_batches()
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack(pa.RecordBatch.from_arrays([ids.column(0), ids.column(2), pa.nulls(ids.num_rows, pa.binary())], ["doc_id", "ids", "loss"])
+                    for ids in encode(batches))
+
+    return documents.select("doc_id", "text").mapInArrow(work, PIECE)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
