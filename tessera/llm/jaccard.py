@@ -69,7 +69,7 @@ class Powers:
 
 def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct n-grams as ascending hashes."""
-    for lo, hi in runs(np.diff(joined(texts)[1]), 1 << 20):
+    for lo, hi in runs(np.diff(joined(texts)[1]), 1 << 18):
         data, offsets = joined(texts.slice(lo, hi - lo))
         blank = _BLANK[data]
         first = np.zeros(len(data) + 1, bool)
@@ -110,7 +110,8 @@ def frequent_ngrams(documents: DataFrame, width: int, share: tuple[int, int], to
 
         for batch in batches:
             for grams in ngram_sets(batch.column(0), width):
-                held.append(grams[:2 * meeting_size(len(grams), share)])
+                # A slice alone would keep the whole set in memory.
+                held.append(grams[:2 * meeting_size(len(grams), share)].copy())
                 size += len(held[-1])
             if size > 2_000_000:
                 yield report()
@@ -129,7 +130,7 @@ def describe_sets(documents: DataFrame, width: int, share: tuple[int, int], freq
             rows = []
             for grams in ngram_sets(batch.column(1), width):
                 n, take = len(grams), meeting_size(len(grams), share)
-                first = grams[:take]
+                first = grams[:take].copy()
                 if len(frequent) and n:
                     known = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
                     if known[:take].any():
