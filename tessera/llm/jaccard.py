@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.llm.batches import binary_column, joined, kept, runs
 from tessera.llm.counters import crowded_places, in_crowd
 from tessera.llm.groups import forest, in_blocks, labels, per_unit, telling_groups
-from tessera.operators.membership import key_bitmap, may_hold
+from tessera.operators.membership import likely_members
 from tessera.session import work_folder
 
 BITS = 2048
@@ -267,7 +267,7 @@ def join_similar(documents: DataFrame, width: int = 5, share: tuple[int, int] =
     # Few sets meet any other, so only theirs are sent anywhere.
     described = usable.select(F.col("doc_id").alias("member"), "n_shingles", "bits")
     members = meetings.select("grp", F.lit(1).alias("weight"))
-    meetings = meetings.join(described.where(may_hold(key_bitmap(meetings, ["member"]), ["member"])), "member")
+    meetings = meetings.join(likely_members(described, meetings, ["member"]), "member")
 
     def candidates(unit: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         members, block = unit.column("member").to_numpy(), unit.column("block").to_numpy()
@@ -307,7 +307,7 @@ def join_similar(documents: DataFrame, width: int = 5, share: tuple[int, int] =
             len(members), lambda i: row(i) & (block != block[i]) if mixed else row(i)))
 
     texts = documents.select(F.col("doc_id").cast("long").alias("member"), "text")
-    texts = groups.join(texts.where(may_hold(key_bitmap(groups, ["member"]), ["member"])), "member").select("grp", "member", "text") \
+    texts = groups.join(likely_members(texts, groups, ["member"]), "member").select("grp", "member", "text") \
         .mapInArrow(read_sets, "grp long, member long, grams binary, bitmap binary")
     texts.write.parquet(f"{path}/grams")
     texts = spark.read.parquet(f"{path}/grams")
@@ -317,7 +317,7 @@ def join_similar(documents: DataFrame, width: int = 5, share: tuple[int, int] =
     labels(per_unit(in_blocks(described, BITMAP_BLOCK, weights), allowed, "u long, v long")).write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
     weights = groups.join(texts.select("member", F.length("grams").alias("weight")), "member").select("grp", "weight")
-    texts = texts.where(may_hold(key_bitmap(groups, ["member"]), ["member"])).select("member", "grams").join(groups, "member")
+    texts = likely_members(texts, groups, ["member"]).select("member", "grams").join(groups, "member")
     links = per_unit(in_blocks(texts, SET_BLOCK, weights), similar, "u long, v long")
     found = labels(links.unionByName(same)).select(F.col("member").alias("doc_id"), F.col("grp").alias("component_id"))
     return sets.select("doc_id", "n_shingles").join(found, "doc_id", "left") \

@@ -12,7 +12,7 @@ from conftest import assert_same_rows, spark_rows, tables_dir
 from test_render import decode_png
 from test_storage import fresh_path
 from tessera.operators import footprints, nearest, render, terrain, tiles
-from tessera.operators.membership import key_bitmap, may_hold
+from tessera.operators.membership import key_bitmap, likely_members, may_hold
 from tessera.plans import profiling, serving, sql, storage, tiling
 from tessera.sources import tile_table, versions
 from tessera.sources.tables import dem_lines
@@ -146,3 +146,13 @@ def test_large_stores_are_rendered_where_they_lie(spark):
         assert (432750, -12000) in {tuple(r)[:2] for r in serving.images_for(stored, wanted).collect()}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_large_key_sets_stay_out_of_the_plan(spark):
+    rows = spark.range(300_000).select("id", F.lit("x").alias("kind"))
+    for n in (50_000, 5, 0):
+        wanted = spark.range(n).select((F.col("id") * 3).alias("id"), F.lit("x").alias("kind"))
+        found = likely_members(rows, wanted, ["id", "kind"])
+        assert found.columns == rows.columns and len(found._jdf.queryExecution().toString()) < 50_000
+        kept = {r["id"] for r in found.collect()}
+        assert {3 * i for i in range(n)} <= kept and len(kept) - n < 0.01 * 300_000
