@@ -3,10 +3,11 @@
 Layout: a versioned table (see :mod:`tessera.sources.versions`) whose
 versions are partitioned by one-degree blocks (``lat_band``, ``lng_band`` =
 tile origin in whole degrees, truncated toward zero); a block is written as
-one file per half-degree square, sorted by (tile_lat, tile_lng). A read of one
-tile opens one block and skips row groups by statistics. One directory per
-block (not per tile: the globe has about 100 million tile positions but only
-65,341 one-degree blocks) keeps the file count proportional to the data.
+one file per half-degree square, or several where a square holds much data,
+each sorted by (tile_lat, tile_lng). A read of one tile opens one block and
+skips row groups by statistics. One directory per block (not per tile: the
+globe has about 100 million tile positions but only 65,341 one-degree blocks)
+keeps the file count proportional to the data.
 
 Building or refreshing writes a full version; an incremental update writes a
 partial version holding only the tiles its new cells reach. Readers take each
@@ -30,7 +31,7 @@ TILE_SCHEMA = ("tile_lat INT, tile_lng INT, tile_key STRING, n_cells INT, "
 TILE_TABLE_SCHEMA = TILE_SCHEMA + ", lat_band INT, lng_band INT"
 # Pixels per block edge: one degree.
 BLOCK_PIXELS = 10000
-# Pixels per edge of the square that one task writes: at most 20 x 20 tiles.
+# Pixels per edge of the square that one task writes, unless it holds much data: at most 20 x 20 tiles.
 FILE_PIXELS = 5000
 
 
@@ -43,8 +44,9 @@ def with_blocks(tiles: DataFrame) -> DataFrame:
 
 
 def _layout(tiles: DataFrame) -> DataFrame:
-    squares = [F.floor(F.col(c) / FILE_PIXELS) for c in ("tile_lat", "tile_lng")]
-    return with_blocks(tiles).repartition(*BLOCK_COLUMNS, *squares) \
+    squares = {f"_square_{c}": F.floor(F.col(f"tile_{c}") / FILE_PIXELS) for c in ("lat", "lng")}
+    # Unlike a repartition, this lets adaptive execution divide a task that would get too many bytes.
+    return with_blocks(tiles).withColumns(squares).hint("rebalance", *BLOCK_COLUMNS, *squares).drop(*squares) \
         .sortWithinPartitions(*BLOCK_COLUMNS, "tile_lat", "tile_lng")
 
 

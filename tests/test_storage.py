@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows, tables_dir
+from tessera.operators.tiles import pack_tiles
 from tessera.plans import sql, storage, tiling
 from tessera.sources import lines as lines_table
 from tessera.sources import tile_table
@@ -196,3 +197,23 @@ def test_files_are_ingested_once_across_a_stop(spark, tmp_path):
               for r in lines_table.read_file_lines(spark, table).collect()]
     assert sorted(stored) == [("a.txt", 1, "lat,lng,elevation"), ("a.txt", 2, "43.1,-1.2,100"),
                               ("a.txt", 3, "43.1,-1.2,100"), ("b.txt", 1, "1,2,3"), ("b.txt", 2, "")]
+
+
+def test_busy_square_is_written_by_several_tasks(spark):
+    """A square with more data than a task should read is divided, and stays one file where it holds little."""
+    cells = spark.range(0, 400_000, 1, 8).selectExpr(
+        "cast(id % 40 as int) * 250 tile_lat", "0 tile_lng", "cast(id div 40 div 250 as int) off_lat",
+        "cast(id div 40 % 250 as int) off_lng", "cast(hash(id) % 4000 as int) elev")
+    tiles = pack_tiles(cells.repartition(8, "tile_lat")).where("tile_lat < 5000")
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    try:
+        for size, few in (("100k", False), ("64m", True)):
+            spark.conf.set(name, size)
+            path = fresh_path("tiles")
+            tile_table.write_tiles(tiles, path)
+            back = tile_table.read_tiles(spark, path)
+            assert (len(back.inputFiles()) == 1) == few
+            assert sorted(back.select("tile_lat", "n_cells").collect()) == [(250 * i, 10_000) for i in range(20)]
+    finally:
+        spark.conf.set(name, before)
