@@ -217,3 +217,23 @@ def test_busy_square_is_written_by_several_tasks(spark):
             assert sorted(back.select("tile_lat", "n_cells").collect()) == [(250 * i, 10_000) for i in range(20)]
     finally:
         spark.conf.set(name, before)
+
+
+def test_update_of_a_busy_square_is_written_by_several_tasks(spark):
+    cells = spark.range(0, 200_000, 1, 8).selectExpr(
+        "cast(id % 20 as int) * 250 tile_lat", "0 tile_lng", "cast(id div 20 div 250 as int) off_lat",
+        "cast(id div 20 % 250 as int) off_lng", "cast(hash(id) % 4000 as int) elev")
+    names = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    path = fresh_path("tiles")
+    tile_table.write_tiles(pack_tiles(cells.where("off_lat = 0")), path)
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        tile_table.update_tiles(spark, path, cells)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    back = tile_table.read_tiles(spark, path)
+    assert len([f for f in back.inputFiles() if "version=2" in f]) > 1
+    assert sorted(back.select("tile_lat", "n_cells").collect()) == [(250 * i, 10_000) for i in range(20)]
